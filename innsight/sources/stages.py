@@ -77,6 +77,7 @@ def export_csv(df: DataFrame, path: str) -> str:
        .option("header", True).option("encoding", "UTF-8")
        .option("nullValue", "").option("emptyValue", '""')
        .option("quoteAll", False).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
        .csv(path))
     return path
