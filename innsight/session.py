@@ -54,3 +54,39 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so that a rerun finds its earlier progress."""
     tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
     return f"{shared_dir(spark)}/innsight/{job}/{tag}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``innsight`` importable in Python workers of a local session, once per application.
+
+    Operators that run Python in tasks (grouped pandas functions) call this. On a cluster the
+    package is expected to be installed on executors or passed with ``--py-files``; on a local
+    master it is zipped into the session's checkpoint folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import innsight
+
+    pkg_dir = os.path.dirname(os.path.abspath(innsight.__file__))
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    base = base.replace("file://", "").replace("file:", "")
+    out_dir = os.path.join(base, "innsight", "_pyfiles")
+    os.makedirs(out_dir, exist_ok=True)
+    target = os.path.join(out_dir, f"{sc.applicationId}-innsight.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
