@@ -50,9 +50,27 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _code_fingerprint() -> str:
+    """A digest of this package's source, so that state written by other code is never reused."""
+    import os
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:10]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, so that a rerun finds its earlier progress."""
-    tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
+    """A stable folder for one job over given inputs and this code, so that a rerun finds its progress."""
+    tag = hashlib.sha1("\x00".join((CODE_FINGERPRINT, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/innsight/{job}/{tag}"
 
 
