@@ -50,12 +50,18 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def score_requests(requests: DataFrame, model: LinearRegressionModel, dedupe: bool = True) -> DataFrame:
-    """One scaled next-day guest prediction per usable request; the status as error for the rest."""
+    """One scaled next-day guest prediction per usable request; the status as error for the rest.
+
+    A single projection: unusable payloads are scored on a zero window and their prediction is
+    nulled, so the plan has no union and works unchanged on a stream.
+    """
     src = requests.dropDuplicates(["request_id"]) if dedupe else requests
     status, _, values = payload_status(F.col("payload"))
-    parsed = src.select("request_id", status.alias("status"), values.alias("inputs"))
-    ok = predict(parsed.filter(F.col("status") == "ok"), model).select(
-        "request_id", F.col("prediction").cast("double"), F.lit(None).cast("string").alias("error"))
-    bad = parsed.filter(F.col("status") != "ok").select(
-        "request_id", F.lit(None).cast("double").alias("prediction"), F.col("status").alias("error"))
-    return ok.unionByName(bad)
+    zeros = F.array_repeat(F.array_repeat(F.lit(0.0), COLS), ROWS)
+    parsed = src.select("request_id", status.alias("status"), values.alias("_values")).withColumn(
+        "inputs", F.when(F.col("status") == "ok", F.col("_values")).otherwise(zeros))
+    scored = predict(parsed, model)
+    ok = F.col("status") == "ok"
+    return scored.select("request_id",
+                         F.when(ok, F.col("prediction").cast("double")).alias("prediction"),
+                         F.when(~ok, F.col("status")).alias("error"))
