@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -36,12 +37,16 @@ def window_vector(inputs: str | Column = "inputs") -> Column:
 
 def fit_forecaster(windows: DataFrame, reg_param: float = 1e-3) -> tuple[LinearRegressionModel, int, float]:
     """Fit on windows with split 'train'; returns the model, the window count and the train RMSE."""
-    train = windows.filter(F.col("split") == "train").select(window_vector().alias("features"), "label")
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                          elasticNetParam=0.0, solver="normal", standardization=True)
-    model = lr.fit(train)
-    summary = model.summary
-    return model, int(summary.numInstances), float(summary.rootMeanSquaredError)
+    train = (windows.filter(F.col("split") == "train").select(window_vector().alias("features"), "label")
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                              elasticNetParam=0.0, solver="normal", standardization=True)
+        model = lr.fit(train)
+        summary = model.summary
+        return model, int(summary.numInstances), float(summary.rootMeanSquaredError)
+    finally:
+        train.unpersist()
 
 
 def predict(windows: DataFrame, model: LinearRegressionModel) -> DataFrame:

@@ -166,28 +166,24 @@ def moments(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows, in one pass.
+    """Pearson correlation of every ordered pair over pairwise-complete rows.
 
+    Each row is exploded into one (x, y) row per unordered pair, then a few small aggregates run
+    per pair; this keeps the generated code compact (one wide aggregate of every pair is slower).
     Null (not an error, not NaN) when fewer than two complete rows or either side is constant.
     """
-    aggs = []
     pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    for i, (x, y) in enumerate(pairs):
-        xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-        aggs += [F.regr_count(ys, xs).alias(f"n{i}"), F.regr_sxy(ys, xs).alias(f"sxy{i}"),
-                 F.regr_sxx(ys, xs).alias(f"sxx{i}"), F.regr_syy(ys, xs).alias(f"syy{i}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, (x, y) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0)
-        r = F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
-        if x == y:
-            r = F.lit(1.0)
-        corr = F.when(ok, r)
-        structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), corr.alias("corr")))
-        if x != y:
-            structs.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), corr.alias("corr")))
-    return row.select(F.explode(F.array(*structs)).alias("_c")).select("_c.*")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("xv"),
+                 F.col(y).cast("double").alias("yv")) for x, y in pairs])).alias("_p")).select("_p.*")
+    agg = long.groupBy("x", "y").agg(
+        F.regr_count("yv", "xv").alias("n"), F.regr_sxy("yv", "xv").alias("sxy"),
+        F.regr_sxx("yv", "xv").alias("sxx"), F.regr_syy("yv", "xv").alias("syy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    upper = agg.select("x", "y", F.when(ok, r).alias("corr"))
+    lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
+    return upper.unionByName(lower)
 
 
 def negative_counts(df: DataFrame, cols: list[str]) -> DataFrame:

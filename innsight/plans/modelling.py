@@ -12,7 +12,7 @@ from innsight.operators import series
 from innsight.operators.joins import enrich
 from innsight.operators.cleaning import clean_reservations as clean_rows
 from innsight.plans.common import clean_from, fresh_run_id, store_for
-from innsight.session import job_dir
+from innsight.session import job_dir, materialize
 from innsight.sources.models import ModelStore
 from innsight.sources.stages import StageStore
 from innsight.sources.tables import read_dimensions, read_reservations, read_table
@@ -33,6 +33,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.training_features(_occupancy(spark, data_dir))
 
 
+def _reused_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series, materialized once for jobs that derive several tables from it."""
+    return materialize(_occupancy(spark, data_dir))
+
+
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays of every year the occupancy series spans, plus the following year."""
     return feat.holiday_calendar_spanning(_occupancy(spark, data_dir), extra_years=1)
@@ -54,7 +59,7 @@ def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_store(spark: SparkSession, data_dir: str, features: DataFrame | None = None,
                    windows: DataFrame | None = None) -> tuple[str, int, float]:
-    features = features if features is not None else _features(spark, data_dir)
+    features = features if features is not None else materialize(_features(spark, data_dir))
     stats = feat.fit_minmax(features)
     windows = windows if windows is not None else feat.training_windows(features, stats=stats)
     model, n, train_rmse = fc.fit_forecaster(windows)
@@ -79,7 +84,7 @@ def _latest_model(spark: SparkSession, data_dir: str):
 def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out MAE, RMSE and MAPE per property for the latest stored model, logged with its version."""
     model, stats, version = _latest_model(spark, data_dir)
-    windows = feat.training_windows(_features(spark, data_dir), stats=stats)
+    windows = feat.training_windows(materialize(_features(spark, data_dir)), stats=stats)
     metrics = fc.holdout_metrics(fc.predict(windows.filter(F.col("split") == "test"), model), stats)
     model_store(spark, data_dir).log_metrics(metrics, version)
     return metrics
@@ -103,7 +108,7 @@ def extend_horizon(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -
 
 def _forecast_g(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
     model, _, _ = _latest_model(spark, data_dir)
-    occupancy = _occupancy(spark, data_dir)
+    occupancy = _reused_occupancy(spark, data_dir)
     features = feat.training_features(occupancy)
     stats = feat.fit_minmax(features)
     shares = feat.weekday_share(occupancy)
@@ -128,7 +133,7 @@ def project_revenue(spark: SparkSession, data_dir: str, rate: float = fc.DEFAULT
 
 def forecast_timeline(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Observed history and forecast days per property, tagged 'history' or 'forecast'."""
-    occ = _occupancy(spark, data_dir)
+    occ = _reused_occupancy(spark, data_dir)
     hist = occ.select("property_id", "stay_date", F.lit("history").alias("kind"), "guests")
     fut = fc.price(_forecast_g(spark, data_dir, horizon)).select(
         "property_id", "stay_date", F.lit("forecast").alias("kind"), "guests")
@@ -214,7 +219,7 @@ def backtest_forecaster(spark: SparkSession, data_dir: str, cutoffs: int = 3, ho
     forecasts are compared with what followed. Output: per property, cutoff and method, the
     number of days compared, MAE and RMSE in guests.
     """
-    occ = _occupancy(spark, data_dir).cache()
+    occ = _reused_occupancy(spark, data_dir)
     last = occ.groupBy("property_id").agg(F.max("stay_date").alias("_last"))
     results = None
     for k in range(cutoffs, 0, -1):

@@ -108,3 +108,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used for small intermediate tables (day-grain series) that several later steps reuse, so the
+    booking-grain plan that produced them runs once and a lost executor does not replay it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
