@@ -43,11 +43,12 @@ def new_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
 def _row_order(df: DataFrame) -> Column:
     """Latest version first: a known change time beats none, then the later change, then the later load.
 
-    A hash of the whole row breaks remaining ties, so the choice does not depend on arrival order.
+    Remaining ties between differing rows go to the greatest row, comparing the other columns in
+    table order (null below any value), so the choice never depends on arrival or batch order.
     """
+    rest = [c for c in df.columns if c not in ("last_changed_at", "loaded_at")]
     return F.struct(F.col("last_changed_at").isNotNull().alias("known"), F.col("last_changed_at").alias("changed"),
-                    F.col("loaded_at").alias("loaded"),
-                    F.xxhash64(*[F.col(c) for c in df.columns]).alias("tie"))
+                    F.col("loaded_at").alias("loaded"), *[F.col(c).alias(f"_t{i}") for i, c in enumerate(rest)])
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:

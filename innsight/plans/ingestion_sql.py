@@ -2,6 +2,7 @@
 
 from innsight.functions.dates import DATE_TEXT_PATTERN
 from innsight.plans.preparation_sql import NIGHTLY_CTES
+from innsight.sources.tables import RESERVATIONS
 
 _P = DATE_TEXT_PATTERN[1:-1]
 
@@ -21,10 +22,15 @@ r AS (
 )
 SELECT booking_id, loaded_at, reason FROM r WHERE reason <> ''"""
 
-_CURRENT = """current_rows AS (
+# Tie-break between differing rows with equal change and load times: the greatest row.
+_TIE_BREAK = ", ".join(f"{f.name} DESC NULLS LAST" for f in RESERVATIONS.fields
+                       if f.name not in ("last_changed_at", "loaded_at"))
+
+_CURRENT = f"""current_rows AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY booking_id
-                                 ORDER BY last_changed_at IS NOT NULL DESC, last_changed_at DESC, loaded_at DESC) AS rn
+                                 ORDER BY last_changed_at IS NOT NULL DESC, last_changed_at DESC NULLS LAST,
+                                          loaded_at DESC NULLS LAST, {_TIE_BREAK}) AS rn
     FROM reservations) WHERE rn = 1
 )"""
 
