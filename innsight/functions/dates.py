@@ -27,7 +27,16 @@ def is_readable(col: Column | str) -> Column:
     return parse_date_text(col).isNotNull()
 
 
+def _second_of_day(t: Column) -> Column:
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
-    """Whole days from start to end, floored (15:00 to 12:00 next day is 0); null if either is null."""
-    seconds = F.timestamp_diff("SECOND", start, end)
+    """Whole days from start to end, floored (15:00 to 12:00 next day is 0); null if either is null.
+
+    Computed from calendar days and times of day, so it does not depend on the session time
+    zone (a zone-less interval never gains or loses an hour at a daylight-saving change).
+    """
+    seconds = (F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86400
+               + (_second_of_day(end) - _second_of_day(start)))
     return F.floor(seconds / F.lit(86400)).cast("int")

@@ -101,16 +101,26 @@ def clean_reservations(raw: DataFrame, keys: list[str] | None = None, extra: lis
     Steps, in order: fill adults and minors from their second-source twins, recompute guests,
     parse dates, recompute nights, resolve same-day stays, drop unordered or unreadable dates,
     clamp negative fares, keep the clean columns (plus ``keys`` and ``extra`` columns asked for).
+
+    The row filter is applied as a generator (each kept row becomes a one-element array that is
+    exploded). A plain filter would be pushed below the projections with the date parsing inlined
+    into its condition, parsing every date text several times per row; the generator keeps the
+    parse to once per text. :func:`resolve_same_day` and :func:`filter_ordered` are the same rules
+    as separate steps.
     """
     df = prepare_counts(raw)
-    df = resolve_same_day(df)
-    df = filter_ordered(df)
-    df = clamp_negative(df, ["fare"])
+    same_day = _true(F.col("nights") == 0)
+    promoted = same_day & _true(F.col("status_id") == DAY_USE_STATUS) & _true(F.col("guests") > 0)
+    keep = (~same_day | promoted) & _true(F.col("arrival") <= F.col("departure"))
     cols = list(CLEAN_COLUMNS)
     for c in (keys or []) + (extra or []):
         if c not in cols:
             cols.append(c)
-    return df.select(*cols)
+    values = {c: F.col(c) for c in cols}
+    values["nights"] = F.when(promoted, F.lit(1)).otherwise(F.col("nights"))
+    values["fare"] = F.when(F.col("fare") < 0, F.lit(0.0)).otherwise(F.col("fare"))
+    row = F.struct(*[v.alias(c) for c, v in values.items()])
+    return df.select(F.explode(F.when(keep, F.array(row))).alias("_clean")).select("_clean.*")
 
 
 def recover_zero_guests(clean: DataFrame) -> DataFrame:
