@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.operators.joins import keep_top_groups, map_codes
+from innsight.operators.joins import map_codes
 
 FACETS = ["channel_name", "status_name", "room_type_name"]
 # Status name that marks a cancelled booking, matched exactly.
@@ -81,12 +81,20 @@ def channel_summary(df: DataFrame) -> DataFrame:
 
 
 def top_channel_trend(df: DataFrame, k: int = 5) -> DataFrame:
-    """Bookings per booking date for the ``k`` channels with most bookings; no zero fill."""
-    named = df.filter(F.col("channel_name").isNotNull() & F.col("booking_id").isNotNull())
-    top = keep_top_groups(named, "channel_name", k)
-    return (top.filter(F.col("booked_on").isNotNull())
-               .groupBy(F.to_date("booked_on").alias("booked_date"), "channel_name")
-               .agg(_bookings().alias("bookings")))
+    """Bookings per booking date for the ``k`` channels with most bookings; no zero fill.
+
+    Bookings are aggregated once per (day, channel); the top channels are chosen from those
+    aggregates (rows with no booking date still count towards a channel's total), so the
+    bookings are scanned once and only the small aggregate is filtered by the top list.
+    """
+    per_day = (df.filter(F.col("channel_name").isNotNull() & F.col("booking_id").isNotNull())
+                 .groupBy(F.to_date("booked_on").alias("booked_date"), "channel_name")
+                 .agg(_bookings().alias("bookings")))
+    top = (per_day.groupBy("channel_name").agg(F.sum("bookings").alias("_total"))
+                  .orderBy(F.desc("_total"), F.asc("channel_name")).limit(k).select("channel_name"))
+    return (per_day.filter(F.col("booked_date").isNotNull())
+                   .join(F.broadcast(top), "channel_name", "left_semi")
+                   .select("booked_date", "channel_name", "bookings"))
 
 
 def _kpi_columns() -> list[Column]:

@@ -60,6 +60,11 @@ def batch_bounds(raw: DataFrame, batches: int) -> list[dt.datetime]:
     return bounds
 
 
+def _ntz(value: dt.datetime):
+    """A zone-less timestamp literal (a Python datetime literal would pass through the local zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 class CurrentBookings:
     """Current bookings and their nightly occupancy, maintained batch by batch in load order.
 
@@ -112,9 +117,9 @@ class CurrentBookings:
         for upper in bounds:
             if done is not None and upper <= done:
                 continue
-            cond = F.col("loaded_at") <= F.lit(upper).cast("timestamp_ntz")
+            cond = F.col("loaded_at") <= _ntz(upper)
             if lower is not None:
-                cond = cond & (F.col("loaded_at") > F.lit(lower).cast("timestamp_ntz"))
+                cond = cond & (F.col("loaded_at") > _ntz(lower))
             self.apply(raw.filter(cond), upper)
             lower = upper
 

@@ -45,7 +45,7 @@ def test_upsert_independent_of_batching(spark, small_dir, tmp_path):
     assert key(one.current()) == key(many.current())
     assert key(one.occupancy()) == key(many.occupancy())
     # Reapplying an already applied batch changes nothing.
-    again = ingest.apply_batch(many.current(), raw.filter(F.col("loaded_at") <= F.lit(bounds[0])))
+    again = ingest.apply_batch(many.current(), raw.filter(F.col("loaded_at") <= F.lit(bounds[0].isoformat(sep=" ")).cast("timestamp_ntz")))
     assert key(again) == key(many.current())
 
 
