@@ -26,9 +26,21 @@ CLEAN_COLUMNS = [
 DAY_USE_STATUS = 9
 
 
-def parse_dates(df: DataFrame, cols: list[str] = DATE_COLUMNS) -> DataFrame:
-    """Replace date texts with timestamps; unreadable text becomes null."""
-    return df.withColumns({c: parse_date_text(c) for c in cols})
+def parse_dates(df: DataFrame, cols: list[str] = DATE_COLUMNS, strict: bool = False) -> DataFrame:
+    """Replace date texts with timestamps.
+
+    Unreadable text becomes null; with ``strict=True`` a non-null text that cannot be read fails
+    the job instead, naming the column and the text.
+    """
+    if not strict:
+        return df.withColumns({c: parse_date_text(c) for c in cols})
+    out = {}
+    for c in cols:
+        parsed = parse_date_text(c)
+        bad = F.col(c).isNotNull() & parsed.isNull()
+        message = F.concat(F.lit(f"unreadable date in {c}: '"), F.col(c), F.lit("'"))
+        out[c] = F.when(bad, F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
+    return df.withColumns(out)
 
 
 def cast_identifiers(df: DataFrame, cols: list[str] | None = None, prefix: str = "ID_") -> DataFrame:

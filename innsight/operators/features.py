@@ -70,6 +70,12 @@ def holiday_calendar_spanning(df: DataFrame, date: str = "stay_date", extra_year
     return holidays_for_years(years)
 
 
+def cyclical_encode(df: DataFrame, col: str, period: int) -> DataFrame:
+    """Add ``<col>_sin`` and ``<col>_cos``: sine and cosine of 2 pi x / period."""
+    angle = F.lit(2 * math.pi) * F.col(col) / period
+    return df.withColumns({f"{col}_sin": F.sin(angle), f"{col}_cos": F.cos(angle)})
+
+
 def calendar_features(df: DataFrame, date: str = "stay_date") -> DataFrame:
     """weekday (Monday 0), month, day of year, weekend flag, and their sine/cosine encodings."""
     wd = F.weekday(F.col(date))
@@ -133,6 +139,16 @@ def apply_minmax(df: DataFrame, stats: DataFrame, cols: list[str] = FEATURES,
                                for c in cols}).drop(*[f"{c}_{s}" for c in cols for s in ("min", "max")])
 
 
+def invert_minmax(df: DataFrame, stats: DataFrame, col: str, feature: str | None = None,
+                  keys: list[str] = DEFAULT_KEYS) -> DataFrame:
+    """Undo scaling of ``col`` with its key's range of ``feature`` (default: the column's own name)."""
+    feature = feature or col
+    w = wide_stats(stats.filter(F.col("feature") == feature), [feature], keys)
+    lo, hi = F.col(f"{feature}_min"), F.col(f"{feature}_max")
+    return (df.join(w, keys, "left").withColumn(col, unscale(F.col(col), lo, hi))
+              .drop(f"{feature}_min", f"{feature}_max"))
+
+
 def sliding_windows(scaled: DataFrame, features: list[str] = FEATURES, steps: int = STEPS,
                     keys: list[str] = DEFAULT_KEYS, date: str = "stay_date") -> DataFrame:
     """Per key, ordered by day: window i has rows i..i+steps-1 as inputs and row i+steps's target.
@@ -192,3 +208,12 @@ def extend_horizon(series: DataFrame, horizon: int = 30, keys: list[str] = DEFAU
     cal = holiday_calendar_spanning(future, date, extra_years=0)
     out = flag_holidays(calendar_features(future, date), cal)
     return out.select(*keys, date, "guests", "adults", "minors", *FEATURE_TABLE_COLUMNS)
+
+
+def prepare_training_set(series: DataFrame, calendar: DataFrame | None = None, keys: list[str] = DEFAULT_KEYS,
+                         steps: int = STEPS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Daily series to (windows with splits, scaler statistics, unscaled feature table)."""
+    features = training_features(series, calendar, keys)
+    stats = fit_minmax(features, FEATURES, keys)
+    windows = training_windows(features, keys, steps, stats)
+    return windows, stats, features

@@ -56,6 +56,32 @@ def predict(windows: DataFrame, model: LinearRegressionModel) -> DataFrame:
     return model.transform(windows.withColumn("_features", window_vector())).drop("_features")
 
 
+def score_windows(windows: DataFrame, model: LinearRegressionModel, shape: tuple[int, int] = (STEPS, len(FEATURES)),
+                  inputs: str = "inputs") -> DataFrame:
+    """One scaled prediction per window; a window of the wrong shape or with a null value gets
+    ``error`` 'bad_shape' and a null prediction instead of failing the job."""
+    rows, cols = shape
+    ok = ((F.size(inputs) == rows)
+          & F.forall(inputs, lambda r: r.isNotNull() & (F.size(r) == cols) & F.forall(r, lambda x: x.isNotNull())))
+    zeros = F.array_repeat(F.array_repeat(F.lit(0.0), cols), rows)
+    safe = windows.withColumn("_ok", F.coalesce(ok, F.lit(False))).withColumn(
+        "_inputs", F.when(F.col("_ok"), F.col(inputs)).otherwise(zeros))
+    scored = predict(safe.withColumnRenamed(inputs, "_original").withColumnRenamed("_inputs", "inputs"), model)
+    return (scored.withColumn("prediction", F.when(F.col("_ok"), F.col("prediction")))
+                  .withColumn("error", F.when(~F.col("_ok"), F.lit("bad_shape")))
+                  .drop("inputs").withColumnRenamed("_original", inputs).drop("_ok"))
+
+
+def combine_timeline(history: DataFrame, future: DataFrame, keys: list[str] = DEFAULT_KEYS,
+                     value: str = "guests") -> DataFrame:
+    """History and forecast rows in one table, tagged by ``kind``; forecast days already in the
+    history are left out, so each key and day appears once."""
+    hist = history.select(*keys, "stay_date", F.lit("history").alias("kind"), F.col(value))
+    fut = (future.join(history.select(*keys, "stay_date"), [*keys, "stay_date"], "left_anti")
+                 .select(*keys, "stay_date", F.lit("forecast").alias("kind"), F.col(value)))
+    return hist.unionByName(fut)
+
+
 def last_value(windows: DataFrame) -> DataFrame:
     """The naive forecast: the window's last scaled guests."""
     return windows.withColumn("prediction", F.element_at(F.element_at("inputs", -1), 1))

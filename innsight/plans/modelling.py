@@ -134,10 +134,8 @@ def project_revenue(spark: SparkSession, data_dir: str, rate: float = fc.DEFAULT
 def forecast_timeline(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Observed history and forecast days per property, tagged 'history' or 'forecast'."""
     occ = _reused_occupancy(spark, data_dir)
-    hist = occ.select("property_id", "stay_date", F.lit("history").alias("kind"), "guests")
-    fut = fc.price(_forecast_g(spark, data_dir, horizon)).select(
-        "property_id", "stay_date", F.lit("forecast").alias("kind"), "guests")
-    return hist.unionByName(fut)
+    future = fc.price(_forecast_g(spark, data_dir, horizon))
+    return fc.combine_timeline(occ, future)
 
 
 def moving_average_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON,

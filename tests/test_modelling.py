@@ -239,3 +239,33 @@ def test_nightly_run_resumes_from_last_stage(spark, small_dir):
     assert rows and len({r.model_version for r in rows}) == 1
     again = mod.run_nightly_training(spark, small_dir, run_id=run).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_score_windows_flags_bad_shapes(spark):
+    coef = np.linspace(0.0, 0.01, 150)
+    model = _fixed_model(spark, coef, 0.0)
+    good = [[0.1 * j] * 10 for j in range(15)]
+    rows = [(1, good), (2, good[:14]), (3, [r[:9] for r in good]), (4, [[None] * 10] + good[1:])]
+    df = spark.createDataFrame(rows, "id int, inputs array<array<double>>")
+    got = {r.id: r for r in fc.score_windows(df, model).collect()}
+    expected = float(np.array(good).ravel() @ model.coefficients.toArray() + model.intercept)
+    assert math.isclose(got[1].prediction, expected, rel_tol=1e-9) and got[1].error is None
+    assert all(got[i].prediction is None and got[i].error == "bad_shape" for i in (2, 3, 4))
+
+
+def test_invert_minmax_round_trip(spark):
+    occ = _series(spark, 30)
+    features = feat.training_features(occ)
+    stats = feat.fit_minmax(features)
+    scaled = feat.apply_minmax(features, stats)
+    back = feat.invert_minmax(scaled, stats, "guests").select("stay_date", "guests")
+    orig = {r.stay_date: r.guests for r in occ.collect()}
+    assert all(math.isclose(r.guests, orig[r.stay_date]) for r in back.collect())
+
+
+def test_strict_date_parsing_fails_on_bad_text(spark):
+    from innsight.operators.cleaning import parse_dates
+    df = spark.createDataFrame([("2020-01-01",), ("2020-02-31",)], "arrival string")
+    assert parse_dates(df, ["arrival"]).filter("arrival IS NULL").count() == 1
+    with pytest.raises(Exception, match="unreadable date in arrival"):
+        parse_dates(df, ["arrival"], strict=True).collect()
