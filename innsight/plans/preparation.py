@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innsight.operators import cleaning, joins, series
 from innsight.plans.common import clean_from, enriched_from, fresh_run_id, store_for
-from innsight.sources.tables import read_dimensions, read_reservations, stack_dimensions
+from innsight.sources.tables import read_dimensions, stack_dimensions
 
 
 def clean_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
