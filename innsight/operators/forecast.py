@@ -35,14 +35,35 @@ def window_vector(inputs: str | Column = "inputs") -> Column:
     return array_to_vector(F.flatten(c))
 
 
-def fit_forecaster(windows: DataFrame, reg_param: float = 1e-3) -> tuple[LinearRegressionModel, int, float]:
-    """Fit on windows with split 'train'; returns the model, the window count and the train RMSE."""
+# Ridge penalties tried on the validation windows; the one with the lowest validation error wins.
+REG_GRID = (1e-4, 1e-3, 1e-2)
+
+
+def fit_forecaster(windows: DataFrame, reg_param: float | None = None,
+                   grid: tuple[float, ...] = REG_GRID) -> tuple[LinearRegressionModel, int, float]:
+    """Fit on windows with split 'train'; returns the model, the window count and the train RMSE.
+
+    Without ``reg_param`` each penalty of ``grid`` is fitted on the train windows and the one with
+    the lowest RMSE on the 'validation' windows is kept (the first of the grid when there are no
+    validation windows). The training windows are persisted for the solver's passes.
+    """
     train = (windows.filter(F.col("split") == "train").select(window_vector().alias("features"), "label")
                     .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                              elasticNetParam=0.0, solver="normal", standardization=True)
-        model = lr.fit(train)
+        candidates = [reg_param] if reg_param is not None else list(grid)
+        best = None
+        validation = windows.filter(F.col("split") == "validation")
+        has_validation = len(candidates) > 1 and not validation.isEmpty()
+        for reg in candidates:
+            lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg,
+                                  elasticNetParam=0.0, solver="normal", standardization=True)
+            model = lr.fit(train)
+            score = rmse(predict(validation, model), "validation") if has_validation else 0.0
+            if best is None or (score is not None and score < best[0]):
+                best = (score, model)
+            if not has_validation:
+                break
+        model = best[1]
         summary = model.summary
         return model, int(summary.numInstances), float(summary.rootMeanSquaredError)
     finally:
