@@ -10,7 +10,7 @@ from innsight.operators import mapping, reports
 from innsight.plans.common import clean_from, enriched_from, fresh_run_id, store_for
 from innsight.session import job_dir
 from innsight.sources.stages import export_csv
-from innsight.sources.tables import read_parquet, read_reservations
+from innsight.sources.tables import read_csv, read_parquet, read_reservations
 
 # The selection used when a report job is run without one: arrivals in the second half of 2019
 # through two direct channels.
@@ -39,11 +39,7 @@ def export_filtered_csv(spark: SparkSession, data_dir: str, selection: dict | No
     rows = reports.select_report(enriched, **sel)
     path = f"{job_dir(spark, 'export_filtered_csv', data_dir)}/{fresh_run_id()}"
     export_csv(rows, path)
-    back = (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"')
-            .schema(enriched.schema).csv(path))
+    back = read_csv(spark, path, enriched.schema)
     return back.select(*FILTER_COLUMNS)
 
 

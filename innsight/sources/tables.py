@@ -71,8 +71,16 @@ def read_reservations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header line; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    """Read CSV with a header line; types are inferred only when no schema is given.
+
+    Quotes inside quoted text are doubled (RFC 4180) and leading or trailing spaces are kept, as
+    :func:`innsight.sources.stages.export_csv` writes them. An empty field is null and a quoted
+    empty field (``""``) is empty text.
+    """
+    reader = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+              .option("nullValue", "\u0000").option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
