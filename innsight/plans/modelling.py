@@ -74,7 +74,8 @@ def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model_version string, train_windows bigint, train_rmse double")
 
 
-def _latest_model(spark: SparkSession, data_dir: str):
+def latest_model(spark: SparkSession, data_dir: str):
+    """(model, scaler statistics, version) of the latest stored version, fitting one if there is none."""
     store = model_store(spark, data_dir)
     if store.latest() is None:
         _fit_and_store(spark, data_dir)
@@ -83,7 +84,7 @@ def _latest_model(spark: SparkSession, data_dir: str):
 
 def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out MAE, RMSE and MAPE per property for the latest stored model, logged with its version."""
-    model, stats, version = _latest_model(spark, data_dir)
+    model, stats, version = latest_model(spark, data_dir)
     windows = feat.training_windows(materialize(_features(spark, data_dir)), stats=stats)
     metrics = fc.holdout_metrics(fc.predict(windows.filter(F.col("split") == "test"), model), stats)
     model_store(spark, data_dir).log_metrics(metrics, version)
@@ -107,7 +108,7 @@ def extend_horizon(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -
 
 
 def _forecast_g(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
-    model, _, _ = _latest_model(spark, data_dir)
+    model, _, _ = latest_model(spark, data_dir)
     occupancy = _reused_occupancy(spark, data_dir)
     features = feat.training_features(occupancy)
     stats = feat.fit_minmax(features)
@@ -153,7 +154,7 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct logged request with the latest model of this extract."""
-    model, _, _ = _latest_model(spark, data_dir)
+    model, _, _ = latest_model(spark, data_dir)
     return req.score_requests(read_table(spark, data_dir, "score_requests"), model)
 
 
