@@ -177,13 +177,12 @@ def daily_occupancy(clean: DataFrame, keys: list[str] = DEFAULT_KEYS,
     minors the remainder) when ``integer`` and all three measures are present, else a half-even
     rounding of each measure.
     """
-    ranges = [r for r in ([*(shift or ())] + ([(period[0], (dt.date.fromisoformat(period[1]) + dt.timedelta(days=1)).isoformat())] if period else []))]
-    if shift is not None and period is not None:
-        lo = min(r[0] for r in ranges)
-        hi = max(r[1] for r in ranges)
-        clean = stays_touching(clean, lo, hi)
-    elif period is not None:
-        clean = stays_touching(clean, ranges[-1][0], ranges[-1][1])
+    # Only nights inside the shift ranges or the period can matter, so bookings with no night in
+    # their union are dropped before the expansion (Catalyst cannot infer this through explode).
+    if period is not None:
+        end_exclusive = (dt.date.fromisoformat(period[1]) + dt.timedelta(days=1)).isoformat()
+        ranges = [(period[0], end_exclusive), *(shift or ())]
+        clean = stays_touching(clean, min(r[0] for r in ranges), max(r[1] for r in ranges))
     series = nightly_guest_totals(clean, keys, measures)
     if shift is not None:
         series = level_shift(series, measures, shift[0], shift[1], keys)
