@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.dates import is_readable
 from innsight.operators.cleaning import DATE_COLUMNS, clean_reservations
+from innsight.operators.joins import small_side
 from innsight.operators.series import MEASURES, expand_stays
 
 # Columns of the current-bookings view, in order.
@@ -59,10 +60,23 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select("_row.*")
 
 
+# Largest number of distinct booking ids in a batch that is broadcast to split the current table.
+BATCH_ID_BROADCAST_LIMIT = 1_000_000
+
+
 def apply_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw rows into the current bookings. Idempotent and order-independent."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_versions(rows)
+    """Merge a batch of raw rows into the current bookings. Idempotent and order-independent.
+
+    Only current rows whose id appears in the batch take part in the merge; the others pass
+    through an anti join. When the batch's ids pass the size check they are broadcast, so the
+    current table is scanned but not shuffled; only the batch and the touched rows are.
+    """
+    if current is None:
+        return latest_versions(batch)
+    ids = small_side(batch.select("booking_id").distinct(), BATCH_ID_BROADCAST_LIMIT)
+    touched = current.join(ids, "booking_id", "left_semi")
+    untouched = current.join(ids, "booking_id", "left_anti")
+    return untouched.unionByName(latest_versions(touched.unionByName(batch)))
 
 
 def _occupancy_delta(rows: DataFrame, sign: int) -> DataFrame:
