@@ -68,9 +68,15 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
+# Session setting that separates independent series of runs over the same inputs (for example a
+# benchmark that must start from empty state); unset, reruns share and resume their progress.
+STATE_TAG_CONF = "innsight.state.tag"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs and this code, so that a rerun finds its progress."""
-    tag = hashlib.sha1("\x00".join((CODE_FINGERPRINT, *inputs)).encode()).hexdigest()[:12]
+    state_tag = spark.conf.get(STATE_TAG_CONF, "") or ""
+    tag = hashlib.sha1("\x00".join((CODE_FINGERPRINT, state_tag, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/innsight/{job}/{tag}"
 
 
