@@ -50,6 +50,8 @@ def fit_forecaster(windows: DataFrame, reg_param: float | None = None,
     train = (windows.filter(F.col("split") == "train").select(window_vector().alias("features"), "label")
                     .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        if train.isEmpty():
+            raise ValueError("no training windows: every series needs more than 15 days to be fitted")
         candidates = [reg_param] if reg_param is not None else list(grid)
         best = None
         validation = windows.filter(F.col("split") == "validation")

@@ -14,17 +14,21 @@ from innsight.sources.tables import read_dimensions, read_reservations
 
 
 def store_for(spark: SparkSession, job: str, data_dir: str) -> StageStore:
+    """The stage store of one job over one extract location."""
     return StageStore(spark, job_dir(spark, job, data_dir))
 
 
 def fresh_run_id() -> str:
+    """A new run id, for jobs whose every call is a run of its own."""
     return uuid.uuid4().hex[:16]
 
 
 def clean_from(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Clean bookings of the extract in ``data_dir`` (optionally with extra raw columns)."""
     return clean_rows(read_reservations(spark, data_dir), extra=extra)
 
 
 def enriched_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bookings of the extract joined to channel, status and room-type names."""
     channels, statuses, room_types = read_dimensions(spark, data_dir)
     return enrich(clean_from(spark, data_dir), channels, statuses, room_types)

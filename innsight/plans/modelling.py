@@ -50,10 +50,12 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-property minimum and maximum of each model feature over the whole feature series."""
     return feat.fit_minmax(_features(spark, data_dir))
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled 15-day windows with next-day scaled guests, split into train, validation and test."""
     return feat.training_windows(_features(spark, data_dir))
 
 
@@ -100,10 +102,12 @@ def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_adult_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per property and weekday, the mean daily share of adults among guests."""
     return feat.weekday_share(_occupancy(spark, data_dir))
 
 
 def extend_horizon(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Future calendar rows after each property's last day, with features and empty measures."""
     return feat.extend_horizon(_occupancy(spark, data_dir), horizon)
 
 
@@ -149,6 +153,7 @@ def moving_average_forecast(spark: SparkSession, data_dir: str, horizon: int = H
 
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status (ok, or why not) and row count of every distinct logged scoring request."""
     return req.validate_requests(read_table(spark, data_dir, "score_requests"))
 
 

@@ -25,54 +25,67 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each numeric measure of the extract."""
     return profiling.describe_numeric(_raw(spark, data_dir), MEASURES)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values, distinct values and the commonest value of each text column of the extract."""
     return profiling.describe_categorical(_raw(spark, data_dir), TEXT_COLUMNS)
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type, filled and null counts of every column of the extract."""
     return profiling.column_overview(_raw(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the extract that exactly repeat an earlier row."""
     return profiling.duplicate_count(_raw(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty commonest values (null included) of each text column of the extract."""
     return profiling.top_values(_raw(spark, data_dir), TEXT_COLUMNS[:12], k=20)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and values beyond them for each numeric measure of the extract."""
     return profiling.box_stats(_raw(spark, data_dir), SHAPE_MEASURES)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric measures over pairwise-complete rows."""
     return profiling.correlation_matrix(_raw(spark, data_dir), MEASURES)
 
 
 def negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric measures holding negative values, and how many."""
     return profiling.negative_counts(_raw(spark, data_dir), MEASURES)
 
 
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and how many columns of the extract are fully filled."""
     return profiling.completeness(_raw(spark, data_dir))
 
 
 def moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median, deviation, range, corrected skewness and kurtosis, and percent null per measure."""
     return profiling.moments(_raw(spark, data_dir), SHAPE_MEASURES)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values strictly outside the interquartile fences per measure, counted and as a percentage."""
     return profiling.iqr_outliers(_raw(spark, data_dir), SHAPE_MEASURES)
 
 
 def sample_values(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """A seeded sample of up to ``n`` non-null values per property and measure, without replacement."""
     return profiling.sample_values(_raw(spark, data_dir), SAMPLED_MEASURES, ["booking_id", "loaded_at"], n, seed)
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per column of the extract: type, nulls, distinct values, bounds, commonest value."""
     return profiling.profile(_raw(spark, data_dir))
 
 
@@ -141,14 +154,17 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of each measure with a bounded rank error, for very large extracts."""
     return profiling.approx_quantiles(_raw(spark, data_dir), SHAPE_MEASURES, APPROX_QS)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct values of id and text columns."""
     return profiling.approx_distinct(_raw(spark, data_dir), DISTINCT_COLUMNS)
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values holding at least 1% of rows in busy columns, found in one pass with bounded count error."""
     raw = _raw(spark, data_dir)
     return sketches.frequent_values(profiling.long_text(raw, FREQUENT_COLUMNS), support=0.01, eps=0.001)
 

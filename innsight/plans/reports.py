@@ -44,54 +44,67 @@ def export_filtered_csv(spark: SparkSession, data_dir: str, selection: dict | No
 
 
 def bookings_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per channel name with each channel's share of channel-attributed bookings."""
     return reports.bookings_by_channel(enriched_from(spark, data_dir))
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total fare per channel name, highest first."""
     return reports.revenue_by_channel(enriched_from(spark, data_dir))
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings, revenue, mean nights and mean guests per channel, ordered by revenue."""
     return reports.channel_summary(enriched_from(spark, data_dir))
 
 
 def top_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per booking date for the five channels with most bookings."""
     return reports.top_channel_trend(enriched_from(spark, data_dir), k=5)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the default selection: unique bookings, revenue, mean stay and party, guests per room."""
     return reports.executive_kpis(_selected(spark, data_dir))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected rows, cancelled rows and their percentage."""
     return reports.cancellation_rate(_selected(spark, data_dir))
 
 
 def bookings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per booking date in the default selection."""
     return reports.bookings_by_date(_selected(spark, data_dir))
 
 
 def nights_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty room types with the longest mean stay."""
     return reports.nights_by_room_type(_selected(spark, data_dir), k=20)
 
 
 def revenue_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total fare per room type, highest first."""
     return reports.revenue_by_room_type(_selected(spark, data_dir))
 
 
 def stay_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays by length in nights, one to ten, longer stays in one last bucket."""
     return reports.stay_length_histogram(_selected(spark, data_dir), cap=10)
 
 
 def guest_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total adults and total minors, as two rows."""
     return reports.guest_composition(_selected(spark, data_dir))
 
 
 def bookings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per mapped guest country with shares among mapped bookings."""
     return reports.bookings_by_country(_selected(spark, data_dir))
 
 
 def executive_kpis_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures and cancellation percentage for every property at once."""
     return reports.executive_kpis_by_property(_selected(spark, data_dir))
 
 
@@ -108,10 +121,12 @@ def executive_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest booking, arrival and departure, and across all three."""
     return reports.date_bounds(clean_from(spark, data_dir))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct values of each report filter (channel, status and room-type names)."""
     return reports.facet_values(enriched_from(spark, data_dir))
 
 
@@ -143,12 +158,15 @@ def load_report_table(spark: SparkSession, data_dir: str, uri: str | None = None
 
 
 def key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct channel id and name pairs among enriched bookings."""
     return mapping.key_mapping(enriched_from(spark, data_dir), "channel_id", "channel_name")
 
 
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel ids carrying more than one name, with rows per name."""
     return mapping.dependency_violations(enriched_from(spark, data_dir), "channel_id", "channel_name")
 
 
 def top_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent channel id and name pairs."""
     return mapping.top_key_pairs(enriched_from(spark, data_dir), "channel_id", "channel_name", k=10)

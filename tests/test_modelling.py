@@ -269,3 +269,9 @@ def test_strict_date_parsing_fails_on_bad_text(spark):
     assert parse_dates(df, ["arrival"]).filter("arrival IS NULL").count() == 1
     with pytest.raises(Exception, match="unreadable date in arrival"):
         parse_dates(df, ["arrival"], strict=True).collect()
+
+
+def test_fit_without_windows_says_why(spark):
+    empty = spark.createDataFrame([], "label double, inputs array<array<double>>, split string")
+    with pytest.raises(ValueError, match="no training windows"):
+        fc.fit_forecaster(empty)
