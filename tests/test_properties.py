@@ -7,7 +7,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from innsight.operators.series import interpolate
+from innsight.operators.series import interpolate, level_shift
 
 values = st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=50)), min_size=1, max_size=40)
 
@@ -25,3 +25,30 @@ def test_interpolation_matches_pandas(spark, vals):
             assert g is None
         else:
             assert abs(g - e) < 1e-9
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=200), min_size=2, max_size=12),
+       st.lists(st.integers(min_value=0, max_value=200), min_size=2, max_size=12))
+def test_shift_aligns_dip_mean_with_baseline_mean(spark, base_vals, dip_vals):
+    rows = [(1, dt.date(2019, 3, 1) + dt.timedelta(days=i), v) for i, v in enumerate(base_vals)]
+    rows += [(1, dt.date(2020, 5, 1) + dt.timedelta(days=i), v) for i, v in enumerate(dip_vals)]
+    df = spark.createDataFrame(rows, "property_id bigint, stay_date date, guests bigint")
+    out = level_shift(df, ["guests"]).collect()
+    dip = [r.guests for r in out if r.stay_date >= dt.date(2020, 4, 1)]
+    base = [r.guests for r in out if r.stay_date < dt.date(2020, 4, 1)]
+    assert abs(np.mean(dip) - np.mean(base)) < 1e-9
+    assert base == [float(v) for v in base_vals]
+
+
+def test_reconciled_series_adds_up(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from innsight.operators.cleaning import clean_reservations
+    from innsight.operators.series import daily_occupancy
+    from innsight.sources.tables import read_reservations
+    occ = daily_occupancy(clean_reservations(read_reservations(spark, small_dir)))
+    assert occ.filter(F.col("guests") != F.col("adults") + F.col("minors")).count() == 0
+    gaps = occ.groupBy("property_id").agg(
+        (F.datediff(F.max("stay_date"), F.min("stay_date")) + 1 - F.count(F.lit(1))).alias("missing"))
+    assert gaps.filter(F.col("missing") != 0).count() == 0
