@@ -275,3 +275,41 @@ def test_fit_without_windows_says_why(spark):
     empty = spark.createDataFrame([], "label double, inputs array<array<double>>, split string")
     with pytest.raises(ValueError, match="no training windows"):
         fc.fit_forecaster(empty)
+
+
+def test_evaluation_consistent_with_stored_model(spark, small_dir):
+    metrics = {r.property_id: r for r in mod.evaluate_forecaster(spark, small_dir).collect()}
+    model, stats, _ = mod.model_store(spark, small_dir).load()
+    windows = feat.training_windows(mod._features(spark, small_dir), stats=stats).filter(F.col("split") == "test")
+    coef, b = model.coefficients.toArray(), model.intercept
+    st = {(r.property_id, r.feature): (r.min_value, r.max_value) for r in stats.collect()}
+    per = {}
+    for r in windows.collect():
+        lo, hi = st[(r.property_id, "guests")]
+        p = float(np.array(r.inputs).ravel() @ coef + b) * (hi - lo) + lo
+        y = r.label * (hi - lo) + lo
+        per.setdefault(r.property_id, []).append((y, p))
+    assert set(per) == set(metrics)
+    for pid, pairs in per.items():
+        y, p = np.array(pairs).T
+        m = metrics[pid]
+        assert m.n_windows == len(y)
+        assert math.isclose(m.mae, np.mean(np.abs(y - p)), rel_tol=1e-9)
+        assert math.isclose(m.rmse, np.sqrt(np.mean((y - p) ** 2)), rel_tol=1e-9)
+        assert math.isclose(m.mape, np.mean(np.abs(y - p) / np.maximum(np.abs(y), 2.220446049250313e-16)), rel_tol=1e-9)
+
+
+def test_timeline_joins_history_and_forecast(spark, small_dir):
+    timeline = mod.forecast_timeline(spark, small_dir, horizon=5)
+    occ = {(r.property_id, r.stay_date): r.guests for r in mod._occupancy(spark, small_dir).collect()}
+    rows = timeline.collect()
+    hist = {(r.property_id, r.stay_date): r.guests for r in rows if r.kind == "history"}
+    assert hist == occ
+    keys = [(r.property_id, r.stay_date) for r in rows]
+    assert len(keys) == len(set(keys))
+    last = {}
+    for (pid, day) in occ:
+        last[pid] = max(last.get(pid, day), day)
+    for r in rows:
+        if r.kind == "forecast":
+            assert 1 <= (r.stay_date - last[r.property_id]).days <= 5
