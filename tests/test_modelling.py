@@ -313,3 +313,10 @@ def test_timeline_joins_history_and_forecast(spark, small_dir):
     for r in rows:
         if r.kind == "forecast":
             assert 1 <= (r.stay_date - last[r.property_id]).days <= 5
+
+
+def test_backtest_compares_both_methods(spark, small_dir):
+    out = mod.backtest_forecaster(spark, small_dir, cutoffs=2, horizon=7, step_days=30).collect()
+    assert {r.method for r in out} == {"model", "moving_average"}
+    assert {len({r.cutoff for r in out if r.property_id == p}) for p in {r.property_id for r in out}} <= {1, 2}
+    assert all(1 <= r.days <= 7 and r.mae >= 0 and r.rmse >= r.mae - 1e-9 for r in out)

@@ -69,3 +69,22 @@ def test_empty_selection_reports(spark):
     assert (c.row_count, c.cancelled, c.pct_cancelled) == (0, 0, 0.0)
     g = {r.kind: r.persons for r in reports.guest_composition(empty).collect()}
     assert g == {"adults": 0, "minors": 0}
+
+
+def test_compact_labels_round_like_exact_binary_values(spark):
+    from pyspark.sql import functions as F
+
+    from innsight.functions.labels import compact_number
+
+    def compact_py(x):
+        if x >= 1e6:
+            return format(x / 1e6, ".1f") + "M"
+        if x >= 1e3:
+            return format(x / 1e3, ".1f") + "K"
+        return str(int(x))
+    values = [0.0, 7.0, 999.0, 1000.0, 1049.0, 1050.0, 1150.0, 1250.0, 1350.0, 999949.0, 999950.0,
+              1_000_000.0, 1_250_000.0, 2_450_000.0, 123_456_789.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(compact_number(F.col("x"))).collect()]
+    assert got == [compact_py(v) for v in values]
+    assert got[values.index(1250.0)] == "1.2K"
