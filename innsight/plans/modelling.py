@@ -55,8 +55,12 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled 15-day windows with next-day scaled guests, split into train, validation and test."""
-    return feat.training_windows(_features(spark, data_dir))
+    """Scaled 15-day windows with next-day scaled guests, split into train, validation and test.
+
+    The day-grain feature table feeds both the scaler fit and the scaling, so it is materialized
+    once instead of being derived twice from the bookings.
+    """
+    return feat.training_windows(materialize(_features(spark, data_dir)))
 
 
 def _fit_and_store(spark: SparkSession, data_dir: str, features: DataFrame | None = None,
@@ -95,7 +99,7 @@ def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error of the last-value forecast per property."""
-    features = _features(spark, data_dir)
+    features = materialize(_features(spark, data_dir))
     stats = feat.fit_minmax(features)
     windows = feat.training_windows(features, stats=stats).filter(F.col("split") == "test")
     return fc.holdout_metrics(fc.last_value(windows), stats)
