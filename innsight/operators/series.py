@@ -113,10 +113,18 @@ def clip_period(series: DataFrame, start: str = PERIOD[0], end: str = PERIOD[1],
 
 
 def densify(series: DataFrame, keys: list[str] = DEFAULT_KEYS, date: str = "stay_date") -> DataFrame:
-    """Add a row with null measures for each missing day between a key's first and last day."""
-    bounds = series.groupBy(*keys).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    calendar = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date))
-    return calendar.join(series, on=[*keys, date], how="left")
+    """Add a row with null measures for each missing day between a key's first and last day.
+
+    One pass: each day generates itself and the missing days up to the key's next day (found
+    with ``lead`` over the key's days). There is no self-join, so the series is computed once, and
+    the window shares its partitioning with the shift and interpolation windows.
+    """
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(date)
+    others = [c for c in series.columns if c not in (*keys, date)]
+    upto = F.coalesce(F.date_sub(F.lead(date).over(w), 1), F.col(date))
+    spread = series.withColumn("_upto", upto).select(
+        *keys, *others, F.posexplode(F.sequence(F.col(date), F.col("_upto"))).alias("_i", date))
+    return spread.select(*keys, date, *[F.when(F.col("_i") == 0, F.col(c)).alias(c) for c in others])
 
 
 def interpolate(series: DataFrame, measures: list[str] = MEASURES,
