@@ -119,17 +119,18 @@ def _with_fences(df: DataFrame, cols: list[str], k: float) -> tuple[DataFrame, D
 
 
 def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within ``k`` IQR, and values beyond the whiskers."""
+    """Quartiles, whiskers at the furthest values within ``k`` IQR, and values beyond the whiskers.
+
+    Two passes: exact quartiles, then whiskers and outliers together. No value lies between a
+    fence and its whisker, so a value is beyond a whisker exactly when it is beyond the fence.
+    """
     joined, _ = _with_fences(df, cols, k)
     v = F.col("value")
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
-    agg = joined.groupBy("column_name", "q1", "median", "q3").agg(
-        F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"))
-    back = joined.join(F.broadcast(agg.select("column_name", "lower_whisker", "upper_whisker")), "column_name")
-    outs = back.groupBy("column_name").agg(
-        F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("outliers"))
-    return agg.join(outs, "column_name").select("column_name", "q1", "median", "q3", "lower_whisker",
-                                               "upper_whisker", "outliers")
+    return joined.groupBy("column_name", "q1", "median", "q3").agg(
+        F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
+        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")).select(
+        "column_name", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
