@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import lm_scoring, merge_dropout, mixing, near_duplicates, passages, repetition, token_counts
+from innsight.llm import lm_scoring, merge_dropout, mixing, near_duplicates, passages, repeated_strings, repetition, token_counts
 from innsight.llm.common import read_documents
 from innsight.session import job_dir
 
@@ -37,6 +37,11 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its recurring byte strings, as a digest."""
+    return repeated_strings.drop_strings(read_documents(spark, data_dir)).drop("kept")
+
+
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents, learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
