@@ -28,7 +28,7 @@ def signatures(owner: np.ndarray, elements: np.ndarray, weights: np.ndarray, n:
     low = np.where(level > 0, 1 << np.maximum(level - 1, 0), 0)
     width = np.where(level > 0, low, 1)
     owner, weight = owner[rows], weights[rows]
-    state = mixed(elements[rows] + level.astype(np.uint64) * _STEP)
+    state = mixed(mixed(elements)[rows] + level.astype(np.uint64) * _STEP)
     time = np.zeros(len(rows))
     out = np.full((n, size), np.inf)
     while len(owner):

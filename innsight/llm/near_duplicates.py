@@ -19,6 +19,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 25, 5
 # Bands are searched again with other centres until a turn finds no link, and this often at least.
 LEAST_TURNS = 2
+# Centres of a band when it is searched again; the first search has one.
+CENTRES = 4
 BATCH_WORDS = 300_000
 
 
@@ -79,7 +81,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents belong together if their texts are equal or are linked by pairs of a similarity of 0.8 or
     more on counted five-word runs. Equal texts are first reduced to one. Texts that share a band are
     compared with one text of the band, its centre, not with each other; bands whose texts are not all
-    in one group by then are searched again with another centre, so work grows with the size of a group
+    in one group by then are searched again with a few other centres, so work grows with the size of a group
     and not with its square. A document without a similar one is a group by itself. Null texts count as
     empty, and all empty texts are equal. ``doc_id`` must be unique; extra columns are ignored.
     """
@@ -96,9 +98,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     while True:
         group = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
         placed = (members if labels is None else members.join(labels, F.col("doc_id") == F.col("id"), "left")).select("band", "doc_id", group.alias("group"))
-        centre = F.min_by(F.struct("doc_id", "group"), F.xxhash64("doc_id", F.lit(turn)))
-        centres = (placed.groupBy("band").agg(centre.alias("centre"), F.min("group").alias("least"), F.max("group").alias("most"))
-                   .filter("least < most").select(F.col("band").alias("_band"), "centre"))
+        chosen = [F.min_by(F.struct("doc_id", "group"), F.xxhash64("doc_id", F.lit(CENTRES * turn + k))) for k in range(CENTRES if turn else 1)]
+        centres = (placed.groupBy("band").agg(F.array(*chosen).alias("centres"), F.min("group").alias("least"), F.max("group").alias("most"))
+                   .filter("least < most").select(F.col("band").alias("_band"), F.explode(F.array_distinct("centres")).alias("centre")))
         pairs = (placed.join(centres, F.col("band") == F.col("_band")).filter("group <> centre.group")
                  .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
         found = stored(_similar(pairs, texts), "near-links")
