@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 from innsight.llm.common import WORD, map_rows, stored
 
 END = ""  # the end of a text, counted as a token; no word is empty
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Words whose figures are held by every task; all others are joined.
 HELD_WORDS = 200_000
 DISCOUNT = 0.75
 FLUSH = 300_000
 
 
+def tokens_of(text: str) -> list[str]:
+    """The words of a text with A-Z in lower case, and its end."""
+    return [*WORD.findall(text.encode().translate(LOWER).decode()), END]
+
+
 class Lattice:
     """Segmentations of a word into pieces, each piece with a natural log probability."""
 
@@ -35,20 +40,20 @@ class Lattice:
         self.byte_score = byte_score
         self.scores = dict.fromkeys((p[:i] for p in scores for i in range(1, len(p))), None) | scores
 
-    def edges(self, word: str) -> Iterator[tuple[int, int, str, float]]:
+    def edges(self, word: str) -> list[tuple[int, int, str, float]]:
         """(start, end, piece, score) by start; a character that is no piece is spelt by its bytes."""
-        scores, n = self.scores, len(word)
+        find, n, out = self.scores.get, len(word), []
         for i in range(n):
             for j in range(i + 1, n + 1):
-                score = scores.get(part := word[i:j], 0.0)
-                if score == 0.0:
-                    if j == i + 1:
-                        yield i, j, part, self.byte_score * len(part.encode())
-                    break
+                score = find(part := word[i:j], 0.0)
+                if score:
+                    out.append((i, j, part, score))
+                    continue
+                if j == i + 1:
+                    out.append((i, j, part, self.byte_score * len(part.encode())))
                 if score is not None:
-                    yield i, j, part, score
-                elif j == i + 1:
-                    yield i, j, part, self.byte_score * len(part.encode())
+                    break
+        return out
 
     def forward(self, word: str, edges: list[tuple] | None = None) -> list[float]:
         """Log probability of each prefix, summed over its segmentations in log space."""
@@ -62,7 +67,7 @@ class Lattice:
 
     def expected_pieces(self, word: str, weight: float, counts: dict[str, float]) -> None:
         """Add each piece's expected number of uses in ``weight`` occurrences of the word."""
-        edges = list(self.edges(word))
+        edges = self.edges(word)
         reach, back = self.forward(word, edges), [-math.inf] * len(word) + [0.0]
         for i, j, _, score in reversed(edges):
             new, old = back[j] + score, back[i]
@@ -88,7 +93,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         trained, seen = Counter(), set()
         for text, held_out in texts:
-            words = WORD.findall(text.translate(LOWER)) + [END]
+            words = tokens_of(text)
             seen.update(words) if held_out else trained.update(words)
             if len(trained) + len(seen) > FLUSH:
                 yield from trained.items()
@@ -157,7 +162,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def sums(rows: Iterator[tuple]) -> Iterator[tuple]:
         """One row per text with the sums over held words, and one per other distinct word of it."""
         for doc_id, text, held_out in rows:
-            words = Counter(WORD.findall(text.translate(LOWER)) + [END])
+            words = Counter(tokens_of(text))
             base = known = score = 0
             for word, times in words.items():
                 if found := held.get(word):
