@@ -1,10 +1,9 @@
 """Reference SQL (DuckDB dialect) for the ingestion jobs."""
 
-from innsight.functions.dates import DATE_TEXT_PATTERN
 from innsight.plans.preparation_sql import NIGHTLY_CTES
 from innsight.sources.tables import RESERVATIONS
 
-_P = DATE_TEXT_PATTERN[1:-1]
+_P = "[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
 def _ok(c: str) -> str:

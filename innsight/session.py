@@ -50,22 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def _code_fingerprint() -> str:
-    """A digest of this package's source, so that state written by other code is never reused."""
-    import os
-
-    root = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode())
-                    h.update(fh.read())
-    return h.hexdigest()[:10]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+# Part of every state path. Raise it by hand when stored state can no longer be read by the code.
+STATE_FORMAT = "1"
 
 
 # Session setting that separates independent series of runs over the same inputs (for example a
@@ -74,9 +60,9 @@ STATE_TAG_CONF = "innsight.state.tag"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs and this code, so that a rerun finds its progress."""
+    """A stable folder for one job over given inputs, so that a rerun finds its progress, also with newer code."""
     state_tag = spark.conf.get(STATE_TAG_CONF, "") or ""
-    tag = hashlib.sha1("\x00".join((CODE_FINGERPRINT, state_tag, *inputs)).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("\x00".join((STATE_FORMAT, state_tag, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/innsight/{job}/{tag}"
 
 

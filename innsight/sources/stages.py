@@ -70,10 +70,10 @@ def write_stage(df: DataFrame, path: str) -> None:
 def export_csv(df: DataFrame, path: str) -> str:
     """Write one UTF-8 CSV file with a header, empty fields for nulls and quoted special text.
 
-    The rows are coalesced into one task only at the write, so the selection itself runs in
+    The rows meet in one task only for the write, behind a shuffle, so the selection itself runs in
     parallel; an export is a download-sized selection by design.
     """
-    (df.coalesce(1).write.mode("errorifexists")
+    (df.repartition(1).write.mode("errorifexists")
        .option("header", True).option("encoding", "UTF-8")
        .option("nullValue", "").option("emptyValue", '""')
        .option("quoteAll", False).option("escape", '"')
