@@ -3,11 +3,11 @@
 from innsight.plans.preparation_sql import NIGHTLY_CTES
 from innsight.sources.tables import RESERVATIONS
 
-_P = "[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+DATE_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
 def _ok(c: str) -> str:
-    return f"(regexp_full_match(trim({c}), '{_P}') AND try_cast(trim({c}) AS TIMESTAMP) IS NOT NULL)"
+    return f"(regexp_full_match(trim({c}), '{DATE_TEXT}') AND try_cast(trim({c}) AS TIMESTAMP) IS NOT NULL)"
 
 
 INGEST_RESERVATION_EXTRACT_SQL = f"""

@@ -3,7 +3,7 @@
 Statements over many columns are generated from the column lists, one UNION ALL branch per column.
 """
 
-from innsight.functions.dates import DATE_TEXT_PATTERN
+from innsight.plans.ingestion_sql import DATE_TEXT
 from innsight.sources.tables import MEASURES, RESERVATIONS, TEXT_COLUMNS
 
 SHAPE_MEASURES = ["guests", "adults", "minors", "nights", "rooms", "fare",
@@ -102,7 +102,7 @@ NEGATIVE_COUNTS_SQL = "SELECT * FROM (\n" + _union(
 
 
 def _parsed(c: str) -> str:
-    return (f"(CASE WHEN regexp_full_match(trim({c}), '{DATE_TEXT_PATTERN[1:-1]}') "
+    return (f"(CASE WHEN regexp_full_match(trim({c}), '{DATE_TEXT}') "
             f"THEN try_cast(trim({c}) AS TIMESTAMP) END)")
 
 
