@@ -17,7 +17,7 @@ SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Segmentations kept per chunk; successive uses of a chunk take turns, so they vary within a text too.
 VARIANTS = 4
-MOST_HELD = 400_000
+MOST_HELD = 1_200_000
 MASK = (1 << 64) - 1
 
 
