@@ -23,7 +23,8 @@ SAMPLES = 64
 RUN, WORD_WEIGHT = 5, 0.25
 # Variates are drawn once for each of 2**POOL_BITS keys; a term's key differs from sample to sample.
 POOL_BITS = 18
-BLOCK = 20_000
+# Terms compared at a time: few enough for their values to stay in a processor's cache.
+BLOCK = 1_000
 
 
 @lru_cache(maxsize=1)
