@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.bag_minhash import signatures
@@ -30,9 +31,13 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(rolling(codes, min(SHINGLE, len(codes))) if len(codes) else codes, return_counts=True)
 
 
+# A centre is compared with many texts, so its runs are kept.
+_kept_shingles = lru_cache(maxsize=64)(shingles)
+
+
 def overlap(one: str | None, other: str | None) -> float:
     """Weighted Jaccard similarity of two texts' runs."""
-    (a, n), (b, m) = shingles(one), shingles(other)
+    (a, n), (b, m) = _kept_shingles(one), _kept_shingles(other)
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = int(np.minimum(n[i], m[j]).sum())
     return shared / max(int(n.sum() + m.sum()) - shared, 1)
@@ -64,14 +69,14 @@ def _bands(docs: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
+    """The groups (a, b) of those pairs (one, other) whose texts are similar enough."""
     def rows(given: Iterator[tuple]) -> Iterator[tuple]:
         for a, b, one, other in given:
             if overlap(one, other) >= SIMILARITY:
                 yield a, b
 
-    named = lambda name, text: texts.select(F.col("doc_id").alias(name), F.col("text").alias(text))
-    return map_rows(pairs.join(named("a", "_one"), "a").join(named("b", "_other"), "b").select("a", "b", "_one", "_other"), rows,
+    named = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"_{name}"))
+    return map_rows(pairs.join(named("one"), "one").join(named("other"), "other").select("a", "b", "_one", "_other"), rows,
                     "a bigint, b bigint", chunk=100)
 
 
@@ -80,40 +85,41 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Documents belong together if their texts are equal or are linked by pairs of a similarity of 0.8 or
     more on counted five-word runs. Equal texts are first reduced to one. Texts that share a band are
-    compared with one text of the band, its centre, not with each other; bands whose texts are not all
-    in one group by then are searched again with a few other centres, so work grows with the size of a group
-    and not with its square. A document without a similar one is a group by itself. Null texts count as
+    compared with one text of the band, its centre, not with each other. The first centre is the text that
+    shares bands with most others: of many edited copies, the one nearest to their common original. Bands whose
+    texts are not all in one group by then are searched again with a few other centres, so work grows with the
+    size of a group and not with its square. A document without a similar one is a group by itself. Null texts count as
     empty, and all empty texts are equal. ``doc_id`` must be unique; extra columns are ignored.
     """
     signed = stored(_bands(docs), "near-bands")
     first = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first")), "near-texts")
     distinct = signed.join(first.select(F.col("first").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi")
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").count().filter("count > 1").select(F.col("band").alias("_band"))
-    members = stored(banded.join(shared, F.col("band") == F.col("_band"), "left_semi"), "near-members")
+    shared = banded.groupBy("band").count().filter("count > 1").select(F.col("band").alias("_band"), "count")
+    near = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = stored(banded.join(shared, F.col("band") == F.col("_band"))
+                     .select("doc_id", "band", near.alias("near"), F.col("doc_id").alias("group")), "near-members")
     ids = members.select(F.col("doc_id").alias("_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi"), "near-candidates")
 
-    links, labels, turn = None, None, 0
+    turn, text = 0, F.struct("doc_id", "group")
     while True:
-        group = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
-        placed = (members if labels is None else members.join(labels, F.col("doc_id") == F.col("id"), "left")).select("band", "doc_id", group.alias("group"))
-        chosen = [F.min_by(F.struct("doc_id", "group"), F.xxhash64("doc_id", F.lit(CENTRES * turn + k))) for k in range(CENTRES if turn else 1)]
-        centres = (placed.groupBy("band").agg(F.array(*chosen).alias("centres"), F.min("group").alias("least"), F.max("group").alias("most"))
+        chosen = [F.min_by(text, F.xxhash64("doc_id", F.lit(CENTRES * turn + k))) for k in range(CENTRES)] if turn else [F.max_by(text, F.struct("near", "doc_id"))]
+        centres = (members.groupBy("band").agg(F.array(*chosen).alias("centres"), F.min("group").alias("least"), F.max("group").alias("most"))
                    .filter("least < most").select(F.col("band").alias("_band"), F.explode(F.array_distinct("centres")).alias("centre")))
-        pairs = (placed.join(centres, F.col("band") == F.col("_band")).filter("group <> centre.group")
-                 .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
+        pairs = (members.join(centres, F.col("band") == F.col("_band")).filter("group <> centre.group")
+                 .select(F.col("doc_id").alias("one"), F.col("centre.doc_id").alias("other"), F.col("group").alias("a"), F.col("centre.group").alias("b")).distinct())
         found = stored(_similar(pairs, texts), "near-links")
         turn += 1
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = components(links)
+            # Links join whole groups, so later turns only handle the few groups that still change.
+            members = stored(members.join(components(found), F.col("group") == F.col("id"), "left")
+                             .select("doc_id", "band", "near", F.coalesce("component", "group").alias("group")), "near-members")
         elif turn >= LEAST_TURNS:
             break
+    labels = members.select(F.col("doc_id").alias("_id"), "group").distinct()
     groups = signed.join(first.withColumnRenamed("digest", "_digest"), F.col("digest") == F.col("_digest")).select("doc_id", "first")
-    if labels is None:
-        return groups.select("doc_id", F.col("first").alias("group_id"))
-    return groups.join(labels, F.col("first") == F.col("id"), "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
+    return groups.join(labels, F.col("first") == F.col("_id"), "left").select("doc_id", F.coalesce("group", "first").alias("group_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
