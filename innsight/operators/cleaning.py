@@ -107,12 +107,14 @@ def prepare_counts(df: DataFrame) -> DataFrame:
     return derive_nights(df)
 
 
-def clean_reservations(raw: DataFrame, keys: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
+def clean_reservations(raw: DataFrame, keys: list[str] | None = None, extra: list[str] | None = None,
+                       columns: list[str] | None = None) -> DataFrame:
     """Raw extract rows to clean bookings.
 
     Steps, in order: fill adults and minors from their second-source twins, recompute guests,
     parse dates, recompute nights, resolve same-day stays, drop unordered or unreadable dates,
     clamp negative fares, keep the clean columns (plus ``keys`` and ``extra`` columns asked for).
+    With ``columns``, only those are kept, and the scan reads no more than they and the filter need.
 
     The row filter is applied as a generator (each kept row becomes a one-element array that is
     exploded). A plain filter would be pushed below the projections with the date parsing inlined
@@ -124,13 +126,15 @@ def clean_reservations(raw: DataFrame, keys: list[str] | None = None, extra: lis
     same_day = _true(F.col("nights") == 0)
     promoted = same_day & _true(F.col("status_id") == DAY_USE_STATUS) & _true(F.col("guests") > 0)
     keep = (~same_day | promoted) & _true(F.col("arrival") <= F.col("departure"))
-    cols = list(CLEAN_COLUMNS)
+    cols = list(columns or CLEAN_COLUMNS)
     for c in (keys or []) + (extra or []):
         if c not in cols:
             cols.append(c)
     values = {c: F.col(c) for c in cols}
-    values["nights"] = F.when(promoted, F.lit(1)).otherwise(F.col("nights"))
-    values["fare"] = F.when(F.col("fare") < 0, F.lit(0.0)).otherwise(F.col("fare"))
+    if "nights" in values:
+        values["nights"] = F.when(promoted, F.lit(1)).otherwise(F.col("nights"))
+    if "fare" in values:
+        values["fare"] = F.when(F.col("fare") < 0, F.lit(0.0)).otherwise(F.col("fare"))
     row = F.struct(*[v.alias(c) for c, v in values.items()])
     return df.select(F.explode(F.when(keep, F.array(row))).alias("_clean")).select("_clean.*")
 

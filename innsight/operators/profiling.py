@@ -34,6 +34,12 @@ def long_text(df: DataFrame, cols: list[str]) -> DataFrame:
     ])).alias("_m")).select("_m.column_name", "_m.value")
 
 
+def _for_every(cols: list[str], figures: DataFrame, counts: list[str] = []) -> DataFrame:
+    """One row per column even where a table has no rows: figures are then null and ``counts`` 0."""
+    names = figures.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(figures, "column_name", "left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in counts})
+
+
 def _quartiles(value: str = "value") -> Column:
     return F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUARTILES]))
 
@@ -44,8 +50,9 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
         F.count("value").alias("value_count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         _quartiles().alias("_q"), F.max("value").alias("max"))
-    return agg.select("column_name", "value_count", "mean", "std", "min",
-                      F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    return _for_every(cols, agg.select(
+        "column_name", "value_count", "mean", "std", "min",
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"), ["value_count"])
 
 
 def _value_counts(long: DataFrame, include_null: bool = False) -> DataFrame:
@@ -127,20 +134,19 @@ def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     joined, _ = _with_fences(df, cols, k)
     v = F.col("value")
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
-    return joined.groupBy("column_name", "q1", "median", "q3").agg(
+    return _for_every(cols, joined.groupBy("column_name", "q1", "median", "q3").agg(
         F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")).select(
-        "column_name", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")), ["outliers"])
 
 
 def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Values strictly outside [q1 - k IQR, q3 + k IQR], as a count and a percentage of all rows."""
     joined, _ = _with_fences(df, cols, k)
     v = F.col("value")
-    return joined.groupBy("column_name", "q1", "q3", "lower", "upper", "_rows").agg(
+    return _for_every(cols, joined.groupBy("column_name", "q1", "q3", "lower", "upper", "_rows").agg(
         F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")).select(
         "column_name", "q1", "q3", "lower", "upper", "outliers",
-        (F.col("outliers") * 100.0 / F.col("_rows")).alias("pct_outliers"))
+        (F.col("outliers") * 100.0 / F.col("_rows")).alias("pct_outliers")), ["outliers"])
 
 
 def moments(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -161,9 +167,10 @@ def moments(df: DataFrame, cols: list[str]) -> DataFrame:
              .otherwise(F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2)))
     kurt = (F.when(F.col("_n") < 4, F.lit(None)).when(const, F.lit(0.0))
              .otherwise(((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3))))
-    return agg.select("column_name", "mean", "median", "std", "min", "max",
-                      skew.cast("double").alias("skew"), kurt.cast("double").alias("kurtosis"),
-                      ((F.col("_rows") - F.col("_n")) * 100.0 / F.col("_rows")).alias("pct_null"))
+    return _for_every(cols, agg.select(
+        "column_name", "mean", "median", "std", "min", "max",
+        skew.cast("double").alias("skew"), kurt.cast("double").alias("kurtosis"),
+        ((F.col("_rows") - F.col("_n")) * 100.0 / F.col("_rows")).alias("pct_null")))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -182,9 +189,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         F.regr_sxx("yv", "xv").alias("sxx"), F.regr_syy("yv", "xv").alias("syy"))
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    upper = agg.select("x", "y", F.when(ok, r).alias("corr"))
-    lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
-    return upper.unionByName(lower)
+    named = df.sparkSession.createDataFrame(pairs, "x string, y string").join(agg, ["x", "y"], "left").withColumn("corr", F.when(ok, r))
+    one, other = F.struct("x", "y", "corr"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
+    return named.select(F.explode(F.when(F.col("x") == F.col("y"), F.array(one)).otherwise(F.array(one, other))).alias("_r")).select("_r.*")
 
 
 def negative_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -213,7 +220,7 @@ def approx_quantiles(df: DataFrame, cols: list[str], qs: list[float], accuracy:
     agg = long_numeric(df, cols).groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.percentile_approx("value", F.array(*[F.lit(q) for q in qs]), accuracy).alias("_v"))
-    return agg.select("column_name", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "q"), "n", "_v").select(
+    return _for_every(cols, agg, ["n"]).select("column_name", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "q"), "n", "_v").select(
         "column_name", "q", "n", F.col("_v")[F.col("_i")].alias("value"))
 
 
@@ -235,8 +242,15 @@ def _profile_key(f: T.StructField) -> Column:
     return F.when(c.isNotNull(), F.struct(lng.alias("l"), dbl.alias("d"), ts.alias("t"), bin_.alias("b"), txt.alias("s")))
 
 
+def _decimal_text(number: Column) -> Column:
+    """A double in plain digits; only numbers beyond a decimal's range keep an exponent."""
+    text = number.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,16)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def _profile_text(key: Column) -> Column:
-    return F.coalesce(key["l"].cast("string"), key["d"].cast("string"),
+    return F.coalesce(key["l"].cast("string"), _decimal_text(key["d"]),
                       F.date_format(key["t"], "yyyy-MM-dd HH:mm:ss"), key["s"])
 
 

@@ -23,6 +23,16 @@ def _rows(v: Column) -> Column:
     return F.try_variant_get(v, "$.data", "array<variant>")
 
 
+def _one_value(payload: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser stops at the end of the first value. Text after it cannot stand inside both an array
+    and an object, unless it is white space.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    return (F.size(listed) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull()
+
+
 def payload_status(payload: Column) -> tuple[Column, Column, Column]:
     """(status, n_rows, values) of a payload text; values is array<array<double>> when status is 'ok'."""
     v = F.try_parse_json(payload)
@@ -31,8 +41,8 @@ def payload_status(payload: Column) -> tuple[Column, Column, Column]:
     inner = F.transform(rows, lambda r: F.try_variant_get(r, "$", "array<variant>"))
     shape_ok = (F.size(rows) == ROWS) & F.forall(inner, lambda r: r.isNotNull() & (F.size(r) == COLS))
     numeric = F.forall(inner, lambda r: F.forall(r, lambda x: F.schema_of_variant(x).rlike(_NUMERIC_TYPE)))
-    status = (F.when(payload.isNull() | (F.trim(payload) == ""), F.lit("missing"))
-               .when(v.isNull() | ~kind.startswith("OBJECT"), F.lit("malformed"))
+    status = (F.when(payload.isNull() | (payload == ""), F.lit("missing"))
+               .when(v.isNull() | ~kind.startswith("OBJECT") | ~F.coalesce(_one_value(payload), F.lit(False)), F.lit("malformed"))
                .when(rows.isNull(), F.lit("no_data"))
                .when(~shape_ok, F.lit("bad_shape"))
                .when(~numeric, F.lit("not_numeric"))

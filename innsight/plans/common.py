@@ -28,6 +28,11 @@ def clean_from(spark: SparkSession, data_dir: str, extra: list[str] | None = Non
     return clean_rows(read_reservations(spark, data_dir), extra=extra)
 
 
+def stays_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bookings with only the columns that nightly and daily guest series are made of."""
+    return clean_rows(read_reservations(spark, data_dir), columns=["property_id", "arrival", "nights", "guests", "adults", "minors"])
+
+
 def enriched_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bookings of the extract joined to channel, status and room-type names."""
     channels, statuses, room_types = read_dimensions(spark, data_dir)

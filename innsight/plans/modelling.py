@@ -11,7 +11,7 @@ from innsight.operators import requests as req
 from innsight.operators import series
 from innsight.operators.joins import enrich
 from innsight.operators.cleaning import clean_reservations as clean_rows
-from innsight.plans.common import clean_from, fresh_run_id, store_for
+from innsight.plans.common import fresh_run_id, stays_from, store_for
 from innsight.session import job_dir, materialize
 from innsight.sources.models import ModelStore
 from innsight.sources.stages import StageStore
@@ -26,7 +26,7 @@ def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
 
 
 def _occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.daily_occupancy(clean_from(spark, data_dir))
+    return series.daily_occupancy(stays_from(spark, data_dir))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +80,19 @@ def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model_version string, train_windows bigint, train_rmse double")
 
 
-def latest_model(spark: SparkSession, data_dir: str):
-    """(model, scaler statistics, version) of the latest stored version, fitting one if there is none."""
+def stored_model(spark: SparkSession, data_dir: str, version: str | None = None):
+    """(model, scaler statistics, version) of a named version, or of the latest, fitting one if there is none."""
     store = model_store(spark, data_dir)
+    if version is not None:
+        return store.load(version)
     if store.latest() is None:
         _fit_and_store(spark, data_dir)
     return store.load()
 
 
-def evaluate_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out MAE, RMSE and MAPE per property for the latest stored model, logged with its version."""
-    model, stats, version = latest_model(spark, data_dir)
+def evaluate_forecaster(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Hold-out MAE, RMSE and MAPE per property for a stored model (the latest unless named), logged with its version."""
+    model, stats, version = stored_model(spark, data_dir, version)
     windows = feat.training_windows(materialize(_features(spark, data_dir)), stats=stats)
     metrics = fc.holdout_metrics(fc.predict(windows.filter(F.col("split") == "test"), model), stats)
     model_store(spark, data_dir).log_metrics(metrics, version)
@@ -115,8 +117,8 @@ def extend_horizon(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -
     return feat.extend_horizon(_occupancy(spark, data_dir), horizon)
 
 
-def _forecast_g(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
-    model, _, _ = latest_model(spark, data_dir)
+def _forecast_g(spark: SparkSession, data_dir: str, horizon: int, version: str | None = None) -> DataFrame:
+    model, _, _ = stored_model(spark, data_dir, version)
     occupancy = _reused_occupancy(spark, data_dir)
     features = feat.training_features(occupancy)
     stats = feat.fit_minmax(features)
@@ -125,9 +127,9 @@ def _forecast_g(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
-                     rate: float = fc.DEFAULT_RATE) -> DataFrame:
-    """Recursive guest forecast per property with the latest model, priced, written as the forecast table."""
-    out = fc.price(_forecast_g(spark, data_dir, horizon), rate=rate).select("property_id", "stay_date", "guests", "revenue")
+                     rate: float = fc.DEFAULT_RATE, version: str | None = None) -> DataFrame:
+    """Recursive guest forecast per property with a stored model (the latest unless named), priced, written as the forecast table."""
+    out = fc.price(_forecast_g(spark, data_dir, horizon, version), rate=rate).select("property_id", "stay_date", "guests", "revenue")
     store = store_for(spark, "forecast_horizon", data_dir)
     return store.save(out, fresh_run_id(), "forecast")
 
@@ -161,9 +163,9 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.validate_requests(read_table(spark, data_dir, "score_requests"))
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct logged request with the latest model of this extract."""
-    model, _, _ = latest_model(spark, data_dir)
+def score_requests(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+    """Score every distinct logged request with a stored model of this extract (the latest unless named)."""
+    model, _, _ = stored_model(spark, data_dir, version)
     return req.score_requests(read_table(spark, data_dir, "score_requests"), model)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators import cleaning, joins, series
-from innsight.plans.common import clean_from, enriched_from, fresh_run_id, store_for
+from innsight.plans.common import clean_from, enriched_from, fresh_run_id, stays_from, store_for
 from innsight.sources.tables import read_dimensions, stack_dimensions
 
 
@@ -34,24 +34,24 @@ def expand_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_guest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests, adults and minors per property and occupied night, unadjusted and with gaps."""
-    return series.nightly_guest_totals(clean_from(spark, data_dir))
+    return series.nightly_guest_totals(stays_from(spark, data_dir))
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelled daily series per property, written as the occupancy table."""
-    occ = series.daily_occupancy(clean_from(spark, data_dir))
+    occ = series.daily_occupancy(stays_from(spark, data_dir))
     store = store_for(spark, "daily_occupancy", data_dir)
     return store.save(occ, fresh_run_id(), "occupancy")
 
 
 def daily_guests_unadjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily guests per property without the dip shift: clipped, gap-filled, rounded."""
-    return series.daily_occupancy(clean_from(spark, data_dir), shift=None, measures=["guests"])
+    return series.daily_occupancy(stays_from(spark, data_dir), shift=None, measures=["guests"])
 
 
 def level_shift_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean nightly level before and during the 2020 dip per property and measure, and the shift."""
-    nightly = series.nightly_guest_totals(clean_from(spark, data_dir))
+    nightly = series.nightly_guest_totals(stays_from(spark, data_dir))
     return series.level_shift_amounts(nightly)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_date_text
 from innsight.operators import profiling, series, sketches
-from innsight.plans.common import clean_from
+from innsight.plans.common import clean_from, stays_from
 from innsight.sources.tables import MEASURES, TEXT_COLUMNS, read_dimensions, read_reservations
 
 # Measures profiled in box plots and shape statistics: main counts, then second-source twins.
@@ -149,7 +149,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapiro-Wilk test of each property's daily guests, adults and minors."""
-    occ = series.daily_occupancy(clean_from(spark, data_dir))
+    occ = series.daily_occupancy(stays_from(spark, data_dir))
     return profiling.normality_test(occ, ["guests", "adults", "minors"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innsight.functions.labels import compact_number, occupancy_label, one_decimal
 from innsight.operators import mapping, reports
 from innsight.plans.common import clean_from, enriched_from, fresh_run_id, store_for
-from innsight.session import job_dir
+from innsight.session import job_dir, materialize
 from innsight.sources.stages import export_csv
 from innsight.sources.tables import read_csv, read_parquet, read_reservations
 
@@ -18,12 +18,19 @@ SAMPLE_SELECTION = {
     "date_col": "arrival", "start": "2019-06-01", "end": "2019-12-31",
     "selections": {"channel_name": ["DIRECTO", "PORTAL WEB"], "status_name": [], "room_type_name": []},
 }
+# The selection of the executive page when none is given: bookings of spring and summer 2019, same channels.
+EXECUTIVE_SELECTION = SAMPLE_SELECTION | {"date_col": "booked_on", "start": "2019-03-01", "end": "2019-08-31"}
 FILTER_COLUMNS = ["booking_id", "property_id", "arrival", "channel_name", "status_name", "room_type_name", "fare"]
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched bookings under the default selection: every facet non-null."""
-    return reports.select_report(enriched_from(spark, data_dir))
+def _selected(spark: SparkSession, data_dir: str, selection: dict | None) -> DataFrame:
+    """Enriched bookings under a selection; by default every facet must be filled."""
+    return reports.select_report(enriched_from(spark, data_dir), **(selection or {}))
+
+
+def _all_or_selected(spark: SparkSession, data_dir: str, selection: dict | None) -> DataFrame:
+    """Enriched bookings under a selection; by default all of them."""
+    return _selected(spark, data_dir, selection) if selection else enriched_from(spark, data_dir)
 
 
 def filter_reservations(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
@@ -43,74 +50,74 @@ def export_filtered_csv(spark: SparkSession, data_dir: str, selection: dict | No
     return back.select(*FILTER_COLUMNS)
 
 
-def bookings_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_by_channel(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Bookings per channel name with each channel's share of channel-attributed bookings."""
-    return reports.bookings_by_channel(enriched_from(spark, data_dir))
+    return reports.bookings_by_channel(_all_or_selected(spark, data_dir, selection))
 
 
-def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_channel(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Total fare per channel name, highest first."""
-    return reports.revenue_by_channel(enriched_from(spark, data_dir))
+    return reports.revenue_by_channel(_all_or_selected(spark, data_dir, selection))
 
 
-def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_summary(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Bookings, revenue, mean nights and mean guests per channel, ordered by revenue."""
-    return reports.channel_summary(enriched_from(spark, data_dir))
+    return reports.channel_summary(_all_or_selected(spark, data_dir, selection))
 
 
-def top_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_channel_trend(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Bookings per booking date for the five channels with most bookings."""
-    return reports.top_channel_trend(enriched_from(spark, data_dir), k=5)
+    return reports.top_channel_trend(_all_or_selected(spark, data_dir, selection), k=5)
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Headline figures of the default selection: unique bookings, revenue, mean stay and party, guests per room."""
-    return reports.executive_kpis(_selected(spark, data_dir))
+    return reports.executive_kpis(_selected(spark, data_dir, selection))
 
 
-def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_rate(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Selected rows, cancelled rows and their percentage."""
-    return reports.cancellation_rate(_selected(spark, data_dir))
+    return reports.cancellation_rate(_selected(spark, data_dir, selection))
 
 
-def bookings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_by_date(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Bookings per booking date in the default selection."""
-    return reports.bookings_by_date(_selected(spark, data_dir))
+    return reports.bookings_by_date(_selected(spark, data_dir, selection))
 
 
-def nights_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def nights_by_room_type(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """The twenty room types with the longest mean stay."""
-    return reports.nights_by_room_type(_selected(spark, data_dir), k=20)
+    return reports.nights_by_room_type(_selected(spark, data_dir, selection), k=20)
 
 
-def revenue_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_room_type(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Total fare per room type, highest first."""
-    return reports.revenue_by_room_type(_selected(spark, data_dir))
+    return reports.revenue_by_room_type(_selected(spark, data_dir, selection))
 
 
-def stay_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_length_histogram(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Stays by length in nights, one to ten, longer stays in one last bucket."""
-    return reports.stay_length_histogram(_selected(spark, data_dir), cap=10)
+    return reports.stay_length_histogram(_selected(spark, data_dir, selection), cap=10)
 
 
-def guest_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_composition(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Total adults and total minors, as two rows."""
-    return reports.guest_composition(_selected(spark, data_dir))
+    return reports.guest_composition(_selected(spark, data_dir, selection))
 
 
-def bookings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_by_country(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Bookings per mapped guest country with shares among mapped bookings."""
-    return reports.bookings_by_country(_selected(spark, data_dir))
+    return reports.bookings_by_country(_selected(spark, data_dir, selection))
 
 
-def executive_kpis_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis_by_property(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """The headline figures and cancellation percentage for every property at once."""
-    return reports.executive_kpis_by_property(_selected(spark, data_dir))
+    return reports.executive_kpis_by_property(_selected(spark, data_dir, selection))
 
 
-def executive_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpi_labels(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Display texts of the headline figures."""
-    k = reports.executive_kpis(_selected(spark, data_dir))
+    k = reports.executive_kpis(_selected(spark, data_dir, selection))
     return k.select(
         compact_number(F.col("unique_bookings")).alias("bookings_label"),
         compact_number(F.col("revenue"), currency=True).alias("revenue_label"),
@@ -120,6 +127,21 @@ def executive_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def executive_report(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
+    """Headline figures and every breakdown of one selection, one row per section and item."""
+    chosen = materialize(_selected(spark, data_dir, selection or EXECUTIVE_SELECTION))
+    figures = reports.executive_kpis(chosen)
+    out = figures.select(F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
+                                             for c in figures.columns])).alias("_k")).select(F.lit("kpis").alias("section"), "_k.*")
+    out = out.union(reports.cancellation_rate(chosen).select(F.lit("kpis"), F.lit("pct_cancelled"), "pct_cancelled"))
+    for section, item, value in (
+            (reports.bookings_by_date, "booked_date", "bookings"), (reports.nights_by_room_type, "room_type_name", "mean_nights"),
+            (reports.revenue_by_room_type, "room_type_name", "revenue"), (reports.stay_length_histogram, "bucket", "stays"),
+            (reports.guest_composition, "kind", "persons"), (reports.bookings_by_country, "country", "bookings")):
+        out = out.union(section(chosen).select(F.lit(section.__name__), F.col(item).cast("string"), F.col(value).cast("double")))
+    return out
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest booking, arrival and departure, and across all three."""
     return reports.date_bounds(clean_from(spark, data_dir))
