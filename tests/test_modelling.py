@@ -170,7 +170,7 @@ def test_moving_average_brute_force(spark):
 
 
 def _status_py(payload):
-    if payload is None or payload.strip() == "":
+    if payload is None or payload == "":
         return "missing", None
     try:
         obj = json.loads(payload)
