@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -18,11 +18,10 @@ from innsight.llm.windows import mixed, rolling, word_codes
 SHINGLE, SIMILARITY = 5, 0.8
 # Texts of similarity 0.8 share no band once in 20,000 times.
 BANDS, ROWS = 25, 5
-# Bands are searched again with other centres until a turn finds no link, and this often at least.
-LEAST_TURNS = 2
-# Centres of a band when it is searched again; the first search has one.
-CENTRES = 4
 BATCH_WORDS = 300_000
+# Texts of each side that one task compares at a time; a larger band is dealt over several.
+BLOCK = 500
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -31,16 +30,11 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(rolling(codes, min(SHINGLE, len(codes))) if len(codes) else codes, return_counts=True)
 
 
-# A centre is compared with many texts, so its runs are kept.
-_kept_shingles = lru_cache(maxsize=64)(shingles)
-
-
-def overlap(one: str | None, other: str | None) -> float:
-    """Weighted Jaccard similarity of two texts' runs."""
-    (a, n), (b, m) = _kept_shingles(one), _kept_shingles(other)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = int(np.minimum(n[i], m[j]).sum())
-    return shared / max(int(n.sum() + m.sum()) - shared, 1)
+def counted_runs(text: str | None) -> np.ndarray:
+    """A text's five-word runs as a sorted set, in which every further copy of a run has a code of its own."""
+    elements, counts = shingles(text)
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(mixed(np.repeat(elements.astype(np.uint64), counts) + copy.astype(np.uint64) * _STEP))
 
 
 def _bands(docs: DataFrame) -> DataFrame:
@@ -68,28 +62,88 @@ def _bands(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), rows, "doc_id bigint, digest binary, bands array<bigint>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The groups (a, b) of those pairs (one, other) whose texts are similar enough."""
-    def rows(given: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, one, other in given:
-            if overlap(one, other) >= SIMILARITY:
+def _links_to_centres(members: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links (a, b) of texts to the centre of each of their bands, the text that shares bands with most others."""
+    def similar(pairs: Iterator[tuple]) -> Iterator[tuple]:
+        for a, b, one, other in pairs:
+            shared = len(np.intersect1d(np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64), assume_unique=True))
+            if shared / ((len(one) + len(other)) // 8 - shared) >= SIMILARITY:
                 yield a, b
 
-    named = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"_{name}"))
-    return map_rows(pairs.join(named("one"), "one").join(named("other"), "other").select("a", "b", "_one", "_other"), rows,
-                    "a bigint, b bigint", chunk=100)
+    centres = members.groupBy("band").agg(F.max_by("doc_id", F.struct("near", "doc_id")).alias("b")).withColumnRenamed("band", "_band")
+    pairs = members.join(centres, F.col("band") == F.col("_band")).filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    one, other = (runs.select(F.col("doc_id").alias(f"_{side}"), F.col("runs").alias(f"runs_{side}")) for side in "ab")
+    both = pairs.join(one, F.col("a") == F.col("_a")).join(other, F.col("b") == F.col("_b"))
+    return map_rows(both.select("a", "b", "runs_a", "runs_b"), similar, "a bigint, b bigint", chunk=100)
+
+
+def _links_between_groups(members: DataFrame, runs: DataFrame) -> DataFrame:
+    """Links (a, b) of groups that still meet in a band.
+
+    In every such band, the texts outside its commonest group are looked up among all its texts, by counting
+    shared runs in an inverted list. No pair of texts is written out, only links. Of bands with the same
+    texts one is enough, and bands of two texts are settled by their centre.
+    """
+    held = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("texts"))
+    bands = (held.groupBy("band").agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("common"), F.bit_xor("texts").alias("texts"))
+             .filter("size > 2 and most < size")
+             .groupBy("texts", "size", "most", "common").agg(F.min("band").alias("_band"))
+             .select("_band", "common", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), F.ceil((F.col("size") - F.col("most")) / BLOCK).cast("int").alias("seekers")))
+    dealt = stored(members.join(bands, F.col("band") == F.col("_band")).select("doc_id", "group", "band", "common", "blocks", "seekers"), "near-open")
+
+    def cells(sought: bool) -> DataFrame:
+        own, every = ("blocks", "seekers") if sought else ("seekers", "blocks")
+        place = F.pmod(F.xxhash64("doc_id"), own).cast("int").alias(own)
+        return (dealt if sought else dealt.filter(F.col("group") != F.col("common"))).select(
+            "doc_id", "group", "band", place, F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every), F.lit(sought).alias("sought")).select(
+            "doc_id", "group", "band", "blocks", "seekers", "sought")
+
+    def compare(texts: list[tuple]) -> set[tuple]:
+        sought = [t for t in texts if t[3]]
+        if not sought:
+            return set()
+        sizes, groups = np.array([len(t[5]) // 8 for t in sought]), np.array([t[4] for t in sought])
+        codes = np.frombuffer(b"".join(t[5] for t in sought), np.uint64)
+        order = np.argsort(codes)
+        codes, owner = codes[order], np.repeat(np.arange(len(sought)), sizes)[order]
+        links = set()
+        for *_, is_sought, group, written in texts:
+            if is_sought:
+                continue
+            own = np.frombuffer(written, np.uint64)
+            first = np.searchsorted(codes, own)
+            found = np.searchsorted(codes, own, "right") - first
+            places = np.arange(found.sum()) + np.repeat(first - (np.cumsum(found) - found), found)
+            shared = np.bincount(owner[places], minlength=len(sought))
+            near = (shared / (len(own) + sizes - shared) >= SIMILARITY) & (groups != group)
+            links.update((group, other) for other in np.unique(groups[near]).tolist())
+        return links
+
+    def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+        for _, cell in groupby(texts, key=lambda t: t[:3]):
+            yield from compare(list(cell))
+
+    keyed = cells(True).union(cells(False)).join(runs.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"))
+    cell = ["band", "blocks", "seekers"]
+    together = keyed.select(*cell, "sought", "group", "runs").repartition(*cell).sortWithinPartitions(*cell)
+    return map_rows(together, rows, "a bigint, b bigint", chunk=100)
+
+
+def _joined(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the groups that ``links`` connect made one."""
+    return members.join(components(links), F.col("group") == F.col("id"), "left").select("doc_id", "band", F.coalesce("component", "group").alias("group"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of every document: doc_id and group_id, the least doc_id of the group.
 
     Documents belong together if their texts are equal or are linked by pairs of a similarity of 0.8 or
-    more on counted five-word runs. Equal texts are first reduced to one. Texts that share a band are
-    compared with one text of the band, its centre, not with each other. The first centre is the text that
-    shares bands with most others: of many edited copies, the one nearest to their common original. Bands whose
-    texts are not all in one group by then are searched again with a few other centres, so work grows with the
-    size of a group and not with its square. A document without a similar one is a group by itself. Null texts count as
-    empty, and all empty texts are equal. ``doc_id`` must be unique; extra columns are ignored.
+    more on counted five-word runs. Equal texts are first reduced to one. Texts that share a band are first
+    compared with one text of the band, its centre: of many edited copies, the one nearest to their common
+    original. That joins nearly all of a large group, however large, by one comparison each. In bands that
+    still hold several groups, all texts of different groups are then compared, so no link within a band is
+    missed. A document without a similar one is a group by itself. Null texts count as empty, and all empty
+    texts are equal. ``doc_id`` must be unique; extra columns are ignored.
     """
     signed = stored(_bands(docs), "near-bands")
     first = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first")), "near-texts")
@@ -100,23 +154,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = stored(banded.join(shared, F.col("band") == F.col("_band"))
                      .select("doc_id", "band", near.alias("near"), F.col("doc_id").alias("group")), "near-members")
     ids = members.select(F.col("doc_id").alias("_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi"), "near-candidates")
-
-    turn, text = 0, F.struct("doc_id", "group")
-    while True:
-        chosen = [F.min_by(text, F.xxhash64("doc_id", F.lit(CENTRES * turn + k))) for k in range(CENTRES)] if turn else [F.max_by(text, F.struct("near", "doc_id"))]
-        centres = (members.groupBy("band").agg(F.array(*chosen).alias("centres"), F.min("group").alias("least"), F.max("group").alias("most"))
-                   .filter("least < most").select(F.col("band").alias("_band"), F.explode(F.array_distinct("centres")).alias("centre")))
-        pairs = (members.join(centres, F.col("band") == F.col("_band")).filter("group <> centre.group")
-                 .select(F.col("doc_id").alias("one"), F.col("centre.doc_id").alias("other"), F.col("group").alias("a"), F.col("centre.group").alias("b")).distinct())
-        found = stored(_similar(pairs, texts), "near-links")
-        turn += 1
-        if not found.isEmpty():
-            # Links join whole groups, so later turns only handle the few groups that still change.
-            members = stored(members.join(components(found), F.col("group") == F.col("id"), "left")
-                             .select("doc_id", "band", "near", F.coalesce("component", "group").alias("group")), "near-members")
-        elif turn >= LEAST_TURNS:
-            break
+    candidates = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
+    runs = stored(map_rows(candidates, lambda texts: ((doc_id, counted_runs(text).tobytes()) for doc_id, text in texts), "doc_id bigint, runs binary"), "near-runs")
+
+    members = stored(_joined(members, _links_to_centres(members, runs)), "near-members")
+    members = _joined(members, _links_between_groups(members, runs))
     labels = members.select(F.col("doc_id").alias("_id"), "group").distinct()
     groups = signed.join(first.withColumnRenamed("digest", "_digest"), F.col("digest") == F.col("_digest")).select("doc_id", "first")
     return groups.join(labels, F.col("first") == F.col("_id"), "left").select("doc_id", F.coalesce("group", "first").alias("group_id"))

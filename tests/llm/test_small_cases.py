@@ -3,6 +3,8 @@
 import os
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -98,6 +100,28 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_link_through_any_copy(spark, monkeypatch):
+    # Made-up versions of two texts: each version changes a little more, so that the first and last ones differ much.
+    draw, texts = random.Random(5), []
+    for _ in range(2):
+        words = prose(draw, 300).split(" ")
+        for _ in range(40):
+            words = list(words)
+            for _ in range(draw.randint(1, 12)):
+                words[draw.randrange(300)] = prose(draw, 1)
+            texts.append(" ".join(words))
+    runs = [Counter(tuple(t.split(" ")[i:i + 5]) for i in range(296)) for t in texts]
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if (runs[i] & runs[j]).total() >= 0.8 * (runs[i] | runs[j]).total() and group[i] != group[j]:
+            least, other = sorted((group[i], group[j]))
+            group = [least if g == other else g for g in group]
+    assert 2 < len(set(group)) < len(texts)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.group_id for r in sorted(found)] == group
+
+
 def test_signatures_estimate_weighted_overlap():
     elements, a, b = np.arange(1, 61, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(60) % 7 + 1, np.arange(60) % 5 + 1
     one, other = (signatures(np.zeros(60, int), elements, w, 1, 4000)[0] for w in (a, b))
