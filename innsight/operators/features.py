@@ -94,11 +94,19 @@ FEATURE_TABLE_COLUMNS = ["weekday", "month", "day_of_year", "is_weekend", "weekd
                          "month_sin", "month_cos", "is_holiday"]
 
 
+def is_holiday(date: str = "stay_date") -> Column:
+    """1 on a statutory holiday, else 0, from the date alone."""
+    return F.coalesce(F.array_contains(_holidays_of_year(F.year(date)), F.col(date)), F.lit(False)).cast("int")
+
+
 def training_features(occupancy: DataFrame, calendar: DataFrame | None = None,
                       keys: list[str] = DEFAULT_KEYS) -> DataFrame:
-    """Occupancy rows with calendar, cyclical and holiday features, in the feature table's order."""
-    cal = calendar if calendar is not None else holiday_calendar_spanning(occupancy)
-    out = flag_holidays(calendar_features(occupancy), cal)
+    """Occupancy rows with calendar, cyclical and holiday features, in the feature table's order.
+
+    Holidays are the statutory ones unless a ``calendar`` of other dates is given.
+    """
+    out = calendar_features(occupancy)
+    out = out.withColumn("is_holiday", is_holiday()) if calendar is None else flag_holidays(out, calendar)
     return out.select(*keys, "stay_date", "guests", "adults", "minors", *FEATURE_TABLE_COLUMNS)
 
 
@@ -205,8 +213,7 @@ def extend_horizon(series: DataFrame, horizon: int = 30, keys: list[str] = DEFAU
     last = series.groupBy(*keys).agg(F.max(date).alias("_last"))
     future = last.select(*keys, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias(date))
     future = future.withColumns({m: F.lit(None).cast("bigint") for m in ("guests", "adults", "minors")})
-    cal = holiday_calendar_spanning(future, date, extra_years=0)
-    out = flag_holidays(calendar_features(future, date), cal)
+    out = calendar_features(future, date).withColumn("is_holiday", is_holiday(date))
     return out.select(*keys, date, "guests", "adults", "minors", *FEATURE_TABLE_COLUMNS)
 
 

@@ -45,16 +45,17 @@ def fit_forecaster(windows: DataFrame, reg_param: float | None = None,
 
     Without ``reg_param`` each penalty of ``grid`` is fitted on the train windows and the one with
     the lowest RMSE on the 'validation' windows is kept (the first of the grid when there are no
-    validation windows). The training windows are persisted for the solver's passes.
+    validation windows). Both kinds of windows are persisted, as every penalty reads them again.
     """
     train = (windows.filter(F.col("split") == "train").select(window_vector().alias("features"), "label")
                     .persist(StorageLevel.MEMORY_AND_DISK))
+    validation = (windows.filter(F.col("split") == "validation").select("inputs", "label", "split")
+                         .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         if train.isEmpty():
             raise ValueError("no training windows: every series needs more than 15 days to be fitted")
         candidates = [reg_param] if reg_param is not None else list(grid)
         best = None
-        validation = windows.filter(F.col("split") == "validation")
         has_validation = len(candidates) > 1 and not validation.isEmpty()
         for reg in candidates:
             lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg,
@@ -70,6 +71,7 @@ def fit_forecaster(windows: DataFrame, reg_param: float | None = None,
         return model, int(summary.numInstances), float(summary.rootMeanSquaredError)
     finally:
         train.unpersist()
+        validation.unpersist()
 
 
 def predict(windows: DataFrame, model: LinearRegressionModel) -> DataFrame:

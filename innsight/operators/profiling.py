@@ -6,8 +6,8 @@ statistic needs value counts). Partial aggregation runs before the shuffle, so w
 network is one aggregation buffer (or one distinct value count) per column and task, and the
 final aggregates of different columns run in parallel tasks.
 
-Exact quantiles use Spark's ``percentile`` (a value -> count map per column); for very large or
-high-cardinality columns :func:`approx_quantiles` gives bounded-rank-error answers instead.
+Exact quantiles number the counted values range by range (:func:`exact_quantiles`);
+:func:`approx_quantiles` gives answers of a bounded rank error in one pass.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-QUARTILES = [0.25, 0.5, 0.75]
+# Ranges that the values of a column are dealt into to find exact quantiles.
+QUANTILE_RANGES = 64
 
 
 def long_numeric(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -40,19 +41,46 @@ def _for_every(cols: list[str], figures: DataFrame, counts: list[str] = []) -> D
     return names.join(figures, "column_name", "left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in counts})
 
 
-def _quartiles(value: str = "value") -> Column:
-    return F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUARTILES]))
+def exact_quantiles(df: DataFrame, cols: list[str], names: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles: column_name and one column for each entry of ``names`` (name: share).
+
+    Values are counted and dealt into ranges that approximate quantiles bound. Running totals within a
+    range, on top of the totals of the ranges below, number the values, so no task or buffer holds a
+    whole column. Columns without values have no row.
+    """
+    long = long_numeric(df, cols).filter(F.col("value").isNotNull())
+    bounds = long.groupBy("column_name").agg(F.percentile_approx("value", [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)], 1000).alias("_bounds"))
+    # One row of bounds per column, and below one row per column and range: broadcasts that do not grow with the data.
+    counts = _value_counts(long).join(F.broadcast(bounds), "column_name").select(
+        "column_name", "value", "n", F.size(F.filter("_bounds", lambda b: b < F.col("value"))).alias("_range"))
+    column = Window.partitionBy("column_name")
+    totals = counts.groupBy("column_name", "_range").agg(F.sum("n").alias("_here")).select(
+        "column_name", "_range", (F.sum("_here").over(column.orderBy("_range")) - F.col("_here")).alias("_below"), F.sum("_here").over(column).alias("_all"))
+    end = F.col("_below") + F.sum("n").over(Window.partitionBy("column_name", "_range").orderBy("value"))
+    numbered = counts.join(F.broadcast(totals), ["column_name", "_range"]).withColumn("_end", end)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place >= F.col("_end") - F.col("n")) & (place < F.col("_end")), F.col("value")))
+
+    found = numbered.groupBy("column_name", "_all").agg(*[
+        value_at(side((F.col("_all") - 1) * F.lit(q))).alias(f"_{name}_{side.__name__}") for name, q in names.items() for side in (F.floor, F.ceil)])
+
+    def between(name: str, q: float) -> Column:
+        low, high, place = F.col(f"_{name}_floor"), F.col(f"_{name}_ceil"), (F.col("_all") - 1) * F.lit(q)
+        part = place - F.floor(place)
+        return F.when(low == high, low).otherwise(low * (1 - part) + high * part).alias(name)
+
+    return found.select("column_name", *[between(name, q) for name, q in names.items()])
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max of each column."""
     agg = long_numeric(df, cols).groupBy("column_name").agg(
         F.count("value").alias("value_count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        _quartiles().alias("_q"), F.max("value").alias("max"))
-    return _for_every(cols, agg.select(
-        "column_name", "value_count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"), ["value_count"])
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_quantiles(df, cols, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return _for_every(cols, agg.join(quartiles, "column_name", "left").select(
+        "column_name", "value_count", "mean", "std", "min", "p25", "p50", "p75", "max"), ["value_count"])
 
 
 def _value_counts(long: DataFrame, include_null: bool = False) -> DataFrame:
@@ -115,23 +143,22 @@ def top_values(df: DataFrame, cols: list[str], k: int = 20) -> DataFrame:
                   .select("column_name", "rank", "value", F.col("n").alias("row_count")))
 
 
-def _with_fences(df: DataFrame, cols: list[str], k: float) -> tuple[DataFrame, DataFrame]:
-    long = long_numeric(df, cols)
-    q = long.groupBy("column_name").agg(_quartiles().alias("_q"), F.count(F.lit(1)).alias("_rows")).select(
-        "column_name", "_rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+def _with_fences(df: DataFrame, cols: list[str], k: float) -> DataFrame:
+    """(column_name, value) rows with their column's quartiles and fences."""
+    q = exact_quantiles(df, cols, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("lower", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "upper", F.col("q3") + k * (F.col("q3") - F.col("q1")))
     # One statistics row per profiled column: a broadcast bounded by the column list.
-    return long.join(F.broadcast(q), "column_name"), q
+    return long_numeric(df, cols).join(F.broadcast(q), "column_name", "left")
 
 
 def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the furthest values within ``k`` IQR, and values beyond the whiskers.
 
-    Two passes: exact quartiles, then whiskers and outliers together. No value lies between a
+    Exact quartiles come first, then whiskers and outliers together. No value lies between a
     fence and its whisker, so a value is beyond a whisker exactly when it is beyond the fence.
     """
-    joined, _ = _with_fences(df, cols, k)
+    joined = _with_fences(df, cols, k)
     v = F.col("value")
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
     return _for_every(cols, joined.groupBy("column_name", "q1", "median", "q3").agg(
@@ -141,10 +168,10 @@ def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Values strictly outside [q1 - k IQR, q3 + k IQR], as a count and a percentage of all rows."""
-    joined, _ = _with_fences(df, cols, k)
+    joined = _with_fences(df, cols, k)
     v = F.col("value")
-    return _for_every(cols, joined.groupBy("column_name", "q1", "q3", "lower", "upper", "_rows").agg(
-        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")).select(
+    return _for_every(cols, joined.groupBy("column_name", "q1", "q3", "lower", "upper").agg(
+        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers"), F.count(F.lit(1)).alias("_rows")).select(
         "column_name", "q1", "q3", "lower", "upper", "outliers",
         (F.col("outliers") * 100.0 / F.col("_rows")).alias("pct_outliers")), ["outliers"])
 
@@ -158,9 +185,9 @@ def moments(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     agg = long_numeric(df, cols).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("value").alias("_n"), F.avg("value").alias("mean"),
-        F.median("value").alias("median"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-        F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2")).join(
+        exact_quantiles(df, cols, {"median": 0.5}), "column_name", "left")
     n = F.col("_n").cast("double")
     const = F.col("min") == F.col("max")
     skew = (F.when(F.col("_n") < 3, F.lit(None)).when(const, F.lit(0.0))

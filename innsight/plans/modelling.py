@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,15 +171,25 @@ def score_requests(spark: SparkSession, data_dir: str, version: str | None = Non
     return req.score_requests(read_table(spark, data_dir, "score_requests"), model)
 
 
+def training_run_id(spark: SparkSession, data_dir: str) -> str:
+    """The latest training run over the same input files if it is unfinished, else a new one."""
+    files = [read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             for name in ("reservations", "channels", "statuses", "room_types")]
+    listed = reduce(DataFrame.union, files)
+    state = listed.agg(F.bit_xor(F.xxhash64(*listed.columns))).first()[0] or 0
+    inputs = f"{state % 2**64:016x}"
+    return StageStore(spark, job_dir(spark, "nightly_training_run", data_dir)).unfinished("metrics", inputs) or f"{inputs}-{fresh_run_id()}"
+
+
 def run_nightly_training(spark: SparkSession, data_dir: str, run_id: str | None = None,
                          stop_after: str | None = None) -> DataFrame:
-    """Raw extract to a stored, evaluated model; a rerun with the same ``run_id`` resumes.
+    """Raw extract to a stored, evaluated model; a stopped run over the same files, or the one named, resumes.
 
     Stages, each written once to the run's stage store: clean, enriched, occupancy, features,
     scaler, windows, model (the stored version), metrics. ``stop_after`` ends the run after the
     named stage, as a failure would.
     """
-    run_id = run_id or fresh_run_id()
+    run_id = run_id or training_run_id(spark, data_dir)
     stages = StageStore(spark, job_dir(spark, "nightly_training_run", data_dir))
     order = ["clean", "enriched", "occupancy", "features", "scaler", "windows", "model", "metrics"]
 
@@ -215,7 +227,7 @@ def run_nightly_training(spark: SparkSession, data_dir: str, run_id: str | None
 
 
 def nightly_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch run from the raw extract to a stored, evaluated model."""
+    """The whole batch run from the raw extract to a stored, evaluated model; a run that stopped midway is finished first."""
     return run_nightly_training(spark, data_dir)
 
 

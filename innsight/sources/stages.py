@@ -38,6 +38,16 @@ class StageStore:
                    .agg(F.max_by("path", "completed_at").alias("path")).collect())
         return {r["stage"]: r["path"] for r in rows}
 
+    def unfinished(self, last_stage: str, prefix: str = "") -> str | None:
+        """The latest run, among those whose id begins with ``prefix``, if it has not completed ``last_stage``."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+        runs = log.filter(F.col("run_id").startswith(prefix)).groupBy("run_id").agg(F.max("completed_at").alias("at"), F.bool_or(F.col("stage") == last_stage).alias("finished"))
+        latest = runs.orderBy(F.desc("at"), "run_id").first()
+        return latest["run_id"] if latest and not latest["finished"] else None
+
     def load(self, run_id: str, stage: str) -> DataFrame | None:
         path = self.completed(run_id).get(stage)
         return self.spark.read.parquet(path) if path else None

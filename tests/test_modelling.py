@@ -320,3 +320,15 @@ def test_backtest_compares_both_methods(spark, small_dir):
     assert {r.method for r in out} == {"model", "moving_average"}
     assert {len({r.cutoff for r in out if r.property_id == p}) for p in {r.property_id for r in out}} <= {1, 2}
     assert all(1 <= r.days <= 7 and r.mae >= 0 and r.rmse >= r.mae - 1e-9 for r in out)
+
+
+def test_stopped_training_run_is_finished_by_the_next_call(spark, small_dir):
+    from innsight.session import job_dir
+    from innsight.sources.stages import StageStore
+
+    run = mod.training_run_id(spark, small_dir)
+    mod.run_nightly_training(spark, small_dir, run_id=run, stop_after="enriched")
+    assert mod.training_run_id(spark, small_dir) == run
+    assert mod.nightly_training_run(spark, small_dir).count() > 0
+    assert "metrics" in StageStore(spark, job_dir(spark, "nightly_training_run", small_dir)).completed(run)
+    assert mod.training_run_id(spark, small_dir) != run

@@ -118,3 +118,15 @@ def test_normality_job_shape(spark, small_dir):
     for r in rows:
         if r.w is not None:
             assert 0 < r.w <= 1 and 0 <= r.p <= 1 and r.normal == (r.p > 0.05)
+
+
+def test_exact_quantiles_number_values_across_ranges(spark):
+    from innsight.operators import profiling
+
+    # Made-up values: many copies of one value, a long tail, nulls, and a column without values.
+    values = [5.0] * 700 + [i * 0.37 - 90 for i in range(900)] + [None] * 40
+    df = spark.createDataFrame([(v, None) for v in values], "a double, b double")
+    shares = {f"q{i}": i / 20 for i in range(21)}
+    found = profiling.exact_quantiles(df, ["a", "b"], shares).collect()
+    expected = np.quantile([v for v in values if v is not None], list(shares.values()))
+    assert [r.column_name for r in found] == ["a"] and np.allclose([found[0][name] for name in shares], expected)
