@@ -125,6 +125,18 @@ def holdout_metrics(scored: DataFrame, stats: DataFrame, keys: list[str] = DEFAU
         F.avg(F.abs(err) / F.greatest(F.abs(y), F.lit(EPSILON))).alias("mape"))
 
 
+def monthly_metrics(scored: DataFrame, stats: DataFrame, keys: list[str] = DEFAULT_KEYS) -> DataFrame:
+    """MAE, RMSE and MAPE per calendar month over all keys, and the last-value forecast's RMSE, in original units."""
+    ranges = wide_stats(stats.filter(F.col("feature") == "guests"), ["guests"], keys)
+    y, predicted, last = (unscale(c, F.col("guests_min"), F.col("guests_max")) for c in (
+        F.col("label"), F.col("prediction"), F.element_at(F.element_at("inputs", -1), 1)))
+    errors = scored.join(ranges, keys).select(F.trunc("stay_date", "month").alias("month"), F.abs(y).alias("size"),
+                                              (y - predicted).alias("error"), (y - last).alias("naive_error"))
+    return errors.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_windows"), F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+        F.avg(F.abs("error") / F.greatest("size", F.lit(EPSILON))).alias("mape"), F.sqrt(F.avg(F.col("naive_error") ** 2)).alias("naive_rmse"))
+
+
 def rmse(scored: DataFrame, split: str) -> float | None:
     row = scored.filter(F.col("split") == split).agg(
         F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()

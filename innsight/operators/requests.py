@@ -59,6 +59,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
                            F.when(n_rows >= 0, n_rows).alias("n_rows"))
 
 
+def compare_models(requests: DataFrame, current: LinearRegressionModel, candidate: LinearRegressionModel) -> DataFrame:
+    """Predictions of two models for every distinct usable request, and the candidate's minus the current one's."""
+    status, _, values = payload_status(F.col("payload"))
+    usable = (requests.dropDuplicates(["request_id"]).select("request_id", "property_id", status.alias("status"), values.alias("inputs"))
+                      .filter(F.col("status") == "ok"))
+    scored = predict(usable, current).withColumnRenamed("prediction", "current_prediction")
+    scored = predict(scored, candidate).withColumnRenamed("prediction", "candidate_prediction")
+    return scored.select("request_id", "property_id", "current_prediction", "candidate_prediction",
+                         (F.col("candidate_prediction") - F.col("current_prediction")).alias("difference"))
+
+
 def score_requests(requests: DataFrame, model: LinearRegressionModel, dedupe: bool = True) -> DataFrame:
     """One scaled next-day guest prediction per usable request; the status as error for the rest.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +172,46 @@ def score_requests(spark: SparkSession, data_dir: str, version: str | None = Non
     return req.score_requests(read_table(spark, data_dir, "score_requests"), model)
 
 
+def fit_through(spark: SparkSession, data_dir: str, cutoffs: list[dt.date], store: ModelStore) -> list[str]:
+    """Fit one model per cutoff on the windows whose labelled day is not after it, and store each with its cutoff and scaler."""
+    features = materialize(_features(spark, data_dir))
+    stats = feat.fit_minmax(features)
+    windows = feat.training_windows(features, stats=stats).withColumn("split", F.lit("train"))
+    return [store.save(*_fitted(windows.filter(F.col("stay_date") <= F.lit(cutoff)), stats), fitted_through=cutoff) for cutoff in cutoffs]
+
+
+def _fitted(windows: DataFrame, stats: DataFrame) -> tuple:
+    model, n, train_rmse = fc.fit_forecaster(windows)
+    return model, stats, n, train_rmse
+
+
+def forecast_accuracy_drift(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Monthly error of each stored version after its cutoff, beside the last-value forecast, to decide when to refit.
+
+    Takes the versions that were stored with a cutoff, the latest for each; without any it fails.
+    """
+    store = store or model_store(spark, data_dir)
+    dated = store.versions().filter(F.col("fitted_through").isNotNull()).groupBy("fitted_through").agg(
+        F.max_by("model_version", F.struct("created_at", "model_version")).alias("model_version")).orderBy("fitted_through").collect()
+    if not dated:
+        raise LookupError(f"no model version with a cutoff is stored under {store.root}")
+    features = materialize(_features(spark, data_dir))
+
+    def after(cutoff: dt.date, version: str) -> DataFrame:
+        model, stats, _ = store.load(version)
+        later = feat.training_windows(features, stats=stats).filter(F.col("stay_date") > F.lit(cutoff))
+        return fc.monthly_metrics(fc.predict(later, model), stats).select(
+            F.lit(cutoff).alias("fitted_through"), "month", F.lit(version).alias("model_version"), "n_windows", "mae", "rmse", "mape", "naive_rmse")
+
+    return reduce(DataFrame.unionByName, [after(*row) for row in dated])
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str, current: str, candidate: str, store: ModelStore | None = None) -> DataFrame:
+    """Predictions of two named versions for every usable logged request, side by side; an unknown name fails."""
+    store = store or model_store(spark, data_dir)
+    return req.compare_models(read_table(spark, data_dir, "score_requests"), store.load(current)[0], store.load(candidate)[0])
+
+
 def training_run_id(spark: SparkSession, data_dir: str) -> str:
     """The latest training run over the same input files if it is unfinished, else a new one."""
     files = [read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_REGISTRY_SCHEMA = "model_version string, created_at timestamp_ntz, train_windows bigint, train_rmse double"
+_REGISTRY_SCHEMA = "model_version string, created_at timestamp_ntz, train_windows bigint, train_rmse double, fitted_through date"
 
 
 class ModelStore:
@@ -32,12 +32,13 @@ class ModelStore:
         return f"v{now}-{uuid.uuid4().hex[:6]}"
 
     def save(self, model: LinearRegressionModel, scaler: DataFrame, train_windows: int,
-             train_rmse: float, version: str | None = None) -> str:
+             train_rmse: float, version: str | None = None, fitted_through: dt.date | None = None) -> str:
+        """Store a version; ``fitted_through`` is the last day it has learnt from, if it was fitted up to a cutoff."""
         version = version or self.new_version()
         model.write().save(f"{self.root}/{version}/model")
         scaler.write.mode("errorifexists").parquet(f"{self.root}/{version}/scaler")
         entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(), int(train_windows), float(train_rmse))], _REGISTRY_SCHEMA)
+            [(version, dt.datetime.now(), int(train_windows), float(train_rmse), fitted_through)], _REGISTRY_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.registry_path)
         return version
 

@@ -332,3 +332,26 @@ def test_stopped_training_run_is_finished_by_the_next_call(spark, small_dir):
     assert mod.nightly_training_run(spark, small_dir).count() > 0
     assert "metrics" in StageStore(spark, job_dir(spark, "nightly_training_run", small_dir)).completed(run)
     assert mod.training_run_id(spark, small_dir) != run
+
+
+def test_dated_versions_drift_and_comparison(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from innsight.sources.models import ModelStore
+
+    store = ModelStore(spark, str(tmp_path / "models"))
+    with pytest.raises(LookupError):
+        mod.forecast_accuracy_drift(spark, small_dir, store)
+    cutoffs = [dt.date(2019, 12, 31), dt.date(2020, 6, 30)]
+    first, last = mod.fit_through(spark, small_dir, cutoffs, store)
+    rows = mod.forecast_accuracy_drift(spark, small_dir, store).collect()
+    assert {(r.fitted_through, r.model_version) for r in rows} == set(zip(cutoffs, (first, last)))
+    assert all(r.month.day == 1 and r.month >= r.fitted_through.replace(day=1) for r in rows)
+    by_version = [{r.month: (r.n_windows, pytest.approx(r.naive_rmse)) for r in rows if r.model_version == v} for v in (first, last)]
+    assert by_version[1] and all(by_version[0][month] == figures for month, figures in by_version[1].items())
+
+    compared = {r.request_id: r for r in mod.compare_model_versions(spark, small_dir, first, last, store).collect()}
+    swapped = {r.request_id: r for r in mod.compare_model_versions(spark, small_dir, last, first, store).collect()}
+    assert compared and all(r.current_prediction == swapped[i].candidate_prediction and r.difference == -swapped[i].difference for i, r in compared.items())
+    with pytest.raises(Exception):
+        mod.compare_model_versions(spark, small_dir, first, "unknown", store)
