@@ -3,70 +3,115 @@
 from __future__ import annotations
 
 import heapq
+import math
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innsight.llm.common import map_rows
+from innsight.llm.windows import mixed
 
 SPACE = "▁"
 # No piece holds a space mark behind another character, so merges never reach over these chunks.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Segmentations kept per chunk; successive uses of a chunk take turns, so they vary within a text too.
-VARIANTS = 4
-MOST_HELD = 1_200_000
+# Entries in each of the two stores of a worker, and characters of the longest chunk stored.
+MOST_HELD, LONGEST_HELD = 500_000, 40
 MASK = (1 << 64) - 1
+GOLDEN = 0x9E3779B97F4A7C15
+
+
+def _mix(x: int) -> int:
+    """Spread every bit of a number over 64 bits."""
+    x = ((x & MASK) ^ (x & MASK) >> 30) * 0xBF58476D1CE4E5B9 & MASK
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & MASK
+    return x ^ x >> 31
 
 
 class MergeEncoder:
     """Segments text into the pieces of a merge-type vocabulary file.
 
-    The agenda holds every pair of neighbours that forms a piece, best score first. A candidate is
-    skipped if the hash of (seed, variant, chunk, place, piece) falls below ``dropout``; with dropout
-    0 the ids are those of the SentencePiece library. The hash depends on no process or machine.
+    An agenda holds every pair of neighbours that forms a piece, best score first. Each merge is
+    skipped with probability ``dropout``, independently of all others: the number of merges up to the
+    next skip is drawn from a hash of seed, document, copy, place in the text and the merge counted from.
+    With dropout 0 the ids are those of the SentencePiece library. No draw depends on process or machine.
+
+    What is stored does not depend on the draws: the pieces of a chunk when given merges are skipped.
     """
 
     def __init__(self, path: str, dropout: float, seed: int):
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         special = {i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i)}
         self.pieces = {model.id_to_piece(i): (-model.get_score(i), i) for i in ids if i not in special}
+        self.rank = {piece: score for piece, (score, _) in self.pieces.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.inner_bytes = frozenset(self.byte_ids[0x80:0xC0])
+        self.ids = list(ids)
         self.shown = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for b, i in enumerate(self.byte_ids):
             self.shown[i] = bytes([b])
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.held: list[dict[str, tuple[int, ...]]] = [{} for _ in range(VARIANTS)]
-
-    def _chunk(self, chunk: str, variant: int) -> tuple[int, ...]:
+        self.seed = seed
+        # Merges up to a skip are the logarithm of a uniform number times this.
+        self.dropout, self.scale = dropout, 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self.whole: dict[str, tuple[int, tuple[int, ...]]] = {}
+        self.varied: dict[tuple, tuple[int, tuple[int, ...]]] = {}
+
+    def _merge(self, chunk: str, skips: Iterator[int] = iter(())) -> tuple[int, tuple[int, ...]]:
+        """How many merges came up, and the pieces, if those with the given ascending numbers are skipped."""
+        merges, parts = (self._merge_short if len(chunk) <= LONGEST_HELD else self._merge_long)(chunk, skips)
+        out: list[int] = []
+        for part in parts:
+            if found := self.pieces.get(part):
+                out.append(found[1])
+            else:
+                out.extend(self.byte_ids[b] for b in part.encode())
+        return merges, tuple(out)
+
+    def _merge_short(self, chunk: str, skips: Iterator[int]) -> tuple[int, list[str]]:
+        """Looks through all pairs for each merge, which is faster than an agenda for a few characters."""
+        rank, parts, merge, skip = self.rank.get, list(chunk), 0, next(skips, -1)
+        agenda = [rank(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) < math.inf:
+            i = agenda.index(best)
+            merge += 1
+            if merge - 1 == skip:
+                skip, agenda[i] = next(skips, -1), math.inf
+                continue
+            parts[i] += parts.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(parts[i] + parts[i + 1], math.inf)
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + parts[i], math.inf)
+        return merge, parts
+
+    def _merge_long(self, chunk: str, skips: Iterator[int]) -> tuple[int, list[str]]:
         pieces, parts, n = self.pieces, list(chunk), len(chunk)
-        if chunk in pieces and not self.limit and n == 1:
-            return (pieces[chunk][1],)
-        key = zlib.crc32(chunk.encode()) ^ (self.seed * VARIANTS + variant + 1) * 0x9E3779B97F4A7C15
         before, after, agenda = list(range(-1, n - 1)), list(range(1, n + 1)), []
+        for i in range(n - 1):
+            if found := pieces.get(joined := parts[i] + parts[i + 1]):
+                agenda.append((found[0], i, i + 1, joined))
+        heapq.heapify(agenda)
 
         def offer(left: int, right: int) -> None:
             if found := pieces.get(joined := parts[left] + parts[right]):
-                agenda.append((found[0], left, right, joined)) if fresh else heapq.heappush(agenda, (found[0], left, right, joined))
+                heapq.heappush(agenda, (found[0], left, right, joined))
 
-        fresh = True
-        for i in range(n - 1):
-            offer(i, i + 1)
-        heapq.heapify(agenda)
-        fresh = False
+        merge, skip = 0, next(skips, -1)
         while agenda:
             _, left, right, joined = heapq.heappop(agenda)
             if not parts[left] or not parts[right] or after[left] != right or parts[left] + parts[right] != joined:
                 continue
-            if self.limit:
-                draw = (key ^ (left << 20 | pieces[joined][1])) * 0xBF58476D1CE4E5B9 & MASK
-                if (draw ^ draw >> 29) * 0x94D049BB133111EB >> 32 & 0xFFFFFFFF < self.limit:
-                    continue
+            merge += 1
+            if merge - 1 == skip:
+                skip = next(skips, -1)
+                continue
             parts[left], parts[right] = joined, ""
             after[left] = follower = after[right]
             if follower < n:
@@ -74,32 +119,66 @@ class MergeEncoder:
                 offer(left, follower)
             if before[left] >= 0:
                 offer(before[left], left)
-        out: list[int] = []
-        for part in filter(None, parts):
-            if found := pieces.get(part):
-                out.append(found[1])
-            else:
-                out.extend(self.byte_ids[b] for b in part.encode())
-        return tuple(out)
-
-    def encode(self, text: str, start: int = 0) -> list[int]:
-        """Ids of a text; ``start`` turns the order in which a chunk's variants are used."""
+        return merge, [part for part in parts if part]
+
+    def _hold_whole(self, chunks: set[str]) -> None:
+        """Store the pieces of chunks without skips; the library finds them where it can be given the chunk alone."""
+        alone = [c for c in chunks if len(c) > 1 and c[0] == SPACE]
+        for chunk, ids in zip(alone, self.model.encode([c[1:].replace(SPACE, " ") for c in alone], num_threads=1)):
+            merges = len(chunk) - len(ids) + sum(map(self.inner_bytes.__contains__, ids))
+            self.whole[chunk] = merges, tuple(map(self.ids.__getitem__, ids))
+        for chunk in chunks.difference(alone):
+            self.whole[chunk] = self._merge(chunk)
+
+    def _skips(self, key: int, skip: int) -> Iterator[int]:
+        """The numbers of the merges to skip at one place, from the first one on."""
+        while True:
+            yield skip
+            skip += 1 + int(math.log(((_mix(key + (skip + 1) * GOLDEN) >> 11) + 1) * 2.0 ** -53) * self.scale)
+
+    def _vary(self, chunk: str, skips: Iterator[int]) -> tuple[int, ...]:
+        if len(chunk) > LONGEST_HELD:
+            return self._merge(chunk, skips)[1]
+        path = (chunk, next(skips))
+        while True:
+            if (found := self.varied.get(path)) is None:
+                if len(self.varied) >= MOST_HELD:
+                    self.varied.clear()
+                found = self.varied[path] = self._merge(chunk, iter(path[1:]))
+            if (skip := next(skips)) >= found[0]:
+                return found[1]
+            path += (skip,)
+
+    def encode(self, text: str, doc_id: int = 0, copy: int = 0) -> list[int]:
+        """Ids of a text; the document's id and the number of its copy vary what is skipped."""
         out: list[int] = []
         if not text:
             return out
+        key, start = _mix(_mix(_mix(self.seed) + doc_id) + copy), 0
         # A space mark in the text itself is spelt by its bytes, as decoding would make it a space.
         for k, plain in enumerate((" " + text).split(SPACE)):
             if k:
                 out.extend(self.byte_ids[b] for b in SPACE.encode())
-            for i, chunk in enumerate(CHUNK.findall(plain.replace(" ", SPACE)), start):
-                held = self.held[i * 0x9E3779B1 >> 13 & VARIANTS - 1]
-                if (ids := held.get(chunk)) is None:
-                    ids = self._chunk(chunk, i * 0x9E3779B1 >> 13 & VARIANTS - 1)
-                    if len(chunk) < 100:
-                        if len(held) >= MOST_HELD // VARIANTS:
-                            held.clear()
-                        held[chunk] = ids
-                out += ids
+            chunks = CHUNK.findall(plain.replace(" ", SPACE))
+            lacking = set(chunks).difference(self.whole)
+            if len(self.whole) + len(lacking) > MOST_HELD:
+                self.whole.clear()
+                lacking = set(chunks)
+            if lacking:
+                self._hold_whole(lacking)
+            whole = map(self.whole.__getitem__, chunks)
+            if self.dropout <= 0:
+                for _, ids in whole:
+                    out += ids
+            else:
+                keys = mixed(np.uint64(key) + np.arange(start, start + len(chunks), dtype=np.uint64) * np.uint64(GOLDEN))
+                first = np.log(((mixed(keys) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) * self.scale
+                for place, ((merges, ids), skip) in enumerate(zip(whole, first.tolist())):
+                    out += ids if skip >= merges else self._vary(chunks[place], self._skips(int(keys[place]), int(skip)))
+            start += len(chunks)
+            for chunk in lacking:
+                if len(chunk) > LONGEST_HELD:
+                    del self.whole[chunk]
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -114,15 +193,18 @@ def encoder(path: str, dropout: float = 0.0, seed: int = 0) -> MergeEncoder:
 def encode_documents(docs: DataFrame, vocabulary: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Piece ids of every whole text: doc_id, n_pieces, ids. The same seed gives the same ids.
 
-    A null or empty text has no pieces. Repeated rows are encoded alike; extra columns are ignored.
+    If ``docs`` has a column ``copy``, it numbers the copies of a document, and each is segmented in its
+    own way. Rows alike in these columns are encoded alike; extra columns are ignored. A null or empty
+    text has no pieces.
     """
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         encode = encoder(vocabulary, dropout, seed).encode
-        for doc_id, text in texts:
-            ids = encode(text or "", (doc_id or 0) & 0xFFFF)
+        for doc_id, text, copy in texts:
+            ids = encode(text or "", doc_id or 0, copy or 0)
             yield doc_id, len(ids), ids
 
-    return map_rows(docs.select("doc_id", "text"), rows, "doc_id bigint, n_pieces bigint, ids array<int>", chunk=250)
+    copy = F.col("copy") if "copy" in docs.columns else F.lit(0)
+    return map_rows(docs.select("doc_id", "text", copy.alias("copy")), rows, "doc_id bigint, n_pieces bigint, ids array<int>", chunk=250)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -80,9 +80,10 @@ def mix_sources(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = (5.
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: each document as many times as it is repeated.
 
+    ``copy`` numbers the copies of a document from 1.
     Rows that share a ``doc_id`` are all repeated as often as the most repeated of them.
     """
     repeats = (mix_sources(docs, **options).filter("repeats > 0").groupBy(F.col("doc_id").alias("_id"))
                .agg(F.max("repeats").cast("int").alias("_repeats")))
     taken = docs.join(repeats, F.col("doc_id") == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns, "copy")

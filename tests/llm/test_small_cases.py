@@ -178,6 +178,34 @@ def test_encoding_is_lossless_and_matches_the_library(docs, empty):
     assert merge_dropout.encode_documents(empty, MODEL).count() == 0
 
 
+@needs_model
+def test_dropout_draws_anew_at_every_place_document_and_copy(spark):
+    # A made-up text of one word takes many forms, each as often as with the library's own dropout.
+    encode, word = merge_dropout.MergeEncoder(MODEL, 0.1, 0), "understanding"
+    forms = Counter(tuple(encode.encode(word, doc_id)) for doc_id in range(20_000))
+    library = Counter(tuple(encode.model.encode(word, enable_sampling=True, alpha=0.1)) for _ in range(20_000))
+    assert len(forms) > 100 and all(abs(forms[f] - library[f]) < 500 for f in forms | library)
+    text = " ".join([word] * 200)
+    rows = spark.createDataFrame([(1, text, 1), (1, text, 2), (2, text, 1), (1, text, 1)], "doc_id bigint, text string, copy int")
+    one, copy, other, again = (tuple(r.ids) for r in merge_dropout.encode_documents(rows.coalesce(1), MODEL).collect())
+    assert len({one, copy, other}) == 3 and one == again
+
+
+@needs_model
+def test_long_and_short_chunks_merge_alike():
+    encode, draw = merge_dropout.MergeEncoder(MODEL, 0.1, 0), random.Random(4)
+    for _ in range(300):
+        chunk, skips = "▁" + "".join(draw.choices("abcdeinorst日", k=draw.randint(1, 30))), sorted(draw.sample(range(12), 3))
+        assert encode._merge_short(chunk, iter(skips)) == encode._merge_long(chunk, iter(skips))
+
+
+def test_copies_of_the_mix_are_numbered(docs):
+    copies = {}
+    for row in mixing.mixed_documents(docs).collect():
+        copies.setdefault(row.doc_id, []).append(row.copy)
+    assert max(map(len, copies.values())) > 1 and all(sorted(c) == list(range(1, len(c) + 1)) for c in copies.values())
+
+
 @needs_model
 def test_token_counts_encode_only_what_the_cache_lacks(spark, docs, tmp_path):
     import sentencepiece
