@@ -12,9 +12,12 @@ from innsight.llm.common import WORD, map_rows
 from innsight.llm.windows import covered, repeated, rolling, word_codes
 from innsight.session import ship_package
 
-# Largest share of word characters that may lie in repeated n-grams, by n-gram length, and in repeated lines.
-MAX_NGRAM_SHARE = {5: 0.30, 10: 0.25, 20: 0.20}
-MAX_LINE_SHARE = 0.30
+# Largest share of word characters that may lie in repeated n-grams, by n-gram length, and in repeated lines: the
+# limits published for the MassiveText corpus (Rae et al. 2021, "Scaling Language Models", table A1).
+MAX_NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+MAX_LINE_SHARE = 0.20
+# Also reported, without a limit of its own: what lies in longer repeated runs lies in those of ten words too.
+LONG_RUN = 20
 MIN_WORDS = 10
 MAX_REPEAT_WORDS_PERCENT = 20
 
@@ -41,7 +44,7 @@ def repetition(text: str | None) -> tuple:
     n, lengths = len(words), np.fromiter(map(len, words), np.int64, len(words))
     chars = int(lengths.sum())
     codes, shares, repeat_words = word_codes(words), [], 0
-    for size in MAX_NGRAM_SHARE:
+    for size in (*MAX_NGRAM_SHARE, LONG_RUN):
         inside = covered(repeated(rolling(codes, size)), size, n)
         shares.append(float(lengths[inside].sum()) / chars if chars else 0.0)
         if size == 5:
@@ -58,7 +61,7 @@ def repetition_figures(docs: DataFrame) -> DataFrame:
 
     A text fails if it has fewer than 10 words, if over 20 % of its words lie in five-word windows
     found twice or more in it, or if repeated n-grams or lines hold more of its characters than the
-    limits above allow. A null or empty text has no words and fails. Repeated rows give repeated
+    limits above allow. ``ngram_shares`` holds the shares for runs of 5 to 10 and of 20 words. A null or empty text has no words and fails. Repeated rows give repeated
     results; columns other than ``doc_id`` and ``text`` are ignored.
     """
     def rows(documents: Iterator[tuple]) -> Iterator[tuple]:

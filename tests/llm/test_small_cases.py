@@ -163,6 +163,25 @@ def test_repetition_figures(docs, empty):
     assert repetition.repetition("x y\n\nx y\n z\nx y")[3] == 2
 
 
+def test_repeated_runs_and_lines_have_limits_of_their_own():
+    # Made-up texts of 200 different words, in which some words, all of one length, come twice.
+    def text(*runs):
+        words = [f"w{i:03}" for i in range(200)]
+        for start, n in runs:
+            words[start + 100:start + 100 + n] = words[start:start + n]
+        return " ".join(words)
+
+    failed_and_kept = lambda t: repetition.repetition(t)[-2:]
+    assert failed_and_kept(text()) == (False, True)
+    assert failed_and_kept(text((0, 6), (20, 6))) == (False, True)  # 12 % in runs of 5 and 6 words
+    assert failed_and_kept(text((0, 5), (20, 5), (40, 6))) == (False, False)  # 16 % in runs of 5 words
+    assert failed_and_kept(text((0, 9))) == (False, True)  # 9 % in runs of 5 to 9 words
+    assert failed_and_kept(text((0, 11))) == (False, False)  # 11 % in runs of 10 words
+    lines = lambda n: "\n".join(x for i in range(40) for x in (f"line{i:02} own{i:03} text{i:02}", *["again"] * (i < n)))
+    assert failed_and_kept(lines(20)) == (False, True)
+    assert failed_and_kept(lines(40)) == (False, False)
+
+
 @needs_model
 def test_encoding_is_lossless_and_matches_the_library(docs, empty):
     import sentencepiece
