@@ -13,7 +13,12 @@ from innsight.llm.common import map_rows
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-SILENT = set("script style noscript template head title svg math iframe object select textarea button".split())
+# Formulas are part of the sentence around them.
+INLINE |= set("math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+              "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+SILENT = set("script style noscript template head title svg iframe object select textarea button".split())
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option", "p"}
 # Marks the elements of labelled pages that hold main text, and those within them that don't.
@@ -41,7 +46,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, [*features, f"own {own}"], int(label != "no")))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close("head")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -73,6 +84,8 @@ class _Blocks(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

@@ -268,3 +268,13 @@ def test_main_text(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in main_text.extract_main_text(given, model).collect()}
     text = "Title 99\nA sentence of the story, number 99 & more.\nAnother one."
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
+
+
+def test_pages_without_head_end_tag_and_with_formulas():
+    # Made-up pages.
+    blocks = lambda html: [text for text, *_ in main_text.page_blocks(html)]
+    for start in ("<body>", "<article>", "<img src=x>", ""):
+        assert blocks(f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}Story<p>More") == ["Story", "More"]
+    assert blocks("<head><noscript><p>Hidden</p></noscript><title>Name</title></head><body><p>Story") == ["Story"]
+    formula = "<math><mrow><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mi>b</mi></mfrac></mrow></math>"
+    assert blocks(f"<p>Let {formula} hold.</p><p>Then") == ["Let a=1b hold.", "Then"]
