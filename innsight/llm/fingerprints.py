@@ -2,7 +2,7 @@
 
 A text's terms are its five-word runs, weighted by how often they occur, and its single words at a
 quarter of that, so that very short texts can be compared too. Each sample draws for every term two
-gamma variates and an offset, keyed by the term, and keeps the term and weight level with the least
+gamma variates and an offset from a 64-bit hash of term and sample, and keeps the term and weight level with the least
 value. Two texts agree on a sample with the probability of their generalised Jaccard similarity:
 the sum of the smaller weights over the sum of the larger ones.
 """
@@ -21,31 +21,50 @@ from innsight.llm.windows import mixed, rolling, word_codes
 
 SAMPLES = 64
 RUN, WORD_WEIGHT = 5, 0.25
-# Variates are drawn once for each of 2**POOL_BITS keys; a term's key differs from sample to sample.
-POOL_BITS = 18
-# Terms compared at a time: few enough for their values to stay in a processor's cache.
+# Both gamma variates are drawn from this many cells of equal probability, and then exactly within the cell.
+CELL_BITS = 9
+# Terms hashed at a time: few enough for their hashes to stay in a processor's cache.
 BLOCK = 1_000
 
 
 @lru_cache(maxsize=1)
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    draw = np.random.Generator(np.random.PCG64(20240229))
-    return draw.gamma(2.0, size=1 << POOL_BITS), np.log(draw.gamma(2.0, size=1 << POOL_BITS)), draw.random(1 << POOL_BITS)
+def _multipliers() -> np.ndarray:
+    return mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _gamma(above: np.ndarray) -> np.ndarray:
+    """The values that a gamma variate of shape 2 exceeds with the given probabilities, by Newton's method."""
+    rest = -np.log(above)
+    x = rest + np.sqrt(2 * rest) + 1e-300
+    for _ in range(5):
+        x -= (x - np.log1p(x) - rest) * (1 + x) / x
+    return x
 
 
 @lru_cache(maxsize=1)
-def _multipliers() -> np.ndarray:
-    return mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+def _cells() -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of cells by the least value that a term of weight 1 can have there, and these values' logarithms."""
+    n = 1 << CELL_BITS
+    edges = np.array([np.inf, *_gamma(np.arange(1, n) / n), 0.0])
+    with np.errstate(divide="ignore"):
+        least = (np.log(edges[1:])[None, :] - edges[:-1, None]).ravel()
+    order = np.argsort(least, kind="stable")
+    return order, least[order]
 
 
-def _values(weight: float, keys: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's value (the least wins) and weight level for a term of the given weight."""
-    r, log_c, offset = (v[keys] for v in _variates())
-    level = np.floor(np.log(weight) / r + offset)
-    return (log_c - r * (level - offset + 1)).astype(np.float32), level.astype(np.int16)
+def _uniform(hashes: np.ndarray, number: int) -> np.ndarray:
+    """Numbers above 0 and up to 1, from all bits of the hashes."""
+    return ((mixed(hashes ^ np.uint64(number * 0x9E3779B97F4A7C15 & (1 << 64) - 1)) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
 
 
-_tables = lru_cache(maxsize=12)(lambda weight: _values(weight, slice(None)))
+def _values(hashes: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Value (the least wins) and weight level of terms, from their hashes for a sample."""
+    cells, n = _cells()[0][hashes >> np.uint64(64 - 2 * CELL_BITS)], 1 << CELL_BITS
+    r = _gamma(((cells >> CELL_BITS) + _uniform(hashes, 1)) / n)
+    c = _gamma(((cells & n - 1) + _uniform(hashes, 2)) / n)
+    offset = _uniform(hashes, 3)
+    level = np.floor(log_weight / r + offset)
+    return np.log(c) - r * (level - offset + 1), level
 
 
 def weighted_terms(text: str) -> dict[float, np.ndarray]:
@@ -59,26 +78,37 @@ def weighted_terms(text: str) -> dict[float, np.ndarray]:
     return {w: np.sort(np.concatenate(t)) for w, t in out.items()}
 
 
+def _candidates(terms: np.ndarray, log_weights: np.ndarray, samples: np.ndarray, bound: float) -> Iterator[tuple]:
+    """Hash, term, log weight and sample of all terms whose value in a sample may be up to ``bound``."""
+    cells = np.searchsorted(_cells()[1], bound + log_weights, "right").astype(np.uint64)
+    most = ((cells - np.uint64(1)) << np.uint64(64 - 2 * CELL_BITS)) + np.uint64((1 << 64 - 2 * CELL_BITS) - 1)
+    for start in range(0, len(terms), BLOCK):
+        part = slice(start, start + BLOCK)
+        hashes = terms[part, None] * _multipliers()[samples]
+        found = np.flatnonzero(hashes <= most[part, None])
+        term, sample = np.divmod(found, len(samples))
+        yield hashes.ravel()[found], terms[part][term], log_weights[part][term], samples[sample]
+
+
 def fingerprint(text: str | None) -> str:
     """Four hexadecimal digits for each sample. All texts without words have the same fingerprint."""
-    best, winner = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
-    column = np.arange(SAMPLES)
-    for weight, terms in weighted_terms(text or "").items():
-        for start in range(0, len(terms), BLOCK):
-            part = terms[start:start + BLOCK]
-            keys = (part[:, None] * _multipliers()) >> np.uint64(64 - POOL_BITS)
-            if weight <= 2:
-                values, levels = (t[keys] if i == 0 else t for i, t in enumerate(_tables(weight)))
-                first = values.argmin(axis=0)
-                level = levels[keys[first, column]]
-            else:
-                values, levels = _values(weight, keys)
-                first = values.argmin(axis=0)
-                level = levels[first, column]
-            value = values[first, column]
-            better = value < best
-            best = np.where(better, value, best)
-            winner = np.where(better, part[first] + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), winner)
+    weighted, winner = weighted_terms(text or ""), np.zeros(SAMPLES, np.uint64)
+    if weighted:
+        terms = np.concatenate(list(weighted.values()))
+        weights = np.repeat(list(weighted), [len(t) for t in weighted.values()])
+        log_weights = np.log(weights)
+        # The least value of a sample is exponential with the total weight as its rate. Terms that cannot be below
+        # a bound are left out by their hash alone; samples without a value below it are searched with a higher one.
+        bound, unsettled = np.log(3 / weights.sum()), np.ones(SAMPLES, bool)
+        while unsettled.any():
+            hashes, found, log_weight, samples = map(np.concatenate, zip(*_candidates(terms, log_weights, np.flatnonzero(unsettled), bound)))
+            values, levels = _values(hashes, log_weight)
+            below = np.flatnonzero(values <= bound)
+            below = below[np.argsort(-values[below])]
+            # Of the entries written to one sample the last, with the least value, stays.
+            winner[samples[below]] = found[below] + levels[below].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            unsettled[samples[below]] = False
+            bound += np.log(4)
     return (mixed(winner) >> np.uint64(48)).astype(">u2").tobytes().hex()
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.llm import lm_scoring, main_text, merge_dropout, mixing, near_duplicates, passages, repeated_strings, repetition, token_counts
+from innsight.llm import fingerprints, lm_scoring, main_text, merge_dropout, mixing, near_duplicates, passages, repeated_strings, repetition, token_counts
 from innsight.llm.bag_minhash import signatures
 from innsight.llm.fingerprints import SAMPLES, fingerprint, fingerprint_columns
 from innsight.llm.suffix_order import suffix_order
@@ -137,6 +137,18 @@ def test_fingerprints(docs):
     assert made == {i: fingerprint(t) for i, t in enumerate(texts)}
 
 
+def test_fingerprints_of_long_texts_with_mixed_weights(monkeypatch):
+    # Made-up terms: two texts share 200,000 of weight 1, and each has 50,000 of weight 2 of its own.
+    same = 0
+    for seed in range(6):
+        terms = np.random.default_rng(seed).integers(1, 1 << 63, 300_000).astype(np.uint64) * np.uint64(2)
+        texts = {name: {1.0: terms[:200_000], 2.0: own} for name, own in (("one", terms[200_000:250_000]), ("other", terms[250_000:]))}
+        monkeypatch.setattr(fingerprints, "weighted_terms", texts.get)
+        one, other = fingerprint("one"), fingerprint("other")
+        same += sum(one[i:i + 4] == other[i:i + 4] for i in range(0, 4 * SAMPLES, 4))
+    assert abs(same / (6 * SAMPLES) - 0.5) < 0.08
+
+
 def test_mixing_meets_targets(spark, empty):
     # Made-up sizes: one source holds most words, one has none.
     rows = [(i, "w " * (1 + i % 9) if s else None, s) for i, s in enumerate(["a"] * 900 + ["b"] * 60 + ["c"] * 60 + ["d"] * 60 + [None] * 5)]
