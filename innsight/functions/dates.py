@@ -8,6 +8,8 @@ cast only decides whether the day exists (``2020-02-31`` fails).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,8 @@ def whole_days_between(start: Column, end: Column) -> Column:
     seconds = (F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86400
                + (_second_of_day(end) - _second_of_day(start)))
     return F.floor(seconds / F.lit(86400)).cast("int")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A time without a zone (a Python time given as it is would pass through the machine's time zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

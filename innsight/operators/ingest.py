@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import is_readable
@@ -41,13 +41,19 @@ def new_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
     return candidates.join(existing, cond, "left_anti")
 
 
+# Columns by which versions with equal change and load times are told apart, before all others.
+TIE_ORDER = ["property_id", "booked_on", "arrival", "departure", "adults", "minors", "rooms", "room_type_id", "channel_id", "status_id",
+             "alt_adults", "alt_minors", "fare", "currency_code"]
+
+
 def _row_order(df: DataFrame) -> Column:
     """Latest version first: a known change time beats none, then the later change, then the later load.
 
-    Remaining ties between differing rows go to the greatest row, comparing the other columns in
-    table order (null below any value), so the choice never depends on arrival or batch order.
+    Remaining ties between differing rows go to the greatest row, comparing first the columns of TIE_ORDER,
+    then the others (null below any value), so the choice never depends on arrival or batch order.
     """
-    rest = [c for c in df.columns if c not in ("last_changed_at", "loaded_at")]
+    rest = [c for c in TIE_ORDER if c in df.columns]
+    rest += [c for c in df.columns if c not in ("last_changed_at", "loaded_at", *TIE_ORDER)]
     return F.struct(F.col("last_changed_at").isNotNull().alias("known"), F.col("last_changed_at").alias("changed"),
                     F.col("loaded_at").alias("loaded"), *[F.col(c).alias(f"_t{i}") for i, c in enumerate(rest)])
 
@@ -87,23 +93,41 @@ def _occupancy_delta(rows: DataFrame, sign: int) -> DataFrame:
                          F.lit(sign).cast("bigint").alias("row_count"))
 
 
-def refresh_occupancy(occupancy: DataFrame | None, before: DataFrame | None, after: DataFrame,
-                      changed_ids: DataFrame) -> DataFrame:
-    """Nightly totals after a batch: remove the old versions' nights, add the new versions' nights.
+def occupancy_changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a batch changes in the nightly totals: the old versions' nights taken off, the new versions' added.
+
+    Only bookings whose id is in the batch take part. Nights that stay as they are have no row.
+    """
+    ids = small_side(batch.select("booking_id").distinct(), BATCH_ID_BROADCAST_LIMIT)
+    both = _occupancy_delta(after.join(ids, "booking_id", "left_semi"), +1).unionByName(_occupancy_delta(before.join(ids, "booking_id", "left_semi"), -1))
+    return _summed(both).filter(F.greatest(*[F.abs(c) for c in (*MEASURES, "row_count")]) > 0)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    columns = [*MEASURES, "row_count"]
+    return parts.groupBy("property_id", "stay_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+
+
+def refresh_occupancy(occupancy: DataFrame, changes: DataFrame) -> DataFrame:
+    """Nightly totals after some changes. ``row_count`` counts the occupying rows; nights without one disappear."""
+    return _summed(occupancy.unionByName(changes)).filter(F.col("row_count") > 0)
+
+
+def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Every version of every booking: one row per booking id and change time. Idempotent and order-independent.
+
+    Rows of one version that differ are settled by load time, then by the order of :func:`latest_versions`.
+    """
+    rows = batch if history is None else history.unionByName(batch)
+    cols = rows.columns
+    versions = rows.groupBy("booking_id", F.col("last_changed_at").alias("_changed")).agg(F.max_by(F.struct(*cols), _row_order(rows)).alias("_row"))
+    return versions.select("_row.*")
+
+
+def version_spans(history: DataFrame) -> DataFrame:
+    """Number the versions of each booking by change time (null first) and add the time in which each was valid.
 
-    Only the nights of bookings whose id appears in the batch are recomputed; other nights pass
-    through unchanged. ``occupancy`` carries a hidden ``row_count`` of occupying rows, so a night
-    that no current booking occupies any more disappears.
+    A booking's versions meet in one window; their number is how often a single booking was changed.
     """
-    ids = changed_ids.select("booking_id").distinct()
-    parts = [_occupancy_delta(after.join(ids, "booking_id", "left_semi"), +1)]
-    if before is not None:
-        parts.append(_occupancy_delta(before.join(ids, "booking_id", "left_semi"), -1))
-    if occupancy is not None:
-        parts.append(occupancy.select("property_id", "stay_date", *MEASURES, "row_count"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    totals = merged.groupBy("property_id", "stay_date").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES], F.sum("row_count").cast("bigint").alias("row_count"))
-    return totals.filter(F.col("row_count") > 0)
+    order = Window.partitionBy("booking_id").orderBy(F.col("last_changed_at").asc_nulls_first())
+    return history.withColumns({"version": F.row_number().over(order), "valid_from": F.col("last_changed_at"), "valid_to": F.lead("last_changed_at").over(order)})

@@ -1,24 +1,30 @@
 """Ingestion jobs: bronze and quarantine landing, current bookings, and incremental nightly occupancy.
 
 State lives below the session's shared checkpoint folder, one folder per job and extract. Every
-write is either an append of rows proven new, or a new snapshot folder recorded in an append-only
-log after it is committed, so a stopped job can be rerun without writing anything twice.
+write is either an append of rows proven new, or a set of new buckets named by one commit, so a
+stopped job can be rerun without writing anything twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from innsight.functions.dates import ntz_literal
 from innsight.operators import ingest
 from innsight.session import job_dir
-from innsight.sources.tables import read_reservations
+from innsight.sources.buckets import BucketStore, Commit
+from innsight.sources.tables import RESERVATIONS, read_reservations
 
-_LOG_SCHEMA = "seq int, upper_loaded_at timestamp_ntz, current_path string, occupancy_path string, applied_at timestamp_ntz"
+# Bookings are dealt into buckets by blocks of ids. New bookings and recent changes then touch few blocks, as ids
+# are given in sequence. Beyond the greatest number of buckets, several blocks share one.
+BLOCK_IDS, BUCKETS = 1 << 18, 4096
+OCCUPANCY = "property_id bigint, stay_date date, guests bigint, adults bigint, minors bigint, row_count bigint"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -60,86 +66,74 @@ def batch_bounds(raw: DataFrame, batches: int) -> list[dt.datetime]:
     return bounds
 
 
-def _ntz(value: dt.datetime):
-    """A zone-less timestamp literal (a Python datetime literal would pass through the local zone)."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+class BookingState:
+    """A table of bookings, and if wanted their nightly occupancy, maintained batch by batch in load order.
 
-
-class CurrentBookings:
-    """Current bookings and their nightly occupancy, maintained batch by batch in load order.
-
-    Each applied batch writes a new snapshot of both tables, then appends one log row naming them;
-    the log row is the commit. A rerun reads the log and continues after the last applied bound.
+    ``merge`` puts a batch into the current rows. A batch rewrites the buckets of booking ids and the months of
+    nights that it touches. A rerun continues after the last committed load time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, with_occupancy: bool = True):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_log"
+    def __init__(self, spark: SparkSession, root: str, with_occupancy: bool = True, block: int = BLOCK_IDS,
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] = ingest.apply_batch):
+        self.store = BucketStore(spark, root)
         self.with_occupancy = with_occupancy
+        self.merge = merge
+        self.bucket = F.pmod(F.floor(F.col("booking_id") / block), F.lit(BUCKETS)).cast("bigint")
 
-    def last(self):
-        log = _read_or_none(self.spark, self.log_path, _LOG_SCHEMA)
-        if log is None:
-            return None
-        return log.orderBy(F.desc("seq")).first()
+    def current(self, schema: StructType = RESERVATIONS) -> DataFrame:
+        return self._read(self.store.latest(), "bookings", schema)
 
-    def current(self) -> DataFrame | None:
-        last = self.last()
-        return self.spark.read.parquet(last["current_path"]) if last else None
+    def occupancy(self) -> DataFrame:
+        return self._read(self.store.latest(), "occupancy", OCCUPANCY)
 
-    def occupancy(self) -> DataFrame | None:
-        last = self.last()
-        return self.spark.read.parquet(last["occupancy_path"]) if last and last["occupancy_path"] else None
+    def _read(self, commit: Commit | None, name: str, schema: StructType | str, buckets: list[int] | None = None) -> DataFrame:
+        return self.store.read(commit.folders.get(name, {}) if commit else {}, schema, buckets)
 
     def apply(self, batch: DataFrame, upper: dt.datetime) -> None:
-        last = self.last()
-        before = self.current()
-        after = ingest.apply_batch(before, batch)
-        seq = (last["seq"] + 1) if last else 0
-        tag = f"{seq:06d}-{uuid.uuid4().hex[:8]}"
-        current_path = f"{self.root}/current/{tag}"
-        after.write.mode("errorifexists").parquet(current_path)
-        after = self.spark.read.parquet(current_path)
-        occupancy_path = None
+        """Merge a batch, which holds all rows loaded up to ``upper`` since the last commit, and commit the result."""
+        last = self.store.latest()
+        touched = [row[0] for row in batch.select(self.bucket.alias("bucket")).distinct().collect()]
+        before = self._read(last, "bookings", batch.schema, touched)
+        written = {"bookings": self.store.write("bookings", self.merge(before, batch), self.bucket)}
         if self.with_occupancy:
-            occ = ingest.refresh_occupancy(self.occupancy(), before, after, batch)
-            occupancy_path = f"{self.root}/occupancy/{tag}"
-            occ.write.mode("errorifexists").parquet(occupancy_path)
-        self.spark.createDataFrame([(seq, upper, current_path, occupancy_path, dt.datetime.now())], _LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.log_path)
+            after = self.store.read(written["bookings"], batch.schema)
+            month = F.year("stay_date") * 12 + F.month("stay_date")
+            changes = self.store.write("occupancy-changes", ingest.occupancy_changes(before, after, batch), month)
+            nights = self._read(last, "occupancy", OCCUPANCY, list(changes))
+            written["occupancy"] = dict.fromkeys(changes) | self.store.write("occupancy", ingest.refresh_occupancy(nights, self.store.read(changes, OCCUPANCY)), month)
+        kept = last.folders if last else {}
+        folders = {name: {b: path for b, path in (kept.get(name, {}) | new).items() if path} for name, new in written.items()}
+        self.store.commit(last.seq + 1 if last else 0, upper, folders)
 
     def run(self, raw: DataFrame, bounds: list[dt.datetime]) -> None:
         """Apply load-ordered batches (loaded_at in (previous bound, bound]) not applied yet."""
-        last = self.last()
-        done = last["upper_loaded_at"] if last else None
-        lower = done
+        last = self.store.latest()
+        lower = last.applied_through if last else None
         for upper in bounds:
-            if done is not None and upper <= done:
-                continue
-            cond = F.col("loaded_at") <= _ntz(upper)
-            if lower is not None:
-                cond = cond & (F.col("loaded_at") > _ntz(lower))
-            self.apply(raw.filter(cond), upper)
-            lower = upper
+            if lower is None or upper > lower:
+                rows = raw.filter(F.col("loaded_at") <= ntz_literal(upper))
+                self.apply(rows if lower is None else rows.filter(F.col("loaded_at") > ntz_literal(lower)), upper)
+                lower = upper
 
 
-def _maintain(spark: SparkSession, data_dir: str, job: str, with_occupancy: bool, batches: int) -> CurrentBookings:
+def _maintain(spark: SparkSession, data_dir: str, job: str, batches: int, **options) -> BookingState:
     raw = read_reservations(spark, data_dir)
-    state = CurrentBookings(spark, job_dir(spark, job, data_dir), with_occupancy)
+    state = BookingState(spark, job_dir(spark, job, data_dir), **options)
     state.run(raw, batch_bounds(raw, batches))
     return state
 
 
 def reservation_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Current state of every booking after applying the extract in load-ordered batches."""
-    state = _maintain(spark, data_dir, "reservation_upsert", False, batches)
-    return state.current().select(*ingest.CURRENT_COLUMNS)
+    return _maintain(spark, data_dir, "reservation_upsert", batches, with_occupancy=False).current().select(*ingest.CURRENT_COLUMNS)
 
 
 def current_occupancy_refresh(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Nightly totals of current bookings, refreshed batch by batch for the nights that changed."""
-    state = _maintain(spark, data_dir, "current_occupancy_refresh", True, batches)
-    return state.occupancy().select("property_id", "stay_date", "guests", "adults", "minors")
+    return _maintain(spark, data_dir, "current_occupancy_refresh", batches).occupancy().drop("row_count")
 
 
+def booking_history(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Every version of every booking with the time in which it was valid, so that reports can be run as of a past moment."""
+    state = _maintain(spark, data_dir, "booking_history", batches, with_occupancy=False, merge=ingest.merge_history)
+    return ingest.version_spans(state.current()).select("booking_id", "version", "valid_from", "valid_to", "property_id", "arrival", "departure", "status_id", "fare")

@@ -42,3 +42,15 @@ CURRENT_OCCUPANCY_REFRESH_SQL = ("WITH " + _CURRENT + ",\n"
                                  + NIGHTLY_CTES.replace("\nWITH parsed AS (", "parsed AS (", 1)
                                                 .replace("FROM reservations\n)", "FROM current_rows\n)", 1)
                                  + "\nSELECT * FROM totals")
+
+BOOKING_HISTORY_SQL = """
+WITH versions AS (
+  SELECT * FROM reservations
+  QUALIFY row_number() OVER (PARTITION BY booking_id, last_changed_at ORDER BY loaded_at DESC,
+    property_id DESC, booked_on DESC NULLS LAST, arrival DESC NULLS LAST, departure DESC NULLS LAST, adults DESC NULLS LAST,
+    minors DESC NULLS LAST, rooms DESC NULLS LAST, room_type_id DESC NULLS LAST, channel_id DESC NULLS LAST,
+    status_id DESC NULLS LAST, alt_adults DESC NULLS LAST, alt_minors DESC NULLS LAST, fare DESC NULLS LAST) = 1)
+SELECT booking_id, row_number() OVER w AS version, last_changed_at AS valid_from, lead(last_changed_at) OVER w AS valid_to,
+  property_id, arrival, departure, status_id, fare
+FROM versions WINDOW w AS (PARTITION BY booking_id ORDER BY last_changed_at NULLS FIRST)
+"""

@@ -13,6 +13,7 @@ CASES = [
     (ing.ingest_reservation_extract, sql.INGEST_RESERVATION_EXTRACT_SQL),
     (ing.reservation_upsert, sql.RESERVATION_UPSERT_SQL),
     (ing.current_occupancy_refresh, sql.CURRENT_OCCUPANCY_REFRESH_SQL),
+    (ing.booking_history, sql.BOOKING_HISTORY_SQL),
 ]
 
 
@@ -33,14 +34,14 @@ def test_landing_is_idempotent_and_complete(spark, small_dir, tmp_path):
 
 def test_upsert_independent_of_batching(spark, small_dir, tmp_path):
     raw = read_reservations(spark, small_dir)
-    one = ing.CurrentBookings(spark, str(tmp_path / "one"), with_occupancy=True)
+    one = ing.BookingState(spark, str(tmp_path / "one"), with_occupancy=True)
     one.run(raw, ing.batch_bounds(raw, 1))
-    many = ing.CurrentBookings(spark, str(tmp_path / "many"), with_occupancy=True)
+    many = ing.BookingState(spark, str(tmp_path / "many"), with_occupancy=True)
     bounds = ing.batch_bounds(raw, 6)
     many.run(raw, bounds[:3])
     many.run(raw, bounds)          # resumes after the third bound
     many.run(raw, bounds)          # nothing left to apply
-    assert many.last()["seq"] == len(bounds) - 1
+    assert many.store.latest().seq == len(bounds) - 1
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(one.current()) == key(many.current())
     assert key(one.occupancy()) == key(many.occupancy())
@@ -53,7 +54,7 @@ def test_refresh_equals_full_recompute(spark, small_dir, tmp_path):
     from innsight.operators.cleaning import clean_reservations
     from innsight.operators.series import nightly_guest_totals
     raw = read_reservations(spark, small_dir)
-    state = ing.CurrentBookings(spark, str(tmp_path / "occ"))
+    state = ing.BookingState(spark, str(tmp_path / "occ"))
     state.run(raw, ing.batch_bounds(raw, 5))
     full = nightly_guest_totals(clean_reservations(state.current()))
     inc = state.occupancy().select("property_id", "stay_date", "guests", "adults", "minors")
@@ -69,3 +70,32 @@ def test_late_older_version_never_wins(spark):
     cur = ingest.apply_batch(ingest.apply_batch(None, newer), older_late)
     got = {r.booking_id: r.fare for r in cur.collect()}
     assert got == {1: 200.0, 2: 20.0}
+
+
+def test_a_batch_rewrites_only_what_it_touches(spark, small_dir, tmp_path):
+    """Bookings whose ids and nights lie in few buckets leave the folders of all others as they are."""
+    raw = read_reservations(spark, small_dir)
+    state = ing.BookingState(spark, str(tmp_path / "state"), block=50)
+    state.run(raw, ing.batch_bounds(raw, 1))
+    before = state.store.latest()
+    one = state.current().filter("adults > 0 and arrival like '2019-07-1%' and nights between 1 and 9").orderBy("booking_id").first()
+    later = before.applied_through + dt.timedelta(days=1)
+    changed = spark.createDataFrame([one], raw.schema).withColumns({
+        "adults": F.lit(40).cast("bigint"), "last_changed_at": F.lit("2031-01-01").cast("timestamp_ntz"), "loaded_at": F.lit(later.isoformat(sep=" ")).cast("timestamp_ntz")})
+    state.apply(changed, later)
+    after = state.store.latest()
+    moved = {name: [b for b, path in after.folders[name].items() if before.folders[name].get(b) != path] for name in after.folders}
+    assert moved["bookings"] == [one.booking_id // 50 % ing.BUCKETS] and len(before.folders["bookings"]) > 3
+    assert 1 <= len(moved["occupancy"]) <= 2 < len(before.folders["occupancy"])
+    rows = {r.booking_id: r.adults for r in state.current().collect()}
+    assert rows.pop(one.booking_id) == 40 and len(rows) + 1 == raw.select("booking_id").distinct().count()
+
+
+def test_history_takes_versions_in_any_order(spark, small_dir, tmp_path):
+    raw = read_reservations(spark, small_dir)
+    shuffled = raw.withColumn("part", F.pmod(F.xxhash64("booking_id", "fare", "loaded_at"), F.lit(3)))
+    history = None
+    for part in (2, 0, 1, 1):
+        history = ingest.merge_history(history, shuffled.filter(F.col("part") == part).drop("part"))
+    key = lambda df: sorted(map(str, df.collect()))
+    assert key(history) == key(ingest.merge_history(None, raw))
