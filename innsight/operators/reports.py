@@ -27,7 +27,16 @@ def _midnight(value: str | dt.date) -> Column:
 
 
 def filter_date_range(df: DataFrame, col: str, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Keep rows whose date column lies in [start 00:00, end 00:00], both inclusive."""
+    """Keep rows whose date column lies in [start 00:00, end 00:00], both inclusive.
+
+    If the table is stored by ``arrival_month``, only months that can hold such rows are read: those of the range
+    for arrivals, and those up to its end for departures, which never come before the arrival.
+    """
+    if "arrival_month" in df.columns and col in ("arrival", "departure"):
+        month = lambda value: F.trunc(F.lit(str(value)[:10]).cast("date"), "month")
+        df = df.filter(F.col("arrival_month") <= month(end))
+        if col == "arrival":
+            df = df.filter(F.col("arrival_month") >= month(start))
     return df.filter(F.col(col).between(_midnight(start), _midnight(end)))
 
 

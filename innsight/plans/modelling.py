@@ -14,7 +14,7 @@ from innsight.operators import requests as req
 from innsight.operators import series
 from innsight.operators.joins import enrich
 from innsight.operators.cleaning import clean_reservations as clean_rows
-from innsight.plans.common import fresh_run_id, stays_from, store_for
+from innsight.plans.common import fresh_run_id, input_state, stays_from, store_for
 from innsight.session import job_dir, materialize
 from innsight.sources.models import ModelStore
 from innsight.sources.stages import StageStore
@@ -214,11 +214,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str, current: str, can
 
 def training_run_id(spark: SparkSession, data_dir: str) -> str:
     """The latest training run over the same input files if it is unfinished, else a new one."""
-    files = [read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-             for name in ("reservations", "channels", "statuses", "room_types")]
-    listed = reduce(DataFrame.union, files)
-    state = listed.agg(F.bit_xor(F.xxhash64(*listed.columns))).first()[0] or 0
-    inputs = f"{state % 2**64:016x}"
+    inputs = input_state(spark, data_dir)
     return StageStore(spark, job_dir(spark, "nightly_training_run", data_dir)).unfinished("metrics", inputs) or f"{inputs}-{fresh_run_id()}"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.labels import compact_number, occupancy_label, one_decimal
 from innsight.operators import mapping, reports
-from innsight.plans.common import clean_from, enriched_from, fresh_run_id, store_for
+from innsight.plans.common import clean_from, enriched_from, fresh_run_id, report_bookings, store_for
 from innsight.session import job_dir, materialize
 from innsight.sources.stages import export_csv
 from innsight.sources.tables import read_csv, read_parquet, read_reservations
@@ -25,28 +25,27 @@ FILTER_COLUMNS = ["booking_id", "property_id", "arrival", "channel_name", "statu
 
 def _selected(spark: SparkSession, data_dir: str, selection: dict | None) -> DataFrame:
     """Enriched bookings under a selection; by default every facet must be filled."""
-    return reports.select_report(enriched_from(spark, data_dir), **(selection or {}))
+    return reports.select_report(report_bookings(spark, data_dir), **(selection or {}))
 
 
 def _all_or_selected(spark: SparkSession, data_dir: str, selection: dict | None) -> DataFrame:
     """Enriched bookings under a selection; by default all of them."""
-    return _selected(spark, data_dir, selection) if selection else enriched_from(spark, data_dir)
+    return _selected(spark, data_dir, selection) if selection else report_bookings(spark, data_dir)
 
 
 def filter_reservations(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Enriched bookings under a report selection (date range on one column and facet lists)."""
     sel = selection or SAMPLE_SELECTION
-    return reports.select_report(enriched_from(spark, data_dir), **sel).select(*FILTER_COLUMNS)
+    return reports.select_report(report_bookings(spark, data_dir), **sel).select(*FILTER_COLUMNS)
 
 
 def export_filtered_csv(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Write the selected enriched rows as one UTF-8 CSV with a header; return the file read back."""
     sel = selection or SAMPLE_SELECTION
-    enriched = enriched_from(spark, data_dir)
-    rows = reports.select_report(enriched, **sel)
+    rows = reports.select_report(report_bookings(spark, data_dir), **sel).drop("arrival_month")
     path = f"{job_dir(spark, 'export_filtered_csv', data_dir)}/{fresh_run_id()}"
     export_csv(rows, path)
-    back = read_csv(spark, path, enriched.schema)
+    back = read_csv(spark, path, rows.schema)
     return back.select(*FILTER_COLUMNS)
 
 
@@ -149,7 +148,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct values of each report filter (channel, status and room-type names)."""
-    return reports.facet_values(enriched_from(spark, data_dir))
+    return reports.facet_values(report_bookings(spark, data_dir))
 
 
 def reservation_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -181,14 +180,14 @@ def load_report_table(spark: SparkSession, data_dir: str, uri: str | None = None
 
 def key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct channel id and name pairs among enriched bookings."""
-    return mapping.key_mapping(enriched_from(spark, data_dir), "channel_id", "channel_name")
+    return mapping.key_mapping(report_bookings(spark, data_dir), "channel_id", "channel_name")
 
 
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel ids carrying more than one name, with rows per name."""
-    return mapping.dependency_violations(enriched_from(spark, data_dir), "channel_id", "channel_name")
+    return mapping.dependency_violations(report_bookings(spark, data_dir), "channel_id", "channel_name")
 
 
 def top_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent channel id and name pairs."""
-    return mapping.top_key_pairs(enriched_from(spark, data_dir), "channel_id", "channel_name", k=10)
+    return mapping.top_key_pairs(report_bookings(spark, data_dir), "channel_id", "channel_name", k=10)

@@ -75,9 +75,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Quotes inside quoted text are doubled (RFC 4180) and leading or trailing spaces are kept, as
     :func:`innsight.sources.stages.export_csv` writes them. An empty field is null and a quoted
-    empty field (``""``) is empty text.
+    empty field (``""``) is empty text. Quoted text may hold line breaks, so each file is read by one task.
     """
-    reader = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    reader = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').option("multiLine", True)
               .option("nullValue", "\u0000").option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))

@@ -59,3 +59,31 @@ def test_reports_and_profiles_stay_in_the_jvm(spark, small_dir):
     for job in (report_jobs.executive_kpis_by_property, report_jobs.bookings_by_channel,
                 profiling.describe_numeric, profiling.top_values, profiling.moments):
         assert not re.search(PYTHON_NODES, _plan(job(spark, small_dir))), job.__name__
+
+
+def test_selection_reads_only_its_months(spark, small_dir):
+    from innsight.plans.common import report_bookings
+    stored = report_bookings(spark, small_dir)
+    half = reports.select_report(stored, "arrival", "2019-06-01", "2019-11-30")
+    months = re.search(r"PartitionFilters: \[(.*?)\], ", _plan(half))[1]
+    assert "(arrival_month" in months and ">= 2019-06-01)" in months and "<= 2019-11-01)" in months
+    rows = stored.filter("date(arrival) between '2019-06-01' and '2019-11-30' and channel_name is not null and status_name is not null and room_type_name is not null")
+    later = rows.filter("arrival > timestamp_ntz'2019-11-30 00:00:00'").count()
+    assert half.count() == rows.count() - later > 0
+    left = reports.select_report(stored, "departure", "2019-06-01", "2019-11-30")
+    assert "<= 2019-11-01)" in re.search(r"PartitionFilters: \[(.*?)\], ", _plan(left))[1]
+
+
+def test_reports_follow_the_extract(spark, small_dir, tmp_path):
+    """Rows added to the extract are in the next report, and the stored bookings are used until then."""
+    from innsight.plans.common import input_state
+    from innsight.plans.reports import bookings_by_channel
+    for name in ("channels", "statuses", "room_types"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    raw, target = read_reservations(spark, small_dir), str(tmp_path / "reservations.parquet")
+    total = lambda: sum(r.bookings for r in bookings_by_channel(spark, str(tmp_path)).collect())
+    raw.write.parquet(target)
+    state, once = input_state(spark, str(tmp_path)), total()
+    assert input_state(spark, str(tmp_path)) == state and total() == once > 0
+    raw.write.mode("append").parquet(target)
+    assert input_state(spark, str(tmp_path)) != state and total() == 2 * once
