@@ -1,7 +1,7 @@
 """Validation and batch scoring of logged forecast requests.
 
 A request's payload is a JSON object whose ``data`` member should hold 15 rows of 10 numbers.
-Payloads are parsed into Spark's VARIANT type, so the checks (object or not, member present,
+That member is parsed into Spark's VARIANT type, so the checks (object or not, member present,
 shape, element types) are JVM-side expressions that never raise: a bad payload becomes a status,
 not a failed job.
 """
@@ -19,36 +19,37 @@ ROWS, COLS = 15, 10
 _NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _rows(v: Column) -> Column:
-    return F.try_variant_get(v, "$.data", "array<variant>")
+# Strict JSON; what cannot be parsed is kept aside instead of failing the job.
+_STRICT = {"columnNameOfCorruptRecord": "_unread", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _one_value(payload: Column) -> Column:
-    """Whether a text is one JSON value and nothing else.
+def _data_member(payload: Column) -> tuple[Column, Column]:
+    """Whether a text is one JSON object and nothing else, and its member ``data`` (the last, if repeated).
 
-    The parser stops at the end of the first value. Text after it cannot stand inside both an array
-    and an object, unless it is white space.
+    The parser stops at the end of the first value. Text after it cannot stand inside both an object and an
+    array, unless it is white space.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
-    return (F.size(listed) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull()
+    member = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v struct<data: variant>, _unread string", _STRICT)
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<none: string>>", _STRICT)
+    alone = member["v"].isNotNull() & member["_unread"].isNull() & (F.size(listed) == 1)
+    return F.coalesce(alone, F.lit(False)), member["v"]["data"]
 
 
 def payload_status(payload: Column) -> tuple[Column, Column, Column]:
     """(status, n_rows, values) of a payload text; values is array<array<double>> when status is 'ok'."""
-    v = F.try_parse_json(payload)
-    kind = F.schema_of_variant(v)
-    rows = _rows(v)
+    is_object, data = _data_member(payload)
+    rows = F.try_variant_get(data, "$", "array<variant>")
     inner = F.transform(rows, lambda r: F.try_variant_get(r, "$", "array<variant>"))
     shape_ok = (F.size(rows) == ROWS) & F.forall(inner, lambda r: r.isNotNull() & (F.size(r) == COLS))
     numeric = F.forall(inner, lambda r: F.forall(r, lambda x: F.schema_of_variant(x).rlike(_NUMERIC_TYPE)))
     status = (F.when(payload.isNull() | (payload == ""), F.lit("missing"))
-               .when(v.isNull() | ~kind.startswith("OBJECT") | ~F.coalesce(_one_value(payload), F.lit(False)), F.lit("malformed"))
+               .when(~is_object, F.lit("malformed"))
                .when(rows.isNull(), F.lit("no_data"))
                .when(~shape_ok, F.lit("bad_shape"))
                .when(~numeric, F.lit("not_numeric"))
                .otherwise(F.lit("ok")))
     values = F.transform(inner, lambda r: F.transform(r, lambda x: F.try_variant_get(x, "$", "double")))
-    return status, F.size(rows).cast("int"), values
+    return status, F.when(is_object, F.size(rows)).cast("int"), values
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -53,8 +53,19 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-property minimum and maximum of each model feature over the whole feature series."""
-    return feat.fit_minmax(_features(spark, data_dir))
+    """Per-property minimum and maximum of each model feature over the whole feature series, as stored with the model.
+
+    If the latest model version has other statistics, or there is none, a new version is fitted and stored with these.
+    """
+    features = materialize(_features(spark, data_dir))
+    stats, store = materialize(feat.fit_minmax(features)), model_store(spark, data_dir)
+    if store.latest() is None or not _same_rows(store.load()[1], stats):
+        _fit_and_store(spark, data_dir, features)
+    return store.load()[1].select(*stats.columns)
+
+
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    return one.select(*other.columns).exceptAll(other).isEmpty() and other.exceptAll(one.select(*other.columns)).isEmpty()
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:

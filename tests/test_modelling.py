@@ -199,6 +199,10 @@ def test_validate_requests_brute_force(spark, small_dir):
         (11, None, None, json.dumps({"data": [[0.5] * 9 + ["x"]] + [[0.5] * 10] * 14})),
         (12, None, None, json.dumps({"data": [[0.5] * 9 + [True]] + [[0.5] * 10] * 14})),
         (13, None, None, good), (13, None, None, good),
+        (90, None, None, json.dumps({"data": [[0.5] * 10] * 15})[:-1] + ', "a": 1, "a": 2}'),
+        (91, None, None, '{"data": [], "data": ' + json.dumps([[0.25] * 10] * 15) + "}"),
+        (92, None, None, '{"data": [1], "data": null}'),
+        (93, None, None, '{"data": [1, 2]} , "b": {}'),
     ], "request_id bigint, property_id bigint, sent_at timestamp_ntz, payload string")
     reqs = raw.unionByName(extra)
     got = {r.request_id: (r.status, r.n_rows) for r in req.validate_requests(reqs).collect()}

@@ -12,7 +12,7 @@ from innsight.sources.tables import read_csv, read_parquet, rename_positional
 
 def test_csv_export_round_trip_keeps_text_exact(spark, tmp_path):
     # Made-up rows with commas, quotes, trailing spaces, accents and nulls.
-    rows = [(1, "AGENCIA, EN LINEA", 'say "hi"', 1.5), (2, "Agencia en Línea ", None, None), (3, "", "x", -2.0)]
+    rows = [(1, "AGENCIA, EN LINEA", 'say "hi"', 1.5), (2, "Agencia en Línea ", None, None), (3, "", "x", -2.0), (4, "Line one\nline two", "\r\n,\"", 0.0)]
     schema = "id bigint, name string, note string, fare double"
     df = spark.createDataFrame(rows, schema)
     path = export_csv(df, str(tmp_path / "export"))
@@ -21,6 +21,7 @@ def test_csv_export_round_trip_keeps_text_exact(spark, tmp_path):
     assert got[0] == (1, "AGENCIA, EN LINEA", 'say "hi"', 1.5)
     assert got[1] == (2, "Agencia en Línea ", None, None)
     assert got[2] == (3, "", "x", -2.0)
+    assert got[3] == (4, "Line one\nline two", "\r\n,\"", 0.0) and len(got) == 4
     files = [p for p in (tmp_path / "export").iterdir() if p.name.endswith(".csv")]
     assert len(files) == 1 and files[0].read_text(encoding="utf-8").splitlines()[0] == "id,name,note,fare"
 
