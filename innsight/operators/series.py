@@ -1,12 +1,12 @@
 """Stays to daily occupancy series.
 
 A booking occupies the nights from its arrival day for ``nights`` days (the departure day is not
-occupied). :func:`expand_stays` turns each booking row into night rows with a generator, and
-:func:`daily_totals` sums them per series key and night. Partial aggregation runs in the same
-stage as the generator, so only one row per (key, night) and task crosses the shuffle, however
-skewed the bookings are.
+occupied). :func:`expand_stays` turns each booking row into night rows with a generator, for work on
+single nights, and :func:`daily_totals` sums them per series key and night. The daily series for modelling
+starts from :func:`running_guest_totals`, which needs two rows per booking. Partial aggregation runs in the same
+stage, so only one row per (key, day) and task crosses the shuffle, however skewed the bookings are.
 
-After :func:`daily_totals` rows are days, so the per-series window operators below (level shift,
+After that, rows are days, so the per-series window operators below (level shift,
 gap filling, interpolation) partition by the series ``keys`` and hold at most a few thousand rows
 per partition. With ``keys=[]`` the whole series is one window partition, which is only sensible
 at the day grain.
@@ -167,6 +167,19 @@ def round_and_reconcile(series: DataFrame, total: str = "guests", parts: tuple[s
     return df.withColumn(second, F.col(total) - F.col(first))
 
 
+def night_changes(clean: DataFrame, keys: list[str] = DEFAULT_KEYS, measures: list[str] = MEASURES) -> DataFrame:
+    """How the nightly totals change from one night to the next: one row per key and day on which they may.
+
+    A stay adds its guests on the day of arrival and takes them off on the day it leaves, so it gives two rows
+    however long it is. ``stays`` is the change in the number of stays. Null measures count as 0.
+    """
+    first = F.to_date("arrival")
+    change = lambda day, sign: F.struct(day.alias("stay_date"), *[(F.coalesce(m, F.lit(0)) * sign).alias(m) for m in measures], F.lit(sign).alias("stays"))
+    both = F.explode(F.array(change(first, 1), change(F.date_add(first, F.col("nights")), -1))).alias("_change")
+    return (clean.filter(F.col("nights") > 0).select(*keys, both).select(*keys, "_change.*")
+                 .groupBy(*keys, "stay_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in (*measures, "stays")]))
+
+
 def nightly_guest_totals(clean: DataFrame, keys: list[str] = DEFAULT_KEYS,
                          measures: list[str] = MEASURES) -> DataFrame:
     """Guests, adults and minors per key and night over every clean row (cancellations included)."""
@@ -174,6 +187,20 @@ def nightly_guest_totals(clean: DataFrame, keys: list[str] = DEFAULT_KEYS,
     return daily_totals(nights, measures, keys)
 
 
+def running_guest_totals(clean: DataFrame, keys: list[str] = DEFAULT_KEYS,
+                         measures: list[str] = MEASURES) -> DataFrame:
+    """The same as :func:`nightly_guest_totals`, from two rows per booking instead of one per night.
+
+    Running sums of :func:`night_changes` give the totals, which hold until the next change. They need the days of
+    a key in one task, so this form suits series that are windowed by key afterwards anyway.
+    """
+    order = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("stay_date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = night_changes(clean, keys, measures).select(
+        *keys, "stay_date", F.date_sub(F.lead("stay_date").over(order), 1).alias("_until"), *[F.sum(c).over(so_far).alias(c) for c in (*measures, "stays")])
+    return levels.filter("stays > 0").select(*keys, F.explode(F.sequence("stay_date", "_until")).alias("stay_date"), *measures)
+
+
 def daily_occupancy(clean: DataFrame, keys: list[str] = DEFAULT_KEYS,
                     shift: tuple[tuple[str, str], tuple[str, str]] | None = (BASELINE, SHOCK),
                     period: tuple[str, str] | None = PERIOD,
@@ -191,7 +218,7 @@ def daily_occupancy(clean: DataFrame, keys: list[str] = DEFAULT_KEYS,
         end_exclusive = (dt.date.fromisoformat(period[1]) + dt.timedelta(days=1)).isoformat()
         ranges = [(period[0], end_exclusive), *(shift or ())]
         clean = stays_touching(clean, min(r[0] for r in ranges), max(r[1] for r in ranges))
-    series = nightly_guest_totals(clean, keys, measures)
+    series = running_guest_totals(clean, keys, measures)
     if shift is not None:
         series = level_shift(series, measures, shift[0], shift[1], keys)
     if period is not None:
