@@ -196,6 +196,33 @@ def _fitted(windows: DataFrame, stats: DataFrame) -> tuple:
     return model, stats, n, train_rmse
 
 
+def select_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a linear model and boosted trees on the same windows, keep the better one for later jobs, and forecast with it.
+
+    Both are stored as versions of their own with their scaler and measured as loaded from the store. The lower
+    error on validation windows decides, the linear model at a tie; test windows serve neither fitting nor
+    choosing. The chosen version is the latest one from then on, and its forecast is written.
+    """
+    features = materialize(_features(spark, data_dir))
+    stats, store = feat.fit_minmax(features), model_store(spark, data_dir)
+    windows = materialize(feat.training_windows(features, stats=stats))
+    squares = lambda scored, name: scored.groupBy("split").agg(F.count("*").alias("n"), F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias(name)).collect()
+    held_out = windows.filter("split != 'train'")
+    naive = {r["split"]: r["rmse"] for r in squares(fc.last_value(held_out), "rmse")}
+    rows = []
+    for kind, estimator in (("linear", None), ("nonlinear", fc.boosted_trees())):
+        model, n, train_rmse = fc.fit_forecaster(windows, estimator=estimator)
+        version = store.save(model, stats, n, train_rmse)
+        errors = {r["split"]: (r["n"], r["rmse"]) for r in squares(fc.predict(held_out, store.load(version)[0]), "rmse")}
+        rows.append((kind, version, *errors.get("validation", (0, None)), *errors.get("test", (0, None)), naive.get("test")))
+    linear, other = (row[3] for row in rows)
+    chosen = rows[other is not None and other < linear]
+    store.serve(chosen[1])
+    forecast_horizon(spark, data_dir)
+    return spark.createDataFrame([(*row, row is chosen) for row in rows], (
+        "kind string, model_version string, validation_windows bigint, validation_rmse double, test_windows bigint, test_rmse double, naive_rmse double, chosen boolean"))
+
+
 def forecast_accuracy_drift(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Monthly error of each stored version after its cutoff, beside the last-value forecast, to decide when to refit.
 

@@ -59,7 +59,7 @@ class StageStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         entry = self.spark.createDataFrame(
-            [(run_id, stage, path, dt.datetime.now())], _LOG_SCHEMA)
+            [(run_id, stage, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return self.spark.read.parquet(path)
 

@@ -359,3 +359,40 @@ def test_dated_versions_drift_and_comparison(spark, small_dir, tmp_path):
     assert compared and all(r.current_prediction == swapped[i].candidate_prediction and r.difference == -swapped[i].difference for i, r in compared.items())
     with pytest.raises(Exception):
         mod.compare_model_versions(spark, small_dir, first, "unknown", store)
+
+
+def test_any_model_forecasts_day_by_day(spark, small_dir, monkeypatch):
+    """A linear model gives the same forecast either way, and boosted trees give one for every series and day."""
+    occupancy = mod._occupancy(spark, small_dir).cache()
+    features = feat.training_features(occupancy)
+    stats, shares = feat.fit_minmax(features), feat.weekday_share(occupancy)
+    windows = feat.training_windows(features, stats=stats).cache()
+    linear, _, _ = fc.fit_forecaster(windows, reg_param=1e-3)
+    monkeypatch.setattr(fc, "DAYS_PER_STEP", 4)
+    by_day = fc.forecast_by_day(fc._known_and_coming(features, stats, shares, 9, ["property_id"], 15), linear, 9)
+    expected = {(r.property_id, r.stay_date): r.g for r in fc.recursive_forecast(features, stats, shares, linear, 9).collect()}
+    found = {(r.property_id, r.stay_date): r.g for r in by_day.collect()}
+    assert found.keys() == expected.keys() and len(found) > 0
+    assert all(abs(found[k] - expected[k]) < 1e-6 * max(1, abs(expected[k])) for k in found)
+    trees, n, train_rmse = fc.fit_forecaster(windows, estimator=fc.boosted_trees(3, 2))
+    assert n == windows.filter("split = 'train'").count() and train_rmse > 0
+    rows = fc.recursive_forecast(features, stats, shares, trees, 9).collect()
+    assert {(r.property_id, r.stay_date) for r in rows} == expected.keys() and all(r.g is not None for r in rows)
+
+
+def test_the_better_forecaster_serves_later_jobs(spark, small_dir):
+    rows = {r.kind: r for r in mod.select_forecaster(spark, small_dir).collect()}
+    assert rows.keys() == {"linear", "nonlinear"} and sum(r.chosen for r in rows.values()) == 1
+    chosen = next(r for r in rows.values() if r.chosen)
+    assert chosen.validation_rmse == min(r.validation_rmse for r in rows.values()) and chosen.test_rmse <= 1.1 * chosen.naive_rmse
+    store = mod.model_store(spark, small_dir)
+    assert store.latest() == chosen.model_version
+    other = next(r.model_version for r in rows.values() if not r.chosen)
+    store.serve(other)
+    for version in (other, chosen.model_version):
+        model, _, latest = store.load()
+        assert latest == version
+        scored = mod.score_requests(spark, small_dir)
+        assert scored.filter("prediction is not null").count() > 0
+        store.serve(chosen.model_version)
+    assert store.versions().filter(F.col("model_version").isin(other, chosen.model_version)).count() == 2
