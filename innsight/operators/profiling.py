@@ -6,12 +6,19 @@ statistic needs value counts). Partial aggregation runs before the shuffle, so w
 network is one aggregation buffer (or one distinct value count) per column and task, and the
 final aggregates of different columns run in parallel tasks.
 
+Statistics of single columns need no more than how often each value occurs. :func:`value_counts` gives this for
+all columns in one scan, and the functions that take ``counts`` work from such a table.
+
 Exact quantiles number the counted values range by range (:func:`exact_quantiles`);
 :func:`approx_quantiles` gives answers of a bounded rank error in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,17 +48,53 @@ def _for_every(cols: list[str], figures: DataFrame, counts: list[str] = []) -> D
     return names.join(figures, "column_name", "left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in counts})
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], names: dict[str, float]) -> DataFrame:
+def value_counts(df: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
+    """How often each value occurs in each column, nulls included: kind ('number' or 'text'), column_name, number, text, n.
+
+    One scan for all columns. Values are counted in each task before they are shuffled.
+    """
+    none = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
+    value = lambda kind, c, **own: F.struct(F.lit(kind).alias("kind"), F.lit(c).alias("column_name"), *[v.alias(k) for k, v in (none | own).items()])
+    cells = [*[value("number", c, number=F.col(c).cast("double")) for c in numbers], *[value("text", c, text=F.col(c).cast("string")) for c in texts]]
+    return df.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell.*").groupBy("kind", "column_name", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _numbers(df: DataFrame, cols: list[str], counts: DataFrame | None) -> DataFrame:
+    """The counted values of some number columns, from a table of :func:`value_counts` if there is one: column_name, value, n."""
+    counts = value_counts(df, cols, []) if counts is None else counts
+    return counts.filter((F.col("kind") == "number") & F.col("column_name").isin(cols)).select("column_name", F.col("number").alias("value"), "n")
+
+
+def _texts(df: DataFrame, cols: list[str], counts: DataFrame | None) -> DataFrame:
+    """The same for text columns."""
+    counts = value_counts(df, [], cols) if counts is None else counts
+    return counts.filter((F.col("kind") == "text") & F.col("column_name").isin(cols)).select("column_name", F.col("text").alias("value"), "n")
+
+
+def _centred(counts: DataFrame) -> DataFrame:
+    """Per column: rows, filled values, mean, extremes, and the sums of the 2nd to 4th powers of values less their mean."""
+    known = F.col("value").isNotNull()
+    means = counts.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("filled"),
+        (F.sum(F.col("n") * F.col("value")) / F.sum(F.when(known, F.col("n")))).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    # One row of figures per column.
+    off = F.col("value") - F.col("mean")
+    return counts.join(F.broadcast(means), "column_name").groupBy("column_name", "rows", "filled", "mean", "min", "max").agg(
+        *[F.sum(F.col("n") * off ** k).alias(f"power{k}") for k in (2, 3, 4)])
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], names: dict[str, float], counts: DataFrame | None = None) -> DataFrame:
     """Exact interpolated quantiles: column_name and one column for each entry of ``names`` (name: share).
 
-    Values are counted and dealt into ranges that approximate quantiles bound. Running totals within a
+    Counted values are dealt into ranges that approximate quantiles bound. Running totals within a
     range, on top of the totals of the ranges below, number the values, so no task or buffer holds a
     whole column. Columns without values have no row.
     """
-    long = long_numeric(df, cols).filter(F.col("value").isNotNull())
-    bounds = long.groupBy("column_name").agg(F.percentile_approx("value", [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)], 1000).alias("_bounds"))
+    known = _numbers(df, cols, counts).filter(F.col("value").isNotNull())
+    shares = [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)]
+    bounds = known.groupBy("column_name").agg(F.percentile_approx("value", shares, 1000).alias("_bounds"))
     # One row of bounds per column, and below one row per column and range: broadcasts that do not grow with the data.
-    counts = _value_counts(long).join(F.broadcast(bounds), "column_name").select(
+    counts = known.join(F.broadcast(bounds), "column_name").select(
         "column_name", "value", "n", F.size(F.filter("_bounds", lambda b: b < F.col("value"))).alias("_range"))
     column = Window.partitionBy("column_name")
     totals = counts.groupBy("column_name", "_range").agg(F.sum("n").alias("_here")).select(
@@ -73,27 +116,25 @@ def exact_quantiles(df: DataFrame, cols: list[str], names: dict[str, float]) ->
     return found.select("column_name", *[between(name, q) for name, q in names.items()])
 
 
-def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: list[str], counts: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max of each column."""
-    agg = long_numeric(df, cols).groupBy("column_name").agg(
-        F.count("value").alias("value_count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quartiles = exact_quantiles(df, cols, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return _for_every(cols, agg.join(quartiles, "column_name", "left").select(
-        "column_name", "value_count", "mean", "std", "min", "p25", "p50", "p75", "max"), ["value_count"])
+    chosen = _numbers(df, cols, counts)
+    quartiles = exact_quantiles(df, cols, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, counts)
+    return _for_every(cols, _centred(chosen).join(quartiles, "column_name", "left").select(
+        "column_name", F.col("filled").alias("value_count"), "mean", _deviation().alias("std"), "min", "p25", "p50", "p75", "max"), ["value_count"])
 
 
-def _value_counts(long: DataFrame, include_null: bool = False) -> DataFrame:
-    src = long if include_null else long.filter(F.col("value").isNotNull())
-    return src.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+def _deviation() -> Column:
+    """Sample deviation, null below two values."""
+    return F.when(F.col("filled") > 1, F.sqrt(F.col("power2") / (F.col("filled") - 1)))
 
 
-def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
+def describe_categorical(df: DataFrame, cols: list[str], counts: DataFrame | None = None) -> DataFrame:
     """Values present, distinct values, and the most frequent value (ties to the smallest) per column."""
-    counts = _value_counts(long_text(df, cols))
+    known = _texts(df, cols, counts).filter(F.col("value").isNotNull())
     best = F.min_by(F.struct(F.col("value").alias("top"), F.col("n").alias("freq")),
                     F.struct((-F.col("n")).alias("neg"), F.col("value").cast("binary").alias("b")))
-    agg = counts.groupBy("column_name").agg(
+    agg = known.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("value_count"), F.count(F.lit(1)).alias("distinct_count"), best.alias("_t"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(agg, "column_name", "left").select(
@@ -131,92 +172,144 @@ def duplicate_count(df: DataFrame) -> DataFrame:
         "duplicates", F.col("row_count") - F.col("distinct_rows"))
 
 
-def top_values(df: DataFrame, cols: list[str], k: int = 20) -> DataFrame:
+def top_values(df: DataFrame, cols: list[str], k: int = 20, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most common values of each column, null counted as a value, ranked 1..k.
 
     Ties go to the smaller value in binary order with null last. The rank filter lets Spark
     keep only the top ``k`` per column in each task before the final shuffle.
     """
-    counts = _value_counts(long_text(df, cols), include_null=True)
     w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.col("value").cast("binary").asc_nulls_last())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return (_texts(df, cols, counts).withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
                   .select("column_name", "rank", "value", F.col("n").alias("row_count")))
 
 
-def _with_fences(df: DataFrame, cols: list[str], k: float) -> DataFrame:
-    """(column_name, value) rows with their column's quartiles and fences."""
-    q = exact_quantiles(df, cols, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+def _with_fences(df: DataFrame, cols: list[str], k: float, counts: DataFrame | None) -> DataFrame:
+    """(column_name, value, n) rows with their column's quartiles and fences."""
+    chosen = _numbers(df, cols, counts)
+    q = exact_quantiles(df, cols, {"q1": 0.25, "median": 0.5, "q3": 0.75}, counts)
     q = q.withColumn("lower", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "upper", F.col("q3") + k * (F.col("q3") - F.col("q1")))
     # One statistics row per profiled column: a broadcast bounded by the column list.
-    return long_numeric(df, cols).join(F.broadcast(q), "column_name", "left")
+    return chosen.join(F.broadcast(q), "column_name", "left")
 
 
-def box_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
+def _beyond_fences() -> Column:
+    outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
+    return F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("outliers")
+
+
+def box_stats(df: DataFrame, cols: list[str], k: float = 1.5, counts: DataFrame | None = None) -> DataFrame:
     """Quartiles, whiskers at the furthest values within ``k`` IQR, and values beyond the whiskers.
 
     Exact quartiles come first, then whiskers and outliers together. No value lies between a
     fence and its whisker, so a value is beyond a whisker exactly when it is beyond the fence.
     """
-    joined = _with_fences(df, cols, k)
     v = F.col("value")
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
-    return _for_every(cols, joined.groupBy("column_name", "q1", "median", "q3").agg(
-        F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")), ["outliers"])
+    return _for_every(cols, _with_fences(df, cols, k, counts).groupBy("column_name", "q1", "median", "q3").agg(
+        F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"), _beyond_fences()), ["outliers"])
 
 
-def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5, counts: DataFrame | None = None) -> DataFrame:
     """Values strictly outside [q1 - k IQR, q3 + k IQR], as a count and a percentage of all rows."""
-    joined = _with_fences(df, cols, k)
-    v = F.col("value")
-    return _for_every(cols, joined.groupBy("column_name", "q1", "q3", "lower", "upper").agg(
-        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers"), F.count(F.lit(1)).alias("_rows")).select(
+    return _for_every(cols, _with_fences(df, cols, k, counts).groupBy("column_name", "q1", "q3", "lower", "upper").agg(
+        _beyond_fences(), F.sum("n").alias("_rows")).select(
         "column_name", "q1", "q3", "lower", "upper", "outliers",
         (F.col("outliers") * 100.0 / F.col("_rows")).alias("pct_outliers")), ["outliers"])
 
 
-def moments(df: DataFrame, cols: list[str]) -> DataFrame:
+def moments(df: DataFrame, cols: list[str], counts: DataFrame | None = None) -> DataFrame:
     """Mean, median, deviation, range, bias-corrected skewness and excess kurtosis, percent null.
 
-    Spark's ``skewness`` and ``kurtosis`` are the population g1 and g2; they are corrected as
+    The population figures g1 and g2 are corrected as
     G1 = g1 sqrt(n (n - 1)) / (n - 2) and G2 = ((n + 1) g2 + 6)(n - 1) / ((n - 2)(n - 3)).
     A constant column has skew and kurtosis 0.
     """
-    agg = long_numeric(df, cols).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count("value").alias("_n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2")).join(
-        exact_quantiles(df, cols, {"median": 0.5}), "column_name", "left")
-    n = F.col("_n").cast("double")
+    chosen = _numbers(df, cols, counts)
+    agg = _centred(chosen).join(exact_quantiles(df, cols, {"median": 0.5}, counts), "column_name", "left")
+    n = F.col("filled").cast("double")
+    spread = F.nullif(F.col("power2") / n, F.lit(0.0))
+    g1, g2 = F.col("power3") / n / spread ** 1.5, F.col("power4") / n / spread ** 2 - 3
     const = F.col("min") == F.col("max")
-    skew = (F.when(F.col("_n") < 3, F.lit(None)).when(const, F.lit(0.0))
-             .otherwise(F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2)))
-    kurt = (F.when(F.col("_n") < 4, F.lit(None)).when(const, F.lit(0.0))
-             .otherwise(((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3))))
+    skew = F.when(n < 3, F.lit(None)).when(const, F.lit(0.0)).otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
+    kurt = F.when(n < 4, F.lit(None)).when(const, F.lit(0.0)).otherwise(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
     return _for_every(cols, agg.select(
-        "column_name", "mean", "median", "std", "min", "max",
+        "column_name", "mean", "median", _deviation().alias("std"), "min", "max",
         skew.cast("double").alias("skew"), kurt.cast("double").alias("kurtosis"),
-        ((F.col("_rows") - F.col("_n")) * 100.0 / F.col("_rows")).alias("pct_null")))
+        ((F.col("rows") - F.col("filled")) * 100.0 / F.col("rows")).alias("pct_null")))
+
+
+class _PairSums:
+    """Counts, means and centred sums of every pair of columns over the rows in which both have a value.
+
+    Entry (i, j) of each square array is about column i in the rows where column j has a value too.
+    """
+
+    def __init__(self, width: int):
+        square = (width, width)
+        self.n, self.mean, self.squares, self.products = (np.zeros(square) for _ in range(4))
+        self.low, self.high = np.full(square, np.inf), np.full(square, -np.inf)
+
+    def add(self, values: np.ndarray, known: np.ndarray) -> None:
+        """Take in a batch of rows; ``values`` is 0 where ``known`` is not set."""
+        counts = known.astype(float)
+        center = values.sum(0) / np.maximum(counts.sum(0), 1)
+        off = (values - center) * counts
+        n = counts.T @ counts
+        some = np.maximum(n, 1)
+        first = off.T @ counts
+        self._merge(n, center[:, None] + first / some, (off ** 2).T @ counts - first ** 2 / some, off.T @ off - first * first.T / some)
+        for i in range(values.shape[1]):
+            both = known & known[:, i:i + 1]
+            self.low[i] = np.minimum(self.low[i], np.where(both, values[:, i:i + 1], np.inf).min(0))
+            self.high[i] = np.maximum(self.high[i], np.where(both, values[:, i:i + 1], -np.inf).max(0))
+
+    def _merge(self, n: np.ndarray, mean: np.ndarray, squares: np.ndarray, products: np.ndarray) -> None:
+        total = self.n + n
+        share = n / np.maximum(total, 1)
+        apart = np.where((self.n > 0) & (n > 0), mean - self.mean, 0)
+        self.squares += squares + apart ** 2 * self.n * share
+        self.products += products + apart * apart.T * self.n * share
+        self.mean = np.where(self.n > 0, self.mean + (mean - self.mean) * share, mean)
+        self.n = total
+
+
+_PAIR = "x int, y int, n double, mean_x double, mean_y double, sxx double, syy double, sxy double, low_x double, high_x double, low_y double, high_y double"
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    Each row is exploded into one (x, y) row per unordered pair, then a few small aggregates run
-    per pair; this keeps the generated code compact (one wide aggregate of every pair is slower).
-    Null (not an error, not NaN) when fewer than two complete rows or either side is constant.
+    Each task keeps the sums of all pairs in a few small arrays, fed by batches of rows, and passes on one row
+    per pair. Null (not an error, not NaN) when fewer than two complete rows or either side is constant.
     """
-    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("xv"),
-                 F.col(y).cast("double").alias("yv")) for x, y in pairs])).alias("_p")).select("_p.*")
-    agg = long.groupBy("x", "y").agg(
-        F.regr_count("yv", "xv").alias("n"), F.regr_sxy("yv", "xv").alias("sxy"),
-        F.regr_sxx("yv", "xv").alias("sxx"), F.regr_syy("yv", "xv").alias("syy"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    from innsight.session import ship_package
+
+    ship_package(df.sparkSession)
+    width = len(cols)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _PairSums(width)
+        for batch in batches:
+            if batch.num_rows:
+                sums.add(np.column_stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns]),
+                         np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]))
+        i, j = np.triu_indices(width)
+        both = lambda a: (a[i, j], a[j, i])
+        out = [i, j, sums.n[i, j], *both(sums.mean), *both(sums.squares), sums.products[i, j], sums.low[i, j], sums.high[i, j], sums.low[j, i], sums.high[j, i]]
+        some = out[2] > 0
+        yield pa.RecordBatch.from_arrays([pa.array(a[some], pa.int32() if k < 2 else pa.float64()) for k, a in enumerate(out)], names=[f.split()[0] for f in _PAIR.split(", ")])
+
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{k}") for k, c in enumerate(cols)]).mapInArrow(summed, _PAIR)
+    between = lambda a, b: F.sum(F.col("n") * F.col(a) * F.col(b)) - F.sum(F.col("n") * F.col(a)) * F.sum(F.col("n") * F.col(b)) / F.sum("n")
+    agg = parts.groupBy("x", "y").agg(
+        F.sum("n").alias("n"), (F.sum("sxy") + between("mean_x", "mean_y")).alias("sxy"), (F.sum("sxx") + between("mean_x", "mean_x")).alias("sxx"),
+        (F.sum("syy") + between("mean_y", "mean_y")).alias("syy"),
+        ((F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))).alias("vary"))
     r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    named = df.sparkSession.createDataFrame(pairs, "x string, y string").join(agg, ["x", "y"], "left").withColumn("corr", F.when(ok, r))
+    pairs = [(i, j, cols[i], cols[j]) for i in range(width) for j in range(i, width)]
+    named = df.sparkSession.createDataFrame(pairs, "x int, y int, name_x string, name_y string").join(agg, ["x", "y"], "left").select(
+        F.col("name_x").alias("x"), F.col("name_y").alias("y"), F.when((F.col("n") >= 2) & F.col("vary"), r).alias("corr"))
     one, other = F.struct("x", "y", "corr"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
     return named.select(F.explode(F.when(F.col("x") == F.col("y"), F.array(one)).otherwise(F.array(one, other))).alias("_r")).select("_r.*")
 

@@ -1,69 +1,23 @@
-"""One-pass frequent values with a bounded count error (Misra-Gries, merged per Agarwal et al. 2012).
-
-Each task summarises its rows into at most ``capacity`` counters: exact counts of its partition,
-reduced by the (capacity + 1)-th largest count. Summaries are merged by summing counters and
-reducing again. Every estimate undercounts by at most n / (capacity + 1), so with
-``capacity = ceil(1 / eps)`` the error is below ``eps * n``. Only the summaries cross the shuffle,
-so a value holding a third of all rows costs nothing extra.
-"""
+"""Frequent values of very large tables, with a bounded error."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "column_name string, value string, n bigint"
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    top = counts.nlargest(capacity + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:-1] - cut
-    return kept[kept > 0]
-
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[str, pd.Series] = {}
-        for pdf in batches:
-            pdf = pdf.dropna(subset=["value"])
-            for col, grp in pdf.groupby("column_name", sort=False):
-                vc = grp["value"].value_counts()
-                if col in acc:
-                    vc = acc[col].add(vc, fill_value=0)
-                acc[col] = _reduce(vc, capacity)
-        for col, vc in acc.items():
-            yield pd.DataFrame({"column_name": col, "value": vc.index.astype(str),
-                                "n": vc.values.astype("int64")})
-    return run
-
 
 def frequent_values(long: DataFrame, support: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Values of each column whose count is at least ``support * n`` (n = rows of the column).
+    """Values of a (column_name, value) table that hold at least ``support`` of their column's rows: column_name, value, row_count.
 
-    ``long`` is (column_name, value string). Values counted below ``(support - eps) * n`` are
-    never returned; ``row_count`` undercounts by at most ``eps * n``.
+    One pass with Spark's ``approx_top_k``, whose buffers keep a bounded number of values however many there are.
+    A count is off by at most ``eps`` of the column's rows, nulls included. A value is shown if its count is at least
+    ``support`` less half of ``eps``, so none below ``support - 2 * eps`` is.
     """
-    from innsight.session import ship_package
-
-    ship_package(long.sparkSession)
-    capacity = math.ceil(1.0 / eps)
-    totals = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_rows"))
-    local = long.mapInPandas(_summaries(capacity), _SUMMARY_SCHEMA)
-    merged = local.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-    # Global reduction: subtract each column's (capacity + 1)-th largest merged counter.
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"))
-    ranked = merged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= capacity + 1)
-    cut = ranked.groupBy("column_name").agg(
-        F.max(F.when(F.col("_r") == capacity + 1, F.col("n"))).alias("_cut"))
-    est = (ranked.filter(F.col("_r") <= capacity).join(cut, "column_name")
-                 .withColumn("row_count", F.col("n") - F.coalesce(F.col("_cut"), F.lit(0))))
-    keep = F.col("row_count") >= F.lit(support - eps) * F.col("_rows")
-    return (est.join(totals, "column_name").filter(keep & (F.col("row_count") > 0))
-               .select("column_name", "value", F.col("row_count").cast("bigint")))
+    tracked = min(math.ceil(4 / eps), 1_000_000)
+    most = math.ceil(1 / max(support - eps, eps)) + 2
+    found = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k(value, {most}, {tracked})").alias("_top"))
+    return found.select("column_name", "_rows", F.explode("_top").alias("_t")).filter(
+        F.col("_t.item").isNotNull() & (F.col("_t.count") >= (support - eps / 2) * F.col("_rows"))).select(
+        "column_name", F.col("_t.item").alias("value"), F.col("_t.count").alias("row_count"))

@@ -23,7 +23,7 @@ from innsight.sources.tables import RESERVATIONS, read_reservations
 
 # Bookings are dealt into buckets by blocks of ids. New bookings and recent changes then touch few blocks, as ids
 # are given in sequence. Beyond the greatest number of buckets, several blocks share one.
-BLOCK_IDS, BUCKETS = 1 << 18, 4096
+BLOCK_IDS, BUCKETS = 1 << 16, 8192
 OCCUPANCY = "property_id bigint, stay_date date, guests bigint, adults bigint, minors bigint, row_count bigint"
 
 

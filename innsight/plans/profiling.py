@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_date_text
 from innsight.operators import profiling, series, sketches
-from innsight.plans.common import clean_from, stays_from
+from innsight.plans.common import clean_from, input_state, stays_from, store_for
 from innsight.sources.tables import MEASURES, TEXT_COLUMNS, read_dimensions, read_reservations
 
 # Measures profiled in box plots and shape statistics: main counts, then second-source twins.
@@ -24,14 +24,23 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reservations(spark, data_dir)
 
 
+def counted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value occurs in each measure and text column of the extract, stored once for each state of its files.
+
+    The jobs that describe single columns all read this table, so together they scan the extract once.
+    """
+    store = store_for(spark, "counted_values", data_dir)
+    return store.stage(input_state(spark, data_dir), "counts", lambda: profiling.value_counts(_raw(spark, data_dir), MEASURES, TEXT_COLUMNS), partition_by=["kind"])
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric measure of the extract."""
-    return profiling.describe_numeric(_raw(spark, data_dir), MEASURES)
+    return profiling.describe_numeric(_raw(spark, data_dir), MEASURES, counts=counted_values(spark, data_dir))
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values, distinct values and the commonest value of each text column of the extract."""
-    return profiling.describe_categorical(_raw(spark, data_dir), TEXT_COLUMNS)
+    return profiling.describe_categorical(_raw(spark, data_dir), TEXT_COLUMNS, counts=counted_values(spark, data_dir))
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +55,12 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest values (null included) of each text column of the extract."""
-    return profiling.top_values(_raw(spark, data_dir), TEXT_COLUMNS[:12], k=20)
+    return profiling.top_values(_raw(spark, data_dir), TEXT_COLUMNS[:12], k=20, counts=counted_values(spark, data_dir))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and values beyond them for each numeric measure of the extract."""
-    return profiling.box_stats(_raw(spark, data_dir), SHAPE_MEASURES)
+    return profiling.box_stats(_raw(spark, data_dir), SHAPE_MEASURES, counts=counted_values(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +80,12 @@ def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, deviation, range, corrected skewness and kurtosis, and percent null per measure."""
-    return profiling.moments(_raw(spark, data_dir), SHAPE_MEASURES)
+    return profiling.moments(_raw(spark, data_dir), SHAPE_MEASURES, counts=counted_values(spark, data_dir))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values strictly outside the interquartile fences per measure, counted and as a percentage."""
-    return profiling.iqr_outliers(_raw(spark, data_dir), SHAPE_MEASURES)
+    return profiling.iqr_outliers(_raw(spark, data_dir), SHAPE_MEASURES, counts=counted_values(spark, data_dir))
 
 
 def sample_values(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
