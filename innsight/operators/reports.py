@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.operators.joins import map_codes
+from innsight.session import materialize
 
 FACETS = ["channel_name", "status_name", "room_type_name"]
 # Status name that marks a cancelled booking, matched exactly.
@@ -187,6 +188,52 @@ def bookings_by_country(df: DataFrame, mapping: dict[int, str] = COUNTRY_NAMES)
                  .orderBy(F.desc("bookings"), F.asc("country_id")))
 
 
+def executive_breakdowns(df: DataFrame, label: str = CANCELLED_LABEL, cap: int = 10) -> DataFrame:
+    """All figures of the executive page from one pass over the bookings.
+
+    One row for each booking date (``kind`` 'date'), room type ('room'), length of stay up to ``cap`` ('stay'), guest
+    country ('country'), and one for everything ('all'), each with the same sums. Partial aggregation keeps one row
+    per group and task. Distinct bookings are counted for 'all' only.
+    """
+    sets = {"date": F.to_date("booked_on"), "room": F.col("room_type_name"),
+            "stay": F.when(F.col("nights") <= cap, F.col("nights")).when(F.col("nights") > cap, cap + 1), "country": F.col("country_id")}
+    keyed = df.select("*", *[c.alias(f"_{name}") for name, c in sets.items()])
+    keys = [F.col(f"_{name}") for name in sets]
+    # The bit of a key is set where it is not grouped by.
+    every = 2 ** len(keys) - 1
+    kind = F.when(F.grouping_id() == every, "all")
+    for place, name in enumerate(sets):
+        kind = kind.when(F.grouping_id() == every - 2 ** (len(keys) - 1 - place), name)
+    return keyed.groupingSets([[k] for k in keys] + [[]], *keys).agg(
+        kind.alias("kind"), F.count_distinct(F.when(F.grouping_id() == every, F.col("booking_id"))).alias("unique_bookings"),
+        _bookings().alias("bookings"), F.count(F.lit(1)).alias("row_count"), _money_sum().alias("revenue"), F.avg("nights").alias("mean_nights"),
+        *_kpi_columns()[3:], F.sum("adults").alias("adults"), F.sum("minors").alias("minors"), F.count_if(F.col("status_name") == label).alias("cancelled"))
+
+
+def executive_report(df: DataFrame, k: int = 20, mapping: dict[int, str] = COUNTRY_NAMES) -> DataFrame:
+    """Headline figures and every breakdown of some bookings: section, item, value.
+
+    Each section holds what the report of its name gives for the same bookings. Without bookings, only the headline
+    figures and the guest composition have rows.
+    """
+    figures = materialize(executive_breakdowns(df))
+    of = lambda kind: figures.filter((F.col("kind") == kind) & (F.col(f"_{kind}").isNotNull()))
+    one = df.sparkSession.range(1).join(F.broadcast(figures.filter("kind = 'all'")), how="left")
+    share = F.coalesce(F.col("cancelled") * 100.0 / F.col("row_count"), F.lit(0.0))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    headline = {("kpis", "unique_bookings"): zero("unique_bookings"), ("kpis", "revenue"): zero("revenue"), **{("kpis", c): F.col(c) for c in ("mean_nights", "mean_guests", "guests_per_room")},
+                ("kpis", "pct_cancelled"): share, ("guest_composition", "adults"): zero("adults"), ("guest_composition", "minors"): zero("minors")}
+    rows = F.array(*[F.struct(F.lit(s).alias("section"), F.lit(i).alias("item"), v.cast("double").alias("value")) for (s, i), v in headline.items()])
+    out = one.select(F.explode(rows).alias("_r")).select("_r.*")
+    longest = of("room").orderBy(F.desc_nulls_last("mean_nights"), F.asc("_room")).limit(k)
+    countries = map_codes(of("country").withColumnRenamed("_country", "country_id"), "country_id", mapping, "country")
+    for section, table, item, value in (
+            ("bookings_by_date", of("date"), "_date", "bookings"), ("nights_by_room_type", longest, "_room", "mean_nights"), ("revenue_by_room_type", of("room"), "_room", "revenue"),
+            ("stay_length_histogram", of("stay"), "_stay", "row_count"), ("bookings_by_country", countries, "country", "bookings")):
+        out = out.union(table.select(F.lit(section), F.col(item).cast("string"), F.col(value).cast("double")))
+    return out
+
+
 def date_bounds(df: DataFrame, cols: list[str] = ["booked_on", "arrival", "departure"]) -> DataFrame:
     """Minimum and maximum of each date column, plus an 'all' row across them."""
     aggs = []

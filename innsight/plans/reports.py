@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innsight.functions.labels import compact_number, occupancy_label, one_decimal
 from innsight.operators import mapping, reports
 from innsight.plans.common import clean_from, enriched_from, fresh_run_id, report_bookings, store_for
-from innsight.session import job_dir, materialize
+from innsight.session import job_dir
 from innsight.sources.stages import export_csv
 from innsight.sources.tables import read_csv, read_parquet, read_reservations
 
@@ -128,17 +128,7 @@ def executive_kpi_labels(spark: SparkSession, data_dir: str, selection: dict | N
 
 def executive_report(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
     """Headline figures and every breakdown of one selection, one row per section and item."""
-    chosen = materialize(_selected(spark, data_dir, selection or EXECUTIVE_SELECTION))
-    figures = reports.executive_kpis(chosen)
-    out = figures.select(F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
-                                             for c in figures.columns])).alias("_k")).select(F.lit("kpis").alias("section"), "_k.*")
-    out = out.union(reports.cancellation_rate(chosen).select(F.lit("kpis"), F.lit("pct_cancelled"), "pct_cancelled"))
-    for section, item, value in (
-            (reports.bookings_by_date, "booked_date", "bookings"), (reports.nights_by_room_type, "room_type_name", "mean_nights"),
-            (reports.revenue_by_room_type, "room_type_name", "revenue"), (reports.stay_length_histogram, "bucket", "stays"),
-            (reports.guest_composition, "kind", "persons"), (reports.bookings_by_country, "country", "bookings")):
-        out = out.union(section(chosen).select(F.lit(section.__name__), F.col(item).cast("string"), F.col(value).cast("double")))
-    return out
+    return reports.executive_report(_selected(spark, data_dir, selection or EXECUTIVE_SELECTION))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

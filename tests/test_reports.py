@@ -88,3 +88,16 @@ def test_compact_labels_round_like_exact_binary_values(spark):
     got = [r[0] for r in df.select(compact_number(F.col("x"))).collect()]
     assert got == [compact_py(v) for v in values]
     assert got[values.index(1250.0)] == "1.2K"
+
+
+@pytest.mark.parametrize("channels", [["DIRECTO", "PORTAL WEB"], [], ["no such channel"]])
+def test_executive_report_equals_its_single_reports(spark, small_dir, channels):
+    selection = {"date_col": "booked_on", "start": "2019-01-01", "end": "2019-12-31", "selections": {"channel_name": channels}}
+    found = {(r.section, r.item): r.value for r in rep.executive_report(spark, small_dir, selection).collect()}
+    expected = {("kpis", c): v for c, v in rep.executive_kpis(spark, small_dir, selection).first().asDict().items()}
+    expected["kpis", "pct_cancelled"] = rep.cancellation_rate(spark, small_dir, selection).first().pct_cancelled
+    for job, item, value in ((rep.bookings_by_date, "booked_date", "bookings"), (rep.nights_by_room_type, "room_type_name", "mean_nights"),
+                             (rep.revenue_by_room_type, "room_type_name", "revenue"), (rep.stay_length_histogram, "bucket", "stays"),
+                             (rep.guest_composition, "kind", "persons"), (rep.bookings_by_country, "country", "bookings")):
+        expected |= {(job.__name__, str(r[item])): r[value] for r in job(spark, small_dir, selection).collect()}
+    assert found == {k: pytest.approx(v) if v is not None else None for k, v in expected.items()}
