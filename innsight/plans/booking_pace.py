@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.operators.cleaning import clean_reservations
 from innsight.operators.ingest import latest_versions
 from innsight.operators.reports import CANCELLED_LABEL
-from innsight.operators.series import expand_stays
+from innsight.operators.series import expand_stays, stays_touching
+from innsight.plans.common import fresh_run_id, store_for
 from innsight.sources.tables import read_dimensions, read_reservations, read_table
 
 # What pace jobs read of a booking. Versions that tie on their change and load times are compared in this order.
@@ -85,6 +88,16 @@ def occupancy_rate_by_room_class(spark: SparkSession, data_dir: str) -> DataFram
             .withColumn("occupancy_rate", F.try_divide("occupied_rooms", "available_rooms")))
 
 
+def _known_states(raw: DataFrame, known_from: Column) -> DataFrame:
+    """The version of each booking that was the current one, from each date at which new rows of it are known: known_from, known_until, version."""
+    rest = [c for c in VERSION_COLUMNS if c not in ("last_changed_at", "loaded_at")]
+    # Ordered as versions are: a null change time is the oldest, and nulls are below any value.
+    version = F.struct("last_changed_at", "loaded_at", *rest)
+    by_date = raw.groupBy("booking_id", known_from.alias("known_from")).agg(F.max(version).alias("version"))
+    order = Window.partitionBy("booking_id").orderBy("known_from")
+    return by_date.select("known_from", F.max("version").over(order).alias("version"), F.lead("known_from").over(order).alias("known_until"))
+
+
 def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest nights on the books per coming month as known at every month start, and the change since the last one.
 
@@ -94,12 +107,7 @@ def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     _, statuses, _ = read_dimensions(spark, data_dir)
     raw = read_reservations(spark, data_dir).select(*VERSION_COLUMNS)
     known_from = F.add_months(F.trunc("loaded_at", "month"), 1)
-    rest = [c for c in VERSION_COLUMNS if c not in ("last_changed_at", "loaded_at")]
-    # Ordered as versions are: a null change time is the oldest, and nulls are below any value.
-    version = F.struct("last_changed_at", "loaded_at", *rest)
-    by_month = raw.groupBy("booking_id", known_from.alias("known_from")).agg(F.max(version).alias("version"))
-    order = Window.partitionBy("booking_id").orderBy("known_from")
-    states = by_month.select("known_from", F.max("version").over(order).alias("version"), F.lead("known_from").over(order).alias("known_until"))
+    states = _known_states(raw, known_from)
     stays = clean_reservations(states.select("version.*", "known_from", "known_until"),
                                columns=["property_id", "arrival", "nights", "guests", "status_id", "known_from", "known_until"])
     nights = expand_stays(_not_cancelled(stays, statuses), carry=["property_id", "guests", "known_from", "known_until"])
@@ -115,3 +123,64 @@ def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("property_id", following, "stay_month", F.lit(0), "guests"))
     return now.union(before).groupBy("property_id", "snapshot_date", "stay_month").agg(
         F.sum("now").cast("bigint").alias("guest_nights"), (F.sum("now") - F.sum("before")).cast("bigint").alias("pickup"))
+
+
+def pickup_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2019, 12, 1), days: int = 30, weeks: int = 13) -> DataFrame:
+    """Guests of each property for the coming nights: those on the books plus what usually still comes in.
+
+    What comes in for a night ``k`` days ahead is the mean, over the last ``weeks`` nights of the same weekday, of the
+    guests that each gained after it was ``k`` days ahead itself. Only rows loaded before ``as_of`` count. Each
+    state of a booking is expanded once, and adds to a night's figure on the dates between which it was current.
+    """
+    _, statuses, _ = read_dimensions(spark, data_dir)
+    day = F.lit(as_of.isoformat()).cast("date")
+    raw = read_reservations(spark, data_dir).select(*VERSION_COLUMNS).filter(F.to_date("loaded_at") < day)
+    # A row is known from the first midnight after it was loaded.
+    states = _known_states(raw, F.date_add(F.to_date("loaded_at"), 1))
+    columns = ["property_id", "arrival", "nights", "guests", "status_id", "known_from", "known_until"]
+    first, end = as_of - dt.timedelta(7 * weeks), as_of + dt.timedelta(days)
+    stays = stays_touching(clean_reservations(states.select("version.*", "known_from", "known_until"), columns=columns), first.isoformat(), end.isoformat())
+    nights = expand_stays(_not_cancelled(stays, statuses), carry=["property_id", "guests", "known_from", "known_until"]).filter(
+        F.col("stay_date").between(F.lit(first.isoformat()).cast("date"), F.lit((end - dt.timedelta(1)).isoformat()).cast("date")))
+
+    def held(at: Column) -> Column:
+        current = (F.col("known_from") <= at) & (F.col("known_until").isNull() | (F.col("known_until") > at))
+        return F.when(current, F.coalesce("guests", F.lit(0))).otherwise(0)
+
+    ahead = F.datediff("stay_date", day)
+    same_weekday = F.filter(F.sequence(F.lit(0), F.lit(days - 1)), lambda k: F.pmod(k - ahead, F.lit(7)) == 0)
+    dealt = nights.withColumn("ahead", F.explode(F.when(ahead >= 0, F.array(ahead)).otherwise(same_weekday)))
+    past = F.col("stay_date") < day
+    sums = dealt.groupBy("property_id", "ahead").agg(
+        F.sum(F.when(~past, held(day))).alias("on_books"), F.sum(F.when(past, held(day) - held(F.date_sub("stay_date", F.col("ahead"))))).alias("gained"))
+    coming = raw.select("property_id").distinct().select("property_id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead"))
+    known = coming.join(sums, ["property_id", "ahead"], "left").select(
+        "property_id", F.date_add(day, F.col("ahead")).alias("stay_date"), F.coalesce("on_books", F.lit(0)).cast("bigint").alias("on_books"),
+        (F.coalesce("gained", F.lit(0)) / F.lit(float(weeks))).alias("pickup"))
+    return store_for(spark, "pickup_forecast", data_dir).save(known.withColumn("guests", F.col("on_books") + F.col("pickup")), fresh_run_id(), "forecast")
+
+
+def revenue_per_available_room(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room nights sold, average nightly rate and revenue per available room for each property, month and currency.
+
+    A booking's fare is spread evenly over its nights. It gives one row for each month it touches, not one per night.
+    Amounts are not converted; a currency code counts in upper case without surrounding spaces, and an empty one as null.
+    """
+    _, statuses, _ = read_dimensions(spark, data_dir)
+    current = latest_versions(read_reservations(spark, data_dir).select(*VERSION_COLUMNS, "fare", "currency_code"))
+    bookings = clean_reservations(current, columns=["property_id", "arrival", "nights", "rooms", "fare", "status_id"], extra=["currency_code"]).filter("nights > 0")
+    first = F.to_date("arrival")
+    stays = _not_cancelled(bookings, statuses).select("*", first.alias("first"), F.date_add(first, F.col("nights")).alias("left"))
+    months = F.sequence(F.trunc("first", "month"), F.trunc(F.date_sub("left", 1), "month"), F.expr("interval 1 month"))
+    parts = stays.withColumn("month", F.explode(months))
+    here = F.datediff(F.least("left", F.add_months("month", 1)), F.greatest("first", "month"))
+    currency = F.nullif(F.upper(F.trim("currency_code")), F.lit(""))
+    sold = parts.groupBy("property_id", "month", currency.alias("currency")).agg(
+        F.sum(F.coalesce("rooms", F.lit(0)) * here).cast("bigint").alias("room_nights"),
+        F.sum(F.coalesce("fare", F.lit(0.0)) * here / F.col("nights")).alias("revenue"))
+    rooms = read_table(spark, data_dir, "room_inventory").groupBy("property_id").agg(F.sum("rooms").alias("rooms"))
+    available = (F.coalesce("rooms", F.lit(0)) * F.dayofmonth(F.last_day("month"))).cast("bigint")
+    ratio = lambda a, b: F.try_divide(F.col(a), F.nullif(F.col(b), F.lit(0)).cast("double"))
+    return (sold.join(rooms, "property_id", "left").withColumn("available_room_nights", available)
+            .select("property_id", "month", "currency", "room_nights", "revenue", ratio("revenue", "room_nights").alias("average_rate"),
+                    "available_room_nights", ratio("revenue", "available_room_nights").alias("revenue_per_available")))

@@ -102,3 +102,75 @@ def test_profiles_of_empty_and_large_values(spark):
         assert figures(none, ["a", "b"]).count() == 2
     assert profiling.correlation_matrix(none, ["a", "b"]).count() == 4
     assert profiling.approx_quantiles(none, ["a", "b"], [0.5, 0.9]).count() == 4
+
+
+def current_at(rows, when):
+    """The current version of each booking among (row, loaded) pairs known before a midnight."""
+    best = {}
+    for r in rows:
+        if r.loaded_at < dt.datetime.combine(when, dt.time()):
+            key = (r.last_changed_at is not None, r.last_changed_at, r.loaded_at)
+            if r.booking_id not in best or key > best[r.booking_id][0]:
+                best[r.booking_id] = key, r
+    return [r for _, r in best.values()]
+
+
+def test_pickup_forecast_against_snapshots(spark, tmp_path):
+    """Invented bookings that are entered, changed and cancelled at random, counted snapshot by snapshot."""
+    import random
+    draw, rows, as_of = random.Random(6), [], D(2019, 12, 1)
+    for i in range(260):
+        arrival = D(2019, 8, 20) + dt.timedelta(draw.randrange(150))
+        entered = dt.datetime.combine(arrival - dt.timedelta(draw.randrange(60)), dt.time(draw.choice([0, 9])))
+        for version in range(draw.choice([1, 1, 2, 3])):
+            loaded = entered + dt.timedelta(11 * version)
+            rows.append(booking(i, None, str(arrival), str(arrival + dt.timedelta(draw.randrange(1, 6))), str(loaded), status_id=draw.choice([1, 1, 1, 2]),
+                                adults=draw.choice([1, 2, 5, None]), property_id=1 + i % 2))
+    rows.append(booking(900, None, "2018-01-01", "2018-01-02", "2018-01-01", property_id=3))
+    rows.append(booking(901, None, "2019-12-05", "2019-12-07", "2019-12-01", property_id=4))
+    table = spark.createDataFrame(rows + rows[:9], RESERVATIONS)
+    table.write.parquet(f"{tmp_path}/reservations.parquet")
+    for name, schema, data in (("channels", "a long, b string, c string", []), ("statuses", "a long, b string, c string", [(2, "X", "RESERVACION CANCELADA")]),
+                               ("room_types", "a long, b string, c string, d int, e string", [])):
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    given = table.distinct().collect()
+
+    def held(prop, night, when):
+        return sum((r.adults or 0) for r in current_at(given, when)
+                   if r.property_id == prop and r.status_id != 2 and D.fromisoformat(r.arrival) <= night < D.fromisoformat(r.departure))
+
+    found = {(r.property_id, r.stay_date): r for r in pace.pickup_forecast(spark, str(tmp_path)).collect()}
+    assert found.keys() == {(p, as_of + dt.timedelta(k)) for p in (1, 2, 3) for k in range(30)}
+    for prop, k in ((1, 0), (1, 6), (2, 7), (1, 17), (2, 29), (3, 3)):
+        night = as_of + dt.timedelta(k)
+        like = [s for s in (as_of - dt.timedelta(n) for n in range(1, 92)) if s.weekday() == night.weekday()]
+        pickup = sum(held(prop, s, as_of) - held(prop, s, s - dt.timedelta(k)) for s in like) / 13
+        row = found[prop, night]
+        assert (row.on_books, row.pickup) == (held(prop, night, as_of), pytest.approx(pickup)) and row.guests == row.on_books + row.pickup
+
+
+def test_revenue_per_available_room(spark, small_dir):
+    """Months add up to what single nights give, and a stay's parts to its fare."""
+    from pyspark.sql import functions as F
+
+    from innsight.operators.cleaning import clean_reservations
+    from innsight.operators.ingest import latest_versions
+    from innsight.operators.series import expand_stays
+    from innsight.sources.tables import read_reservations
+    found = pace.revenue_per_available_room(spark, small_dir).collect()
+    stays = clean_reservations(latest_versions(read_reservations(spark, small_dir)), extra=["currency_code"]).join(
+        spark.read.parquet(f"{small_dir}/statuses.parquet").filter("status_name = 'RESERVACION CANCELADA'"), "status_id", "left_anti")
+    nights = expand_stays(stays.withColumn("fare", F.coalesce("fare", F.lit(0.0)) / F.nullif("nights", F.lit(0))), carry=["property_id", "rooms", "fare", "currency_code"])
+    expected, rooms = {}, {}
+    for r in nights.collect():
+        key = r.property_id, r.stay_date.replace(day=1), (r.currency_code or "").strip(" ").upper() or None
+        sold, revenue = expected.get(key, (0, 0.0))
+        expected[key] = sold + (r.rooms or 0), revenue + r.fare
+    for r in spark.read.parquet(f"{small_dir}/room_inventory.parquet").collect():
+        rooms[r.property_id] = rooms.get(r.property_id, 0) + (r.rooms or 0)
+    assert {(r.property_id, r.month, r.currency): (r.room_nights, r.revenue) for r in found} == {k: (n, pytest.approx(v)) for k, (n, v) in expected.items()}
+    for r in found:
+        days = ((r.month + dt.timedelta(31)).replace(day=1) - r.month).days
+        assert r.available_room_nights == rooms.get(r.property_id, 0) * days
+        assert r.average_rate == (pytest.approx(r.revenue / r.room_nights) if r.room_nights else None)
+        assert r.revenue_per_available == (pytest.approx(r.revenue / r.available_room_nights) if r.available_room_nights else None)
