@@ -49,18 +49,6 @@ def cast_identifiers(df: DataFrame, cols: list[str] | None = None, prefix: str =
     return df.withColumns({c: F.col(c).cast("bigint").cast("string") for c in targets})
 
 
-def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
-            dtype: str | None = None) -> DataFrame:
-    """Keep listed columns, drop listed columns, or keep the columns of one simple type."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop is not None:
-        df = df.drop(*drop)
-    if dtype is not None:
-        df = df.select(*[f.name for f in df.schema.fields if f.dataType.simpleString() == dtype])
-    return df
-
-
 def fill_from(df: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
     """Fill nulls of each column from its fallback column; zero is a value and is kept."""
     return df.withColumns({c: F.coalesce(F.col(c), F.col(f)) for c, f in fallbacks.items()})
@@ -80,25 +68,6 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def resolve_same_day(df: DataFrame, status: int = DAY_USE_STATUS) -> DataFrame:
-    """A 0-night day-use booking with guests becomes 1 night (departure unchanged); other 0-night rows go."""
-    same_day = _true(F.col("nights") == 0)
-    promoted = same_day & _true(F.col("status_id") == status) & _true(F.col("guests") > 0)
-    return (df.filter(~same_day | promoted)
-              .withColumn("nights", F.when(promoted, F.lit(1)).otherwise(F.col("nights"))))
-
-
-def filter_ordered(df: DataFrame, start: str = "arrival", end: str = "departure") -> DataFrame:
-    """Keep rows whose start is not after their end; null dates drop."""
-    return df.filter(F.col(start) <= F.col(end))
-
-
-def clamp_negative(df: DataFrame, cols: list[str] = ["fare"]) -> DataFrame:
-    """Negative values become 0; null stays null (``greatest`` would turn null into 0)."""
-    return df.withColumns({c: F.when(F.col(c) < 0, F.lit(0).cast(df.schema[c].dataType)).otherwise(F.col(c))
-                           for c in cols})
-
-
 def prepare_counts(df: DataFrame) -> DataFrame:
     """The count and date steps of cleaning, without dropping any row."""
     df = fill_from(df, {"adults": "alt_adults", "minors": "alt_minors"})
@@ -119,8 +88,7 @@ def clean_reservations(raw: DataFrame, keys: list[str] | None = None, extra: lis
     The row filter is applied as a generator (each kept row becomes a one-element array that is
     exploded). A plain filter would be pushed below the projections with the date parsing inlined
     into its condition, parsing every date text several times per row; the generator keeps the
-    parse to once per text. :func:`resolve_same_day` and :func:`filter_ordered` are the same rules
-    as separate steps.
+    parse to once per text.
     """
     df = prepare_counts(raw)
     same_day = _true(F.col("nights") == 0)

@@ -78,16 +78,12 @@ def cyclical_encode(df: DataFrame, col: str, period: int) -> DataFrame:
 
 def calendar_features(df: DataFrame, date: str = "stay_date") -> DataFrame:
     """weekday (Monday 0), month, day of year, weekend flag, and their sine/cosine encodings."""
-    wd = F.weekday(F.col(date))
-    mo = F.month(F.col(date))
-    two_pi = 2 * math.pi
-    return df.withColumns({
-        "weekday": wd.cast("int"), "month": mo.cast("int"),
+    days = df.withColumns({
+        "weekday": F.weekday(F.col(date)).cast("int"), "month": F.month(F.col(date)).cast("int"),
         "day_of_year": F.dayofyear(F.col(date)).cast("int"),
-        "is_weekend": (wd >= 5).cast("int"),
-        "weekday_sin": F.sin(F.lit(two_pi) * wd / 7), "weekday_cos": F.cos(F.lit(two_pi) * wd / 7),
-        "month_sin": F.sin(F.lit(two_pi) * mo / 12), "month_cos": F.cos(F.lit(two_pi) * mo / 12),
+        "is_weekend": (F.weekday(F.col(date)) >= 5).cast("int"),
     })
+    return cyclical_encode(cyclical_encode(days, "weekday", 7), "month", 12)
 
 
 FEATURE_TABLE_COLUMNS = ["weekday", "month", "day_of_year", "is_weekend", "weekday_sin", "weekday_cos",

@@ -41,19 +41,18 @@ def new_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
     return candidates.join(existing, cond, "left_anti")
 
 
-# Columns by which versions with equal change and load times are told apart, before all others.
-TIE_ORDER = ["property_id", "booked_on", "arrival", "departure", "adults", "minors", "rooms", "room_type_id", "channel_id", "status_id",
-             "alt_adults", "alt_minors", "fare", "currency_code"]
+# Columns by which rows of one version that were loaded together are told apart, before all others.
+VERSION_ORDER = ["property_id", "booked_on", "arrival", "departure", "adults", "minors", "rooms", "room_type_id", "channel_id", "status_id",
+                 "alt_adults", "alt_minors", "fare"]
 
 
-def _row_order(df: DataFrame) -> Column:
+def _row_order(df: DataFrame, first: list[str] = []) -> Column:
     """Latest version first: a known change time beats none, then the later change, then the later load.
 
-    Remaining ties between differing rows go to the greatest row, comparing first the columns of TIE_ORDER,
-    then the others (null below any value), so the choice never depends on arrival or batch order.
+    Remaining ties between differing rows go to the greatest row, comparing the columns of ``first``, then the
+    others in table order (null below any value), so the choice never depends on arrival or batch order.
     """
-    rest = [c for c in TIE_ORDER if c in df.columns]
-    rest += [c for c in df.columns if c not in ("last_changed_at", "loaded_at", *TIE_ORDER)]
+    rest = [*first, *[c for c in df.columns if c not in ("last_changed_at", "loaded_at", *first)]]
     return F.struct(F.col("last_changed_at").isNotNull().alias("known"), F.col("last_changed_at").alias("changed"),
                     F.col("loaded_at").alias("loaded"), *[F.col(c).alias(f"_t{i}") for i, c in enumerate(rest)])
 
@@ -116,11 +115,11 @@ def refresh_occupancy(occupancy: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Every version of every booking: one row per booking id and change time. Idempotent and order-independent.
 
-    Rows of one version that differ are settled by load time, then by the order of :func:`latest_versions`.
+    Rows of one version that differ are settled by load time, then by the columns of VERSION_ORDER.
     """
     rows = batch if history is None else history.unionByName(batch)
     cols = rows.columns
-    versions = rows.groupBy("booking_id", F.col("last_changed_at").alias("_changed")).agg(F.max_by(F.struct(*cols), _row_order(rows)).alias("_row"))
+    versions = rows.groupBy("booking_id", F.col("last_changed_at").alias("_changed")).agg(F.max_by(F.struct(*cols), _row_order(rows, VERSION_ORDER)).alias("_row"))
     return versions.select("_row.*")
 
 

@@ -43,13 +43,6 @@ def enrich(bookings: DataFrame, channels: DataFrame, statuses: DataFrame, room_t
     return out.select(*bookings.columns, *ENRICH_COLUMNS)
 
 
-def keep_top_groups(df: DataFrame, key: str, k: int = 5) -> DataFrame:
-    """Rows of the ``k`` key values with most rows (ties by key ascending), as a semi join."""
-    top = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
-             .orderBy(F.desc("count"), F.asc(key)).limit(k).select(key))
-    return df.join(F.broadcast(top), on=key, how="left_semi")
-
-
 def map_codes(df: DataFrame, col: str, mapping: dict, label: str) -> DataFrame:
     """Label codes through a literal mapping; rows whose code is unmapped or null are dropped."""
     spark = df.sparkSession

@@ -150,9 +150,8 @@ def bookings_by_date(df: DataFrame) -> DataFrame:
 
 def nights_by_room_type(df: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` room types with the highest mean nights, ties by name."""
-    return (df.filter(F.col("room_type_name").isNotNull()).groupBy("room_type_name")
-              .agg(F.avg("nights").alias("mean_nights"))
-              .orderBy(F.desc_nulls_last("mean_nights"), F.asc("room_type_name")).limit(k))
+    means = df.filter(F.col("room_type_name").isNotNull()).groupBy("room_type_name").agg(F.avg("nights").alias("mean_nights"))
+    return top_k(means, [F.desc_nulls_last("mean_nights"), F.asc("room_type_name")], k)
 
 
 def revenue_by_room_type(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.labels import compact_number, occupancy_label, one_decimal
 from innsight.operators import mapping, reports
+from innsight.operators.cleaning import cast_identifiers
 from innsight.plans.common import clean_from, enriched_from, fresh_run_id, report_bookings, store_for
 from innsight.session import job_dir
 from innsight.sources.stages import export_csv
@@ -163,8 +164,7 @@ def load_report_table(spark: SparkSession, data_dir: str, uri: str | None = None
         store.save(enriched_from(spark, data_dir), run, "enriched")
         uri = store.completed(run)["enriched"]
     table = read_parquet(spark, uri, require_rows=True, name="enriched reservations")
-    table = table.withColumns({c: F.col(c).cast("bigint").cast("string") for c in REPORT_ID_COLUMNS})
-    return table.select("booking_id", "property_id", "room_type_id", "channel_id", "country_id",
+    return cast_identifiers(table, REPORT_ID_COLUMNS).select("booking_id", "property_id", "room_type_id", "channel_id", "country_id",
                         "package_id", "agency_id", "status_id", "fare")
 
 

@@ -130,3 +130,11 @@ def test_exact_quantiles_number_values_across_ranges(spark):
     found = profiling.exact_quantiles(df, ["a", "b"], shares).collect()
     expected = np.quantile([v for v in values if v is not None], list(shares.values()))
     assert [r.column_name for r in found] == ["a"] and np.allclose([found[0][name] for name in shares], expected)
+
+
+def test_profile_writes_numbers_in_plain_digits(spark):
+    """Whole floating-point numbers keep one decimal place, so that they can be told from integers."""
+    from innsight.operators import profiling
+    df = spark.createDataFrame([(350.0, 7, 1e15), (0.25, 7, 1e-7)], "a double, b long, c double")
+    rows = {r.column_name: (r.min_text, r.max_text) for r in profiling.profile(df).collect()}
+    assert rows == {"a": ("0.25", "350.0"), "b": ("7", "7"), "c": ("0.0000001", "1000000000000000.0")}
