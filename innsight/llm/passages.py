@@ -12,35 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.common import WORD, map_rows
-from innsight.llm.recurring import Units, marked, recurring_runs, shard_of
-from innsight.llm.windows import rolling, word_codes
+from innsight.llm.recurring import Units, marked, recurring_runs
 
 LENGTH, GRAM = 35, 8
-# Stretches compiled into one automaton.
-AUTOMATON_STRETCHES = 1500
+# Words compiled into one automaton.
+AUTOMATON_WORDS = 100_000
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
-def _phrases(written: str, words: list[str], shard: int, shards: int, length: int) -> list[str]:
-    """The windows of a stretch that this shard judges, one character for each word."""
-    windows = [written[i:i + length] for i in range(len(written) - length + 1)]
-    if shards == 1:
-        return windows
-    return [w for w, own in zip(windows, shard_of(rolling(word_codes(words), length), shards) == shard) if own]
-
-
 def locate_phrases(length: int):
     """Confirm the phrases of ``length`` words that recur and find every place where they stand."""
     def found(stretches: list[tuple]) -> Iterator[tuple]:
         letters: dict[str, str] = {}
         written, counts = [], Counter()
-        for *_, shard, shards, _, n, part in stretches:
-            words = part.decode().split(" ")
+        for _, _, n, words in stretches:
             # Each word gets a character of its own; surrogates are left out.
             text = "".join([letters.setdefault(w, chr(len(letters) + (1 if len(letters) < 0xD7FF else 0x801))) for w in words])
             written.append(text)
-            for phrase in _phrases(text, words, shard, shards, length):
-                counts[phrase] += n
+            for i in range(len(text) - length + 1):
+                counts[text[i:i + length]] += n
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for phrase, n in counts.items():
             if n > 1:
@@ -48,7 +38,7 @@ def locate_phrases(length: int):
         if not len(automaton):
             return
         automaton.make_automaton()
-        for (anchor, _, _, stretch, _, _), text in zip(stretches, written):
+        for (anchor, stretch, *_), text in zip(stretches, written):
             start = stop = -1
             for end, _ in automaton.iter(text):
                 if end + 1 - length > stop:
@@ -60,12 +50,14 @@ def locate_phrases(length: int):
                 yield anchor, stretch, start, stop
 
     def rows(stretches: Iterator[tuple]) -> Iterator[tuple]:
-        held: list[tuple] = []
-        for _, group in groupby(stretches, key=lambda s: s[:2]):
-            held += group
-            if len(held) >= AUTOMATON_STRETCHES:
+        held, size = [], 0
+        for _, group in groupby(stretches, key=lambda s: s[0]):
+            for anchor, stretch, n, part in group:
+                held.append((anchor, stretch, n, part.decode().split(" ")))
+                size += len(held[-1][-1])
+            if size >= AUTOMATON_WORDS:
                 yield from found(held)
-                held = []
+                held, size = [], 0
         if held:
             yield from found(held)
 

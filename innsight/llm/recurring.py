@@ -7,16 +7,18 @@ least hash inside it. Equal windows have equal anchors, so:
 1. every text lists its anchors, each with the stretch of text that its windows cover;
 2. anchors found once are dropped, which leaves little more than the repeated text itself;
 3. equal stretches are counted, and one copy of each is fetched from a document that has it;
-4. the stretches of an anchor meet in one shard, where a ``locate`` function finds recurring windows;
+4. the stretches of an anchor meet in one task, where a ``locate`` function finds recurring windows;
 5. what it finds goes back to every document that has the stretch.
 
-An anchor with very many different stretches is split over shards by the windows' own hashes.
+A common phrase can be the anchor of very many different stretches. These are then treated as texts of
+their own, with longer anchors that tell them apart, and so on until few share one: at the latest when
+anchors are as long as windows, since all stretches of such an anchor are equal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,8 +28,11 @@ from innsight.llm.common import WORD, map_rows, stored
 from innsight.llm.windows import mixed, rolling, word_codes
 
 PLACE_BITS = np.uint64(28)
-# Stretches of one anchor that share a shard; with more, its windows are dealt over several.
-SHARD_STRETCHES = 2000
+# Units in the different stretches of one anchor that one task takes together; with more, anchors get longer.
+GROUP_UNITS = 200_000
+# Windows of a stretch, in window lengths; only texts that repeat a phrase over and over reach this.
+LONGEST_STRETCH = 4
+LOCATED = "anchor bigint, stretch bigint, start int, stop int"
 _BASE = 0xD1342543DE82EF95
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -40,7 +45,10 @@ class Units:
     gram: int
     words: bool
 
-    def split(self, text: str | None) -> list[str] | bytes:
+    def split(self, text: str | bytes | None) -> list[str] | bytes:
+        """The units of a text, or of units that were joined before."""
+        if isinstance(text, bytes):
+            return text.decode().split(" ") if self.words else text
         return WORD.findall(text or "") if self.words else (text or "").encode()
 
     def join(self, units: list[str] | bytes) -> bytes:
@@ -49,6 +57,11 @@ class Units:
     def codes(self, units: list[str] | bytes) -> np.ndarray:
         return word_codes(units) if self.words else _BYTE_CODES[np.frombuffer(units, np.uint8)]
 
+    def with_longer_anchors(self) -> Units:
+        """Anchors half way to the length of windows; as long as these if that is near."""
+        missing = self.length - self.gram
+        return replace(self, gram=self.length if 4 * missing < self.length else self.gram + (missing + 1) // 2)
+
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Least value of every ``width`` neighbours, from running minima of blocks in both directions."""
@@ -68,73 +81,83 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def anchors(codes: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
-    """Anchor hash, stretch hash, first unit and end of the stretch, for each anchor of one text."""
+    """Anchor hash, stretch hash, first unit, end and number of the anchor's places, for each stretch of one text."""
     n = len(codes)
     if n < units.length:
-        none = np.empty(0, np.uint64)
-        return none, none, none, none
+        return (np.empty(0, np.uint64),) * 5
     grams = rolling(codes, units.gram)
     low = np.uint64((1 << int(PLACE_BITS)) - 1)
     ranked = (grams & ~low) | (np.arange(len(grams), dtype=np.uint64) & low)
     least = _sliding_min(ranked, units.length - units.gram + 1)
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    last = np.append(first[1:], len(least)) - 1
-    place = first + ((least[first] - first.astype(np.uint64)) & low).astype(np.int64)
-    end = last + units.length
+    window = np.arange(len(least))
+    place = window + ((least - window.astype(np.uint64)) & low).astype(np.int64)
+    anchor, moved = grams[place], np.append(True, place[1:] != place[:-1])
+    other = np.append(True, anchor[1:] != anchor[:-1])
+    since = window - np.maximum.accumulate(np.where(other, window, 0))
+    first = np.flatnonzero(other | (since % (LONGEST_STRETCH * units.length) == 0))
+    moved[first] = True
+    end = np.append(first[1:], len(least)) - 1 + units.length
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(_BASE, n))])
     stretch = (sums[end] - sums[first]) * _powers(pow(_BASE, -1, 1 << 64), n)[first]
-    return grams[place], mixed(stretch ^ (end - first).astype(np.uint64)), first, end
+    return anchor[first], mixed(stretch ^ (end - first).astype(np.uint64)), first, end, np.add.reduceat(moved.astype(np.int64), first)
 
 
-def _anchor_rows(docs: DataFrame, units: Units) -> DataFrame:
-    def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in texts:
-            found = anchors(units.codes(units.split(text)), units)
-            for anchor, stretch, first, end in zip(found[0].view(np.int64).tolist(), found[1].view(np.int64).tolist(), found[2].tolist(), found[3].tolist()):
-                yield doc_id, anchor, stretch, first, end
+def _anchor_rows(texts: DataFrame, units: Units) -> DataFrame:
+    def rows(given: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, n, text in given:
+            anchor, stretch, first, end, places = anchors(units.codes(units.split(text)), units)
+            for row in zip(anchor.view(np.int64).tolist(), stretch.view(np.int64).tolist(), first.tolist(), end.tolist(), places.tolist()):
+                yield doc_id, n, *row
 
-    return map_rows(docs.select("doc_id", "text"), rows, "doc_id bigint, anchor bigint, stretch bigint, first int, end int")
+    return map_rows(texts.select("doc_id", "n", "text"), rows, "doc_id bigint, n bigint, anchor bigint, stretch bigint, first int, end int, places int")
 
 
-def _stretch_texts(docs: DataFrame, stretches: DataFrame, units: Units) -> DataFrame:
-    """Fetch each stretch from the document that carries it, once for every shard that needs it."""
+def _stretch_texts(texts: DataFrame, stretches: DataFrame, units: Units) -> DataFrame:
+    """Fetch each stretch from the text that carries it."""
     wanted = stretches.groupBy("carrier.doc_id").agg(
-        F.collect_list(F.struct("anchor", "stretch", "n", "shards", "carrier.first", "carrier.end")).alias("wanted")).withColumnRenamed("doc_id", "_id")
-    carriers = docs.join(wanted, F.col("doc_id") == F.col("_id")).select("text", "wanted")
+        F.collect_list(F.struct("anchor", "stretch", "n", "carrier.first", "carrier.end")).alias("wanted")).withColumnRenamed("doc_id", "_id")
+    carriers = texts.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("text", "wanted")
 
     def rows(given: Iterator[tuple]) -> Iterator[tuple]:
         for text, stretches in given:
             parts = units.split(text)
             for s in stretches:
-                part = parts[s["first"]:s["end"]]
-                shards = {0} if s["shards"] == 1 else set(shard_of(rolling(units.codes(part), units.length), s["shards"]).tolist())
-                for shard in shards:
-                    yield s["anchor"], shard, s["shards"], s["stretch"], s["n"], units.join(part)
+                yield s["anchor"], s["stretch"], s["n"], units.join(parts[s["first"]:s["end"]])
 
-    return map_rows(carriers, rows, "anchor bigint, shard int, shards int, stretch bigint, n bigint, part binary", chunk=200)
+    return map_rows(carriers, rows, "anchor bigint, stretch bigint, n bigint, part binary", chunk=200)
 
 
-def shard_of(windows: np.ndarray, shards: int) -> np.ndarray:
-    return (windows >> np.uint64(20)).astype(np.int64) % shards
+def _covered_runs(texts: DataFrame, units: Units, locate: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """Runs that recurring windows cover, as rows (doc_id, first, end), in texts of which there are ``n`` copies each."""
+    found = stored(_anchor_rows(texts, units), "anchors")
+    # Written before the join, so that Spark can split an anchor that holds much of all text.
+    again = stored(found.groupBy("anchor").agg(F.sum(F.col("n") * F.col("places")).alias("times")).filter("times > 1").select(F.col("anchor").alias("_anchor")),
+                   "recurring-anchors")
+    repeated = stored(found.join(again, F.col("anchor") == F.col("_anchor"), "left_semi"), "repeated-anchors")
+    stretches = stored(repeated.groupBy("anchor", "stretch").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "first", "end")).alias("carrier")), "stretches")
+    crowded = stored(stretches.groupBy("anchor").agg(F.sum(F.col("carrier.end") - F.col("carrier.first")).alias("units"), F.count(F.lit(1)).alias("stretches"))
+                     .filter((F.col("units") > GROUP_UNITS) & (F.col("stretches") > 1)).select(F.col("anchor").alias("_anchor")), "crowded-anchors")
+    is_crowded = F.col("anchor") == F.col("_anchor")
+    together = _stretch_texts(texts, stretches.join(crowded, is_crowded, "left_anti"), units).repartition("anchor").sortWithinPartitions("anchor")
+    located = stored(map_rows(together, locate, LOCATED), "located")
+    if units.gram < units.length and not crowded.isEmpty():
+        parts = _stretch_texts(texts, stretches.join(crowded, is_crowded, "left_semi"), units)
+        parts = stored(parts.select(F.monotonically_increasing_id().alias("doc_id"), "anchor", "stretch", "n", F.col("part").alias("text")), "crowded-stretches")
+        inside = _covered_runs(parts, units.with_longer_anchors(), locate).withColumnRenamed("doc_id", "_id")
+        located = located.union(parts.join(inside, F.col("doc_id") == F.col("_id")).select("anchor", "stretch", F.col("first").alias("start"), F.col("end").alias("stop")))
+    return repeated.join(located, ["anchor", "stretch"]).select(
+        "doc_id", (F.col("first") + F.col("start")).alias("first"), (F.col("first") + F.col("stop")).alias("end"))
 
 
 def recurring_runs(docs: DataFrame, units: Units, locate: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
     """The units of each document that recurring windows cover: doc_id and runs of (first, end).
 
-    ``docs`` has a unique doc_id. ``locate`` gets the rows (anchor, shard, shards, stretch, n, part) of a
-    partition, those of an anchor's shard next to each other, and yields (anchor, stretch, first, end)
-    for covered runs within a stretch. Documents without recurring windows have no row.
+    ``docs`` has a unique doc_id. ``locate`` gets the rows (anchor, stretch, n, part) of a partition, those
+    of an anchor next to each other, and yields (anchor, stretch, first, end) for covered runs within a
+    stretch. Documents without recurring windows have no row.
     """
-    found = stored(_anchor_rows(docs, units), "anchors")
-    again = found.groupBy("anchor").count().filter("count > 1").select(F.col("anchor").alias("_anchor"))
-    repeated = stored(found.join(again, F.col("anchor") == F.col("_anchor"), "left_semi"), "repeated-anchors")
-    stretches = stored(repeated.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "end")).alias("carrier")), "stretches")
-    variants = stretches.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARD_STRETCHES).cast("int").alias("shards"))
-    parts = _stretch_texts(docs, stretches.join(variants, "anchor"), units)
-    sharded = parts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    located = stored(map_rows(sharded, locate, "anchor bigint, stretch bigint, start int, stop int"), "located")
-    return (repeated.join(located, ["anchor", "stretch"])
-            .groupBy("doc_id").agg(F.collect_set(F.struct((F.col("first") + F.col("start")).alias("first"), (F.col("first") + F.col("stop")).alias("end"))).alias("runs")))
+    texts = docs.select("doc_id", F.lit(1).cast("bigint").alias("n"), "text")
+    return _covered_runs(texts, units, locate).groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
 
 
 def marked(runs: list | None, n: int) -> np.ndarray:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.common import map_rows
-from innsight.llm.recurring import Units, marked, recurring_runs, shard_of
+from innsight.llm.recurring import Units, marked, recurring_runs
 from innsight.llm.suffix_order import suffix_order
-from innsight.llm.windows import covered, rolling
+from innsight.llm.windows import covered
 
 LENGTH, GRAM = 400, 200
 # Bytes whose suffixes are ordered at a time; Spark's sort brings what belongs together and holds the rest on disk.
@@ -26,10 +26,8 @@ def runs_of(inside: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def locate_strings(units: Units):
-    """Find the places covered by strings of ``units.length`` bytes that start twice or more."""
-    length = units.length
-
+def locate_strings(length: int):
+    """Find the places covered by strings of ``length`` bytes that start twice or more."""
     def found(stretches: list[tuple]) -> Iterator[tuple]:
         sizes = np.array([len(s[-1]) + 1 for s in stretches])
         ends = np.cumsum(sizes)
@@ -37,21 +35,18 @@ def locate_strings(units: Units):
         text = np.frombuffer(joined, np.uint8).astype(np.int64) + 2
         text[ends - 1] = 1
         own = np.ones(len(text), bool)
-        for end, size, (_, shard, shards, *_, part) in zip(ends.tolist(), sizes.tolist(), stretches):
+        for end in ends.tolist():
             own[end - length:end] = False
-            if shards > 1:
-                start = end - size
-                own[start:end - length] = shard_of(rolling(units.codes(part), length), shards) == shard
         order = np.array(suffix_order(np.append(text, 0)))[1:]
         order = order[own[order]].tolist()
-        copies = np.repeat([s[4] for s in stretches], sizes).tolist()
+        copies = np.repeat([s[2] for s in stretches], sizes).tolist()
         recurs = np.zeros(len(text), bool)
         for i in order:
             recurs[i] = copies[i] > 1
         for i, j in zip(order, order[1:]):
             if joined[i:i + length] == joined[j:j + length]:
                 recurs[i] = recurs[j] = True
-        for end, size, (anchor, _, _, stretch, *_) in zip(ends.tolist(), sizes.tolist(), stretches):
+        for end, size, (anchor, stretch, *_) in zip(ends.tolist(), sizes.tolist(), stretches):
             starts = recurs[end - size:end - length]
             if starts.any():
                 for run in runs_of(covered(starts, length, size - 1)):
@@ -59,11 +54,11 @@ def locate_strings(units: Units):
 
     def rows(stretches: Iterator[tuple]) -> Iterator[tuple]:
         held, size = [], 0
-        for _, group in groupby(stretches, key=lambda s: s[:2]):
+        for _, group in groupby(stretches, key=lambda s: s[0]):
             group = list(group)
-            if len(group) == 1 and group[0][2] == 1:
+            if len(group) == 1 and group[0][2] > 1:
                 # Every document with this anchor has the same text around it.
-                yield group[0][0], group[0][3], 0, len(group[0][-1])
+                yield *group[0][:2], 0, len(group[0][-1])
                 continue
             held += group
             size += sum(len(s[-1]) for s in group)
@@ -85,7 +80,7 @@ def drop_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text counts as an empty one. ``doc_id`` must be unique; extra columns are ignored.
     """
     units = Units(length, max(length // 2, 1), words=False)
-    runs = recurring_runs(docs, units, locate_strings(units)).withColumnRenamed("doc_id", "_id")
+    runs = recurring_runs(docs, units, locate_strings(length)).withColumnRenamed("doc_id", "_id")
 
     def cut(given: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, runs in given:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from innsight.llm import fingerprints, lm_scoring, main_text, merge_dropout, mixing, near_duplicates, passages, repeated_strings, repetition, token_counts
 from innsight.llm.bag_minhash import signatures
 from innsight.llm.fingerprints import SAMPLES, fingerprint, fingerprint_columns
+from innsight.llm.recurring import Units, anchors
 from innsight.llm.suffix_order import suffix_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,10 +80,44 @@ def test_recurring_strings_match_plain_search(docs, empty):
     assert repeated_strings.drop_strings(empty).count() == 0
 
 
-def test_stretches_dealt_over_shards_give_the_same(docs, monkeypatch):
+def test_longer_anchors_give_the_same(docs, monkeypatch):
     whole = {r.doc_id: r.n_removed for r in passages.drop_passages(docs).collect()}
-    monkeypatch.setattr("innsight.llm.recurring.SHARD_STRETCHES", 1)
+    cut = {r.doc_id: r.kept_sha256 for r in repeated_strings.drop_strings(docs, length=40).collect()}
+    monkeypatch.setattr("innsight.llm.recurring.GROUP_UNITS", 1)
     assert {r.doc_id: r.n_removed for r in passages.drop_passages(docs).collect()} == whole
+    assert {r.doc_id: r.kept_sha256 for r in repeated_strings.drop_strings(docs, length=40).collect()} == cut
+
+
+def test_phrase_with_a_hundred_thousand_contexts(spark, monkeypatch):
+    # Made-up texts: one phrase stands in each, between words that no other text has; every thousandth text comes twice.
+    sizes = spark.sparkContext.accumulator(0)
+    made = spark.range(100_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.concat_ws("x", F.col("id"), i)),
+                    F.lit(" ".join(f"common{i}" for i in range(12))),
+                    F.transform(F.sequence(F.lit(40), F.lit(79)), lambda i: F.concat_ws("x", F.col("id"), i))).alias("text"))
+    docs = made.union(made.filter("doc_id % 1000 = 0").withColumn("doc_id", F.col("doc_id") + 100_000))
+    locate = passages.locate_phrases
+
+    def bounded(length):
+        def rows(stretches):
+            anchor, words = None, 0
+            for row in stretches:
+                anchor, words = row[0], (words if row[0] == anchor else 0) + row[-1].count(b" ") + 1
+                sizes.add(words > 200_000)
+                yield row
+
+        return lambda stretches: locate(length)(rows(stretches))
+
+    monkeypatch.setattr(passages, "locate_phrases", bounded)
+    removed = passages.drop_passages(docs).groupBy("n_removed").count().collect()
+    assert {r.n_removed: r["count"] for r in removed} == {0: 99_900, 92: 200} and sizes.value == 0
+
+
+def test_monotonous_text_has_few_stretches():
+    units = Units(40, 20, words=False)
+    found = anchors(units.codes(b"a" * 100_000), units)
+    assert len(found[0]) < 700 and found[4].sum() == 100_000 - 39
 
 
 def test_suffix_order():
