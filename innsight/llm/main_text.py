@@ -16,7 +16,10 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # Formulas are part of the sentence around them.
 INLINE |= set("math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
               "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
-SILENT = set("script style noscript template head title svg iframe object select textarea button".split())
+# Ruby notes, labels, drawings, scripts and form fields can stand within a sentence too.
+INLINE |= set("ruby rb rp rt rtc label output meter progress picture audio video canvas map object slot data "
+              "svg script style noscript template iframe select option optgroup textarea button datalist".split())
+SILENT = set("script style noscript template head title svg iframe select textarea button datalist rp".split())
 # All that can stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSED_BY_BLOCK = {"p"}
@@ -57,7 +60,7 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag not in INLINE:
+        if tag not in INLINE and not self.silent:
             self.finish_block()
             if self.open and (self.open[-1][0] in CLOSED_BY_BLOCK or self.open[-1][0] == tag in CLOSED_BY_SAME):
                 self._close(self.open[-1][0])
@@ -78,8 +81,10 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if any(t == tag for t, _, _ in self.open):
-            if tag not in INLINE:
+        place = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if place is not None:
+            # What is not shown, such as an icon's parts, can't end a block either.
+            if tag not in INLINE and not (self.silent and any(t in SILENT for t, _, _ in self.open[:place])):
                 self.finish_block()
             self._close(tag)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.llm.common import WORD_PATTERN, stored
+from innsight.llm.common import WORD_PATTERN, free_name, stored
 
 # Hash ranges that a source's documents are dealt to, so that no window holds a whole source.
 SLOTS = 4096
@@ -80,10 +80,12 @@ def mix_sources(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = (5.
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: each document as many times as it is repeated.
 
-    ``copy`` numbers the copies of a document from 1.
-    Rows that share a ``doc_id`` are all repeated as often as the most repeated of them.
+    ``copy`` numbers the copies of a document from 1; a column of ``docs`` with that name keeps it, and the
+    number stands in ``_copy``. Rows that share a ``doc_id`` are all repeated as often as the most repeated
+    of them.
     """
-    repeats = (mix_sources(docs, **options).filter("repeats > 0").groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.max("repeats").cast("int").alias("_repeats")))
-    taken = docs.join(repeats, F.col("doc_id") == F.col("_id"))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns, "copy")
+    own, times, copy = (free_name(docs, name) for name in ("_id", "_repeats", "copy"))
+    repeats = (mix_sources(docs, **options).filter("repeats > 0").groupBy(F.col("doc_id").alias(own))
+               .agg(F.max("repeats").cast("int").alias(times)))
+    taken = docs.join(repeats, F.col("doc_id") == F.col(own))
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(copy))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.bag_minhash import signatures
-from innsight.llm.common import WORD, map_rows, stored
+from innsight.llm.common import WORD, free_name, map_rows, stored
 from innsight.llm.components import components
 from innsight.llm.windows import mixed, rolling, word_codes
 
@@ -166,5 +166,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose document is the first of its group."""
-    kept = near_duplicate_groups(docs).filter("doc_id = group_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    own = free_name(docs, "_id")
+    kept = near_duplicate_groups(docs).filter("doc_id = group_id").select(F.col("doc_id").alias(own))
+    return docs.join(kept, F.col("doc_id") == F.col(own), "left_semi")

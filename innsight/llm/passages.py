@@ -11,7 +11,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.common import WORD, map_rows
+from innsight.llm.common import WORD, free_name, map_rows
 from innsight.llm.recurring import Units, marked, recurring_runs
 
 LENGTH, GRAM = 35, 8
@@ -67,12 +67,14 @@ def locate_phrases(length: int):
 def drop_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut from every text the words covered by a run of ``length`` words that also starts elsewhere.
 
-    Returns all columns of ``docs`` with the shortened ``text``, and adds n_words and n_removed. Every
+    Returns all columns of ``docs`` with the shortened ``text``, and adds n_words and n_removed; where
+    ``docs`` has a column of that name, it stays and the count's name begins with an underscore. Every
     copy of a passage goes, the first one too, and runs are judged on the texts as given. Kept words keep
     the white space behind them; a text without recurring runs, null included, stays as it is. ``doc_id``
     must be unique: rows that share one are cut alike.
     """
-    runs = recurring_runs(docs, Units(length, min(GRAM, length), words=True), locate_phrases(length))
+    own, found, words, removed = (free_name(docs, name) for name in ("_id", "runs", "n_words", "n_removed"))
+    runs = recurring_runs(docs, Units(length, min(GRAM, length), words=True), locate_phrases(length)).select(F.col("doc_id").alias(own), F.col("runs").alias(found))
 
     def cut(given: Iterator[tuple]) -> Iterator[tuple]:
         for text, runs, *others in given:
@@ -83,6 +85,6 @@ def drop_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield text, len(words), int(gone.sum()), *others
 
     others = [c for c in docs.columns if c != "text"]
-    schema = ", ".join(["text string, n_words bigint, n_removed bigint", *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema)])
-    joined = docs.join(runs.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select("text", "runs", *others)
-    return map_rows(joined, cut, schema).select(*docs.columns, "n_words", "n_removed")
+    schema = ", ".join([f"text string, {words} bigint, {removed} bigint", *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema)])
+    joined = docs.join(runs, F.col("doc_id") == F.col(own), "left").select("text", found, *others)
+    return map_rows(joined, cut, schema).select(*docs.columns, words, removed)

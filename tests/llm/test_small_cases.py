@@ -325,3 +325,23 @@ def test_pages_without_head_end_tag_and_with_formulas():
     assert blocks("<head><noscript><p>Hidden</p></noscript><title>Name</title></head><body><p>Story") == ["Story"]
     formula = "<math><mrow><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mi>b</mi></mfrac></mrow></math>"
     assert blocks(f"<p>Let {formula} hold.</p><p>Then") == ["Let a=1b hold.", "Then"]
+
+
+def test_only_block_elements_end_a_block():
+    # Made-up pages.
+    blocks = lambda html: [text for text, *_ in main_text.page_blocks(html)]
+    assert blocks("<p>one <svg><title>x</title><g><path d='1'/><text>icon</text></g></svg> two</p><p>three") == ["one two", "three"]
+    assert blocks("<p>one <script>x='</p>'</script>two <button><div>Share</div></button> three</p>") == ["one two three"]
+    assert blocks("<p><ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby> is <label>one</label> sign</p>") == ["漢kan is one sign"]
+    assert blocks("<p>See <object data=x>the fallback</object> here</p>") == ["See the fallback here"]
+    assert blocks("<div><p>one <svg><g>icon</p><p>two</p></div>three") == ["one", "two", "three"]
+
+
+def test_stages_keep_clashing_columns_and_odd_rows(docs, empty):
+    # Columns named like the operators' own ones keep their values.
+    names = ["_id", "runs", "n_words", "n_removed", "copy", "_repeats", "group_id", "kept"]
+    own = docs.select("doc_id", "text", "source", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for stage in (repetition.keep_unrepetitive, near_duplicates.keep_one_of_each_group, passages.drop_passages, mixing.mixed_documents):
+        for row in stage(own).select(own.columns).collect():
+            assert all(row[name] == f"{name}{row.doc_id}" for name in names)
+        assert stage(own.limit(0)).count() == 0
