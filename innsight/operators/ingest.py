@@ -9,11 +9,14 @@ from innsight.functions.dates import is_readable
 from innsight.operators.cleaning import DATE_COLUMNS, clean_reservations
 from innsight.operators.joins import small_side
 from innsight.operators.series import MEASURES, expand_stays
+from innsight.sources.buckets import BUCKET, dealt
 
 # Columns of the current-bookings view, in order.
 CURRENT_COLUMNS = ["booking_id", "property_id", "reservation_code", "booked_on", "arrival", "departure",
                    "guests", "adults", "minors", "nights", "rooms", "room_type_id", "channel_id", "fare",
                    "country_id", "package_id", "agency_id", "status_id", "last_changed_at", "loaded_at"]
+# Columns that decide a booking's nights and guests, and all before them in table order, by which equally late rows are told apart.
+OCCUPANCY_COLUMNS = [*CURRENT_COLUMNS[:-2], "alt_adults", "alt_minors", *CURRENT_COLUMNS[-2:]]
 
 
 def rejection_reason(cols: list[str] = DATE_COLUMNS) -> Column:
@@ -53,35 +56,40 @@ def _row_order(df: DataFrame, first: list[str] = []) -> Column:
     others in table order (null below any value), so the choice never depends on arrival or batch order.
     """
     rest = [*first, *[c for c in df.columns if c not in ("last_changed_at", "loaded_at", *first)]]
-    return F.struct(F.col("last_changed_at").isNotNull().alias("known"), F.col("last_changed_at").alias("changed"),
-                    F.col("loaded_at").alias("loaded"), *[F.col(c).alias(f"_t{i}") for i, c in enumerate(rest)])
+    return F.struct(F.col("last_changed_at").isNotNull().alias("_known"), "last_changed_at", "loaded_at", *rest)
+
+
+def _greatest(rows: DataFrame, keys: list[str], first: list[str] = []) -> DataFrame:
+    """The greatest row per ``keys`` by :func:`_row_order`, which holds every column, so that a row is shuffled once, not beside its order.
+
+    Rows that are dealt to buckets stay there and are not shuffled again.
+    """
+    keys = [*[c for c in rows.columns if c == BUCKET], *keys]
+    picked = rows.groupBy(*keys).agg(F.max(_row_order(rows, first)).alias("_row"))
+    return picked.select(*[F.col(c if c in keys else f"_row.{c}") for c in rows.columns])
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per booking id: its latest version. Partial aggregation keeps only one row per id and task."""
-    cols = rows.columns
-    picked = rows.groupBy("booking_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), _row_order(rows)).alias("_row"))
-    return picked.select("_row.*")
+    """One row per booking id: its latest version."""
+    return _greatest(rows, ["booking_id"])
 
 
-# Largest number of distinct booking ids in a batch that is broadcast to split the current table.
-BATCH_ID_BROADCAST_LIMIT = 1_000_000
+def _together(stored: DataFrame | None, batch: DataFrame, bucket: Column | None) -> DataFrame:
+    rows = batch if stored is None else stored.unionByName(batch)
+    return rows if bucket is None else dealt(rows, bucket)
 
 
-def apply_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def apply_batch(current: DataFrame | None, batch: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Merge a batch of raw rows into the current bookings. Idempotent and order-independent.
 
-    Only current rows whose id appears in the batch take part in the merge; the others pass
-    through an anti join. When the batch's ids pass the size check they are broadcast, so the
-    current table is scanned but not shuffled; only the batch and the touched rows are.
+    With ``bucket``, a number that follows from the booking id, the result is dealt by it and ready to be stored. Rows are
+    then shuffled once. All rows of a booking meet in one task, where they are sorted, not held.
     """
-    if current is None:
-        return latest_versions(batch)
-    ids = small_side(batch.select("booking_id").distinct(), BATCH_ID_BROADCAST_LIMIT)
-    touched = current.join(ids, "booking_id", "left_semi")
-    untouched = current.join(ids, "booking_id", "left_anti")
-    return untouched.unionByName(latest_versions(touched.unionByName(batch)))
+    return latest_versions(_together(current, batch, bucket))
+
+
+# Largest number of changed bookings that is broadcast to find their earlier versions.
+BATCH_ID_BROADCAST_LIMIT = 1_000_000
 
 
 def _occupancy_delta(rows: DataFrame, sign: int) -> DataFrame:
@@ -92,13 +100,13 @@ def _occupancy_delta(rows: DataFrame, sign: int) -> DataFrame:
                          F.lit(sign).cast("bigint").alias("row_count"))
 
 
-def occupancy_changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
-    """What a batch changes in the nightly totals: the old versions' nights taken off, the new versions' added.
+def occupancy_changes(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """What changed bookings change in the nightly totals: their old versions' nights taken off, the new versions' added.
 
-    Only bookings whose id is in the batch take part. Nights that stay as they are have no row.
+    ``before`` has one row per booking, as ``changed`` has. Nights that stay as they are have no row.
     """
-    ids = small_side(batch.select("booking_id").distinct(), BATCH_ID_BROADCAST_LIMIT)
-    both = _occupancy_delta(after.join(ids, "booking_id", "left_semi"), +1).unionByName(_occupancy_delta(before.join(ids, "booking_id", "left_semi"), -1))
+    ids = small_side(changed.select("booking_id"), BATCH_ID_BROADCAST_LIMIT)
+    both = _occupancy_delta(changed, +1).unionByName(_occupancy_delta(before.join(ids, "booking_id", "left_semi"), -1))
     return _summed(both).filter(F.greatest(*[F.abs(c) for c in (*MEASURES, "row_count")]) > 0)
 
 
@@ -112,15 +120,13 @@ def refresh_occupancy(occupancy: DataFrame, changes: DataFrame) -> DataFrame:
     return _summed(occupancy.unionByName(changes)).filter(F.col("row_count") > 0)
 
 
-def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame | None, batch: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Every version of every booking: one row per booking id and change time. Idempotent and order-independent.
 
-    Rows of one version that differ are settled by load time, then by the columns of VERSION_ORDER.
+    Rows of one version that differ are settled by load time, then by the columns of VERSION_ORDER. ``bucket`` is that of
+    :func:`apply_batch`.
     """
-    rows = batch if history is None else history.unionByName(batch)
-    cols = rows.columns
-    versions = rows.groupBy("booking_id", F.col("last_changed_at").alias("_changed")).agg(F.max_by(F.struct(*cols), _row_order(rows, VERSION_ORDER)).alias("_row"))
-    return versions.select("_row.*")
+    return _greatest(_together(history, batch, bucket), ["booking_id", "last_changed_at"], VERSION_ORDER)
 
 
 def version_spans(history: DataFrame) -> DataFrame:

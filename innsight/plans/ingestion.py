@@ -11,14 +11,14 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innsight.functions.dates import ntz_literal
 from innsight.operators import ingest
 from innsight.session import job_dir
-from innsight.sources.buckets import BucketStore, Commit
+from innsight.sources.buckets import BucketStore, Commit, dealt
 from innsight.sources.tables import RESERVATIONS, read_reservations
 
 # Bookings are dealt into buckets by blocks of ids. New bookings and recent changes then touch few blocks, as ids
@@ -74,7 +74,7 @@ class BookingState:
     """
 
     def __init__(self, spark: SparkSession, root: str, with_occupancy: bool = True, block: int = BLOCK_IDS,
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] = ingest.apply_batch):
+                 merge: Callable[[DataFrame | None, DataFrame, Column | None], DataFrame] = ingest.apply_batch):
         self.store = BucketStore(spark, root)
         self.with_occupancy = with_occupancy
         self.merge = merge
@@ -93,16 +93,19 @@ class BookingState:
         """Merge a batch, which holds all rows loaded up to ``upper`` since the last commit, and commit the result."""
         last = self.store.latest()
         touched = [row[0] for row in batch.select(self.bucket.alias("bucket")).distinct().collect()]
+        kept = last.folders if last else {}
         before = self._read(last, "bookings", batch.schema, touched)
-        written = {"bookings": self.store.write("bookings", self.merge(before, batch), self.bucket)}
+        merged = self.store.write("bookings", self.merge(before, batch, self.bucket))
+        written = {"bookings": merged}
         if self.with_occupancy:
-            after = self.store.read(written["bookings"], batch.schema)
+            after = self.store.read(merged, batch.schema)
+            changed = after.filter(F.col("loaded_at") > ntz_literal(last.applied_through)) if last else after
             month = F.year("stay_date") * 12 + F.month("stay_date")
-            changes = self.store.write("occupancy-changes", ingest.occupancy_changes(before, after, batch), month)
+            changes = self.store.write("occupancy-changes", dealt(ingest.occupancy_changes(before, changed), month))
             nights = self._read(last, "occupancy", OCCUPANCY, list(changes))
-            written["occupancy"] = dict.fromkeys(changes) | self.store.write("occupancy", ingest.refresh_occupancy(nights, self.store.read(changes, OCCUPANCY)), month)
-        kept = last.folders if last else {}
-        folders = {name: {b: path for b, path in (kept.get(name, {}) | new).items() if path} for name, new in written.items()}
+            refreshed = ingest.refresh_occupancy(nights, self.store.read(changes, OCCUPANCY))
+            written["occupancy"] = dict.fromkeys(changes) | self.store.write("occupancy", dealt(refreshed, month))
+        folders = {name: {b: paths for b, paths in (kept.get(name, {}) | new).items() if paths} for name, new in written.items()}
         self.store.commit(last.seq + 1 if last else 0, upper, folders)
 
     def run(self, raw: DataFrame, bounds: list[dt.datetime]) -> None:
@@ -116,8 +119,9 @@ class BookingState:
                 lower = upper
 
 
-def _maintain(spark: SparkSession, data_dir: str, job: str, batches: int, **options) -> BookingState:
-    raw = read_reservations(spark, data_dir)
+def _maintain(spark: SparkSession, data_dir: str, job: str, batches: int, columns: list[str] = RESERVATIONS.names, **options) -> BookingState:
+    """Bring the state of a job up to date. It stores the named columns of the extract."""
+    raw = read_reservations(spark, data_dir).select(*columns)
     state = BookingState(spark, job_dir(spark, job, data_dir), **options)
     state.run(raw, batch_bounds(raw, batches))
     return state
@@ -125,12 +129,13 @@ def _maintain(spark: SparkSession, data_dir: str, job: str, batches: int, **opti
 
 def reservation_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Current state of every booking after applying the extract in load-ordered batches."""
-    return _maintain(spark, data_dir, "reservation_upsert", batches, with_occupancy=False).current().select(*ingest.CURRENT_COLUMNS)
+    state = _maintain(spark, data_dir, "reservation_upsert", batches, with_occupancy=False)
+    return state.current().select(*ingest.CURRENT_COLUMNS)
 
 
 def current_occupancy_refresh(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Nightly totals of current bookings, refreshed batch by batch for the nights that changed."""
-    return _maintain(spark, data_dir, "current_occupancy_refresh", batches).occupancy().drop("row_count")
+    return _maintain(spark, data_dir, "current_occupancy_refresh", batches, ingest.OCCUPANCY_COLUMNS).occupancy().drop("row_count")
 
 
 def booking_history(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:

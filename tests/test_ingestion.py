@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from innsight.operators import ingest
 from innsight.plans import ingestion as ing
 from innsight.plans import ingestion_sql as sql
+from innsight.session import job_dir
 from innsight.sources.tables import read_reservations
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -99,3 +100,21 @@ def test_history_takes_versions_in_any_order(spark, small_dir, tmp_path):
         history = ingest.merge_history(history, shuffled.filter(F.col("part") == part).drop("part"))
     key = lambda df: sorted(map(str, df.collect()))
     assert key(history) == key(ingest.merge_history(None, raw))
+
+
+def test_bookings_are_shuffled_once_per_batch(spark, small_dir):
+    """The merged rows are dealt to their buckets already, so storing them needs no shuffle of its own."""
+    raw = read_reservations(spark, small_dir)
+    for merge in (ingest.apply_batch, ingest.merge_history):
+        merged = merge(raw, raw, F.floor(F.col("booking_id") / 50))
+        merged.write.format("noop").mode("overwrite").save()
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        plain = merge(None, raw)
+        assert sorted(map(str, merged.drop("_bucket").collect())) == sorted(map(str, plain.collect()))
+
+
+@pytest.mark.parametrize("job, columns", [(ing.current_occupancy_refresh, ingest.OCCUPANCY_COLUMNS)])
+def test_current_bookings_store_only_the_columns_of_their_job(spark, small_dir, job, columns):
+    job(spark, small_dir)
+    folders = ing.BookingState(spark, job_dir(spark, job.__name__, small_dir)).store.latest().folders["bookings"]
+    assert spark.read.parquet(*[path for paths in folders.values() for path in paths]).columns == columns
