@@ -129,7 +129,7 @@ def _maintain(spark: SparkSession, data_dir: str, job: str, batches: int, column
 
 def reservation_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Current state of every booking after applying the extract in load-ordered batches."""
-    state = _maintain(spark, data_dir, "reservation_upsert", batches, with_occupancy=False)
+    state = _maintain(spark, data_dir, "reservation_upsert", batches, ingest.CURRENT_COLUMNS, with_occupancy=False)
     return state.current().select(*ingest.CURRENT_COLUMNS)
 
 

@@ -113,7 +113,7 @@ def test_bookings_are_shuffled_once_per_batch(spark, small_dir):
         assert sorted(map(str, merged.drop("_bucket").collect())) == sorted(map(str, plain.collect()))
 
 
-@pytest.mark.parametrize("job, columns", [(ing.current_occupancy_refresh, ingest.OCCUPANCY_COLUMNS)])
+@pytest.mark.parametrize("job, columns", [(ing.reservation_upsert, ingest.CURRENT_COLUMNS), (ing.current_occupancy_refresh, ingest.OCCUPANCY_COLUMNS)])
 def test_current_bookings_store_only_the_columns_of_their_job(spark, small_dir, job, columns):
     job(spark, small_dir)
     folders = ing.BookingState(spark, job_dir(spark, job.__name__, small_dir)).store.latest().folders["bookings"]
