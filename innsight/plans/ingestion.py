@@ -24,6 +24,8 @@ from innsight.sources.tables import RESERVATIONS, read_reservations
 # Bookings are dealt into buckets by blocks of ids. New bookings and recent changes then touch few blocks, as ids
 # are given in sequence. Beyond the greatest number of buckets, several blocks share one.
 BLOCK_IDS, BUCKETS = 1 << 16, 8192
+# Batches add their versions to the history of a bucket as a folder of their own. When a bucket has so many, they are merged into one.
+HISTORY_FOLDERS = 8
 OCCUPANCY = "property_id bigint, stay_date date, guests bigint, adults bigint, minors bigint, row_count bigint"
 
 
@@ -71,17 +73,25 @@ class BookingState:
 
     ``merge`` puts a batch into the current rows. A batch rewrites the buckets of booking ids and the months of
     nights that it touches. A rerun continues after the last committed load time.
+
+    With more than one of ``folders``, a batch only adds to its buckets until they have that many folders; readers
+    merge them. This suits tables that mostly grow, and cannot be had together with occupancy.
     """
 
     def __init__(self, spark: SparkSession, root: str, with_occupancy: bool = True, block: int = BLOCK_IDS,
-                 merge: Callable[[DataFrame | None, DataFrame, Column | None], DataFrame] = ingest.apply_batch):
+                 merge: Callable[[DataFrame | None, DataFrame, Column | None], DataFrame] = ingest.apply_batch, folders: int = 1):
+        if with_occupancy and folders > 1:
+            raise ValueError("occupancy needs buckets of one folder")
         self.store = BucketStore(spark, root)
         self.with_occupancy = with_occupancy
         self.merge = merge
+        self.folders = folders
         self.bucket = F.pmod(F.floor(F.col("booking_id") / block), F.lit(BUCKETS)).cast("bigint")
 
     def current(self, schema: StructType = RESERVATIONS) -> DataFrame:
-        return self._read(self.store.latest(), "bookings", schema)
+        """The stored bookings. A schema of fewer columns must hold all that ``merge`` needs to settle them."""
+        rows = self._read(self.store.latest(), "bookings", schema)
+        return rows if self.folders == 1 else self.merge(None, rows.repartition("booking_id"), None)
 
     def occupancy(self) -> DataFrame:
         return self._read(self.store.latest(), "occupancy", OCCUPANCY)
@@ -94,9 +104,11 @@ class BookingState:
         last = self.store.latest()
         touched = [row[0] for row in batch.select(self.bucket.alias("bucket")).distinct().collect()]
         kept = last.folders if last else {}
-        before = self._read(last, "bookings", batch.schema, touched)
+        stored = kept.get("bookings", {})
+        growing = {b: stored[b] for b in touched if b in stored and len(stored[b]) < self.folders}
+        before = self._read(last, "bookings", batch.schema, [b for b in touched if b not in growing])
         merged = self.store.write("bookings", self.merge(before, batch, self.bucket))
-        written = {"bookings": merged}
+        written = {"bookings": {b: growing.get(b, []) + paths for b, paths in merged.items()}}
         if self.with_occupancy:
             after = self.store.read(merged, batch.schema)
             changed = after.filter(F.col("loaded_at") > ntz_literal(last.applied_through)) if last else after
@@ -140,5 +152,7 @@ def current_occupancy_refresh(spark: SparkSession, data_dir: str, batches: int =
 
 def booking_history(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Every version of every booking with the time in which it was valid, so that reports can be run as of a past moment."""
-    state = _maintain(spark, data_dir, "booking_history", batches, with_occupancy=False, merge=ingest.merge_history)
-    return ingest.version_spans(state.current()).select("booking_id", "version", "valid_from", "valid_to", "property_id", "arrival", "departure", "status_id", "fare")
+    state = _maintain(spark, data_dir, "booking_history", batches, with_occupancy=False, merge=ingest.merge_history, folders=HISTORY_FOLDERS)
+    # The rows of a version that differ in none of these columns are the same here.
+    shown = StructType([RESERVATIONS[c] for c in ("booking_id", "last_changed_at", "loaded_at", *ingest.VERSION_ORDER)])
+    return ingest.version_spans(state.current(shown)).select("booking_id", "version", "valid_from", "valid_to", "property_id", "arrival", "departure", "status_id", "fare")

@@ -118,3 +118,18 @@ def test_current_bookings_store_only_the_columns_of_their_job(spark, small_dir,
     job(spark, small_dir)
     folders = ing.BookingState(spark, job_dir(spark, job.__name__, small_dir)).store.latest().folders["bookings"]
     assert spark.read.parquet(*[path for paths in folders.values() for path in paths]).columns == columns
+
+
+def test_history_grows_by_folders_that_are_merged_in_time(spark, small_dir, tmp_path):
+    """A batch leaves earlier versions where they are, until a bucket has three folders; exact copies count once throughout."""
+    raw = read_reservations(spark, small_dir)
+    state = ing.BookingState(spark, str(tmp_path / "history"), with_occupancy=False, merge=ingest.merge_history, folders=3)
+    bounds, sizes, first = ing.batch_bounds(raw, 5), [], None
+    for i in range(len(bounds)):
+        state.run(raw, bounds[:i + 1])
+        (paths,) = state.store.latest().folders["bookings"].values()
+        first = first or paths[0]
+        sizes.append(len(paths))
+        assert (first in paths) == (i < 3)
+    assert sizes == [1, 2, 3, 1, 2]
+    assert sorted(map(str, state.current().collect())) == sorted(map(str, ingest.merge_history(None, raw).collect()))
