@@ -138,3 +138,16 @@ def test_profile_writes_numbers_in_plain_digits(spark):
     df = spark.createDataFrame([(350.0, 7, 1e15), (0.25, 7, 1e-7)], "a double, b long, c double")
     rows = {r.column_name: (r.min_text, r.max_text) for r in profiling.profile(df).collect()}
     assert rows == {"a": ("0.25", "350.0"), "b": ("7", "7"), "c": ("0.0000001", "1000000000000000.0")}
+
+
+def test_profile_counts_each_column_on_its_own(spark):
+    """No task counts the values of all columns together, which would take as much memory as its rows times all columns."""
+    import datetime as dt
+
+    from innsight.operators import profiling
+    df = spark.createDataFrame([(1, "b", dt.date(2020, 1, 2)), (1, "a", None), (None, "é", dt.date(2019, 5, 1))], "a long, b string, c date")
+    result = profiling.profile(df)
+    assert "Generate" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in result.collect()] == [
+        ("a", "bigint", 2, 1, 1, "1", "1", 1.0, "1", 2), ("b", "string", 3, 0, 3, "a", "é", None, "a", 1),
+        ("c", "date", 2, 1, 2, "2019-05-01", "2020-01-02", None, "2019-05-01", 1)]
