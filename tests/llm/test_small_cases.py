@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -244,6 +245,22 @@ def test_encoding_is_lossless_and_matches_the_library(docs, empty):
     assert merge_dropout.encode_documents(empty, MODEL).count() == 0
 
 
+@needs_model
+def test_batches_are_encoded_like_single_texts_in_little_memory():
+    draw = random.Random(8)
+    # Made-up words, nearly all different, as in a large collection.
+    texts = [("".join(draw.choices("etaoinshr  ", k=30_000)), i, i % 2) for i in range(40)] + [(t or "", i, 0) for i, t in enumerate(odd_texts())]
+    encode = merge_dropout.MergeEncoder(MODEL, 0.1, 0)
+    encode.encode("some words")
+    tracemalloc.start()
+    for text in texts:
+        encode.encode(*text)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 30e6
+    assert [ids.tolist() for ids in encode.encode_all(texts[-15:])] == [encode.encode(*t) for t in texts[-15:]]
+
+
 @needs_model
 def test_dropout_draws_anew_at_every_place_document_and_copy(spark):
     # A made-up text of one word takes many forms, each as often as with the library's own dropout.
