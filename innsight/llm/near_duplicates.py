@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.bag_minhash import signatures
-from innsight.llm.common import WORD, free_name, map_rows, stored
+from innsight.llm.common import WORD, free_name, map_rows, sent_if_few, stored
 from innsight.llm.components import components
 from innsight.llm.windows import mixed, rolling, word_codes
 
@@ -153,7 +153,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     near = F.sum("count").over(Window.partitionBy("doc_id"))
     members = stored(banded.join(shared, F.col("band") == F.col("_band"))
                      .select("doc_id", "band", near.alias("near"), F.col("doc_id").alias("group")), "near-members")
-    ids = members.select(F.col("doc_id").alias("_id")).distinct()
+    ids = sent_if_few(members.select(F.col("doc_id").alias("_id")).distinct(), "near-candidates")
     candidates = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
     runs = stored(map_rows(candidates, lambda texts: ((doc_id, counted_runs(text).tobytes()) for doc_id, text in texts), "doc_id bigint, runs binary"), "near-runs")
 
@@ -167,5 +167,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose document is the first of its group."""
     own = free_name(docs, "_id")
-    kept = near_duplicate_groups(docs).filter("doc_id = group_id").select(F.col("doc_id").alias(own))
-    return docs.join(kept, F.col("doc_id") == F.col(own), "left_semi")
+    is_first = F.max(F.col("doc_id") == F.col("group_id"))
+    # Documents to drop are far fewer than those to keep.
+    dropped = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias(own)).agg(is_first.alias("first")).filter("not first").select(own)
+    return docs.filter("doc_id is not null").join(sent_if_few(dropped, "near-dropped"), F.col("doc_id") == F.col(own), "left_anti")

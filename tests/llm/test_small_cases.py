@@ -136,6 +136,20 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_copies_are_dropped_without_moving_texts(spark, docs, monkeypatch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates.keep_one_of_each_group(docs)
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(kept.collect())
+        # With more ids than may be sent, texts are moved to them instead.
+        monkeypatch.setattr("innsight.llm.common.MOST_SENT", 0)
+        assert sorted(near_duplicates.keep_one_of_each_group(docs).collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_near_duplicates_link_through_any_copy(spark, monkeypatch):
     # Made-up versions of two texts: each version changes a little more, so that the first and last ones differ much.
     draw, texts = random.Random(5), []
