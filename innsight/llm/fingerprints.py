@@ -25,6 +25,8 @@ RUN, WORD_WEIGHT = 5, 0.25
 CELL_BITS = 9
 # Terms hashed at a time: few enough for their hashes to stay in a processor's cache.
 BLOCK = 1_000
+# Characters of the texts whose fingerprints are drawn together.
+BATCH_CHARS = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -90,26 +92,38 @@ def _candidates(terms: np.ndarray, log_weights: np.ndarray, samples: np.ndarray,
         yield hashes.ravel()[found], terms[part][term], log_weights[part][term], samples[sample]
 
 
+def fingerprints(texts: list[str | None]) -> list[str]:
+    """Four hexadecimal digits for each sample of each text. All texts without words have the same fingerprint."""
+    weighted = [weighted_terms(text or "") for text in texts]
+    terms = [np.concatenate(list(own.values())) if own else np.zeros(0, np.uint64) for own in weighted]
+    log_weights = [np.log(np.repeat(list(own), [len(t) for t in own.values()])) for own in weighted]
+    totals = np.array([sum(weight * len(t) for weight, t in own.items()) for own in weighted])
+    winner = np.zeros((len(texts), SAMPLES), np.uint64)
+    # The least value of a sample is exponential with the total weight as its rate. Terms that cannot be below
+    # a bound are left out by their hash alone; samples without a value below it are searched with a higher one.
+    bounds, unsettled = np.log(3 / np.maximum(totals, WORD_WEIGHT)), np.repeat(totals[:, None] > 0, SAMPLES, axis=1)
+    while unsettled.any():
+        owners, parts = [], []
+        for i in np.flatnonzero(unsettled.any(axis=1)).tolist():
+            for part in _candidates(terms[i], log_weights[i], np.flatnonzero(unsettled[i]), bounds[i]):
+                parts.append(part)
+                owners.append(i)
+        owner = np.repeat(owners, [len(part[0]) for part in parts])
+        hashes, found, log_weight, samples = map(np.concatenate, zip(*parts))
+        values, levels = _values(hashes, log_weight)
+        below = np.flatnonzero(values <= bounds[owner])
+        below = below[np.argsort(-values[below])]
+        # Of the entries written to one sample the last, with the least value, stays.
+        place = owner[below], samples[below]
+        winner[place] = found[below] + levels[below].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        unsettled[place] = False
+        bounds += np.log(4)
+    digits = (mixed(winner) >> np.uint64(48)).astype(">u2")
+    return [own.tobytes().hex() for own in digits]
+
+
 def fingerprint(text: str | None) -> str:
-    """Four hexadecimal digits for each sample. All texts without words have the same fingerprint."""
-    weighted, winner = weighted_terms(text or ""), np.zeros(SAMPLES, np.uint64)
-    if weighted:
-        terms = np.concatenate(list(weighted.values()))
-        weights = np.repeat(list(weighted), [len(t) for t in weighted.values()])
-        log_weights = np.log(weights)
-        # The least value of a sample is exponential with the total weight as its rate. Terms that cannot be below
-        # a bound are left out by their hash alone; samples without a value below it are searched with a higher one.
-        bound, unsettled = np.log(3 / weights.sum()), np.ones(SAMPLES, bool)
-        while unsettled.any():
-            hashes, found, log_weight, samples = map(np.concatenate, zip(*_candidates(terms, log_weights, np.flatnonzero(unsettled), bound)))
-            values, levels = _values(hashes, log_weight)
-            below = np.flatnonzero(values <= bound)
-            below = below[np.argsort(-values[below])]
-            # Of the entries written to one sample the last, with the least value, stays.
-            winner[samples[below]] = found[below] + levels[below].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            unsettled[samples[below]] = False
-            bound += np.log(4)
-    return (mixed(winner) >> np.uint64(48)).astype(">u2").tobytes().hex()
+    return fingerprints([text])[0]
 
 
 def fingerprint_columns(rows: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -118,13 +132,26 @@ def fingerprint_columns(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     Null and empty texts are alike. Every row is treated by itself, so repeated rows give repeated
     results; all other columns stay.
     """
-    def fingerprints(texts: Iterator[tuple]) -> Iterator[tuple]:
+    def fingerprinted(texts: Iterator[tuple]) -> Iterator[tuple]:
+        held, size = [], 0
+
+        def finished() -> Iterator[tuple]:
+            prints = fingerprints([text for row in held for text in row[:len(names)]])
+            for i, row in enumerate(held):
+                yield *row[len(names):], *prints[i * len(names):(i + 1) * len(names)]
+
         for row in texts:
-            yield *row[len(names):], *map(fingerprint, row[:len(names)])
+            held.append(row)
+            size += sum(len(text or "") for text in row[:len(names)])
+            if size >= BATCH_CHARS or len(held) >= 1000:
+                yield from finished()
+                held, size = [], 0
+        if held:
+            yield from finished()
 
     kept = [c for c in rows.columns if c not in names]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(kept).schema), *(f"`{n}` string" for n in names.values())])
-    return map_rows(rows.select(*names, *kept), fingerprints, schema)
+    return map_rows(rows.select(*names, *kept), fingerprinted, schema)
 
 
 def likeness(one: Column, other: Column) -> Column:

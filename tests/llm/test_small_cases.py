@@ -187,6 +187,14 @@ def test_fingerprints(docs):
     assert made == {i: fingerprint(t) for i, t in enumerate(texts)}
 
 
+def test_texts_drawn_together_have_the_fingerprints_of_single_texts(monkeypatch):
+    texts, calls = odd_texts(), []
+    single = [fingerprint(t) for t in texts]
+    values = fingerprints._values
+    monkeypatch.setattr(fingerprints, "_values", lambda *given: calls.append(1) or values(*given))
+    assert fingerprints.fingerprints(texts) == single and len(calls) < len(texts)
+
+
 def test_fingerprints_of_long_texts_with_mixed_weights(monkeypatch):
     # Made-up terms: two texts share 200,000 of weight 1, and each has 50,000 of weight 2 of its own.
     same = 0
