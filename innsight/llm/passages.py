@@ -9,10 +9,9 @@ from itertools import groupby
 
 import ahocorasick
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from innsight.llm.common import WORD, free_name, map_rows
-from innsight.llm.recurring import Units, marked, recurring_runs
+from innsight.llm.recurring import Units, marked, with_runs
 
 LENGTH, GRAM = 35, 8
 # Words compiled into one automaton.
@@ -73,8 +72,7 @@ def drop_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the white space behind them; a text without recurring runs, null included, stays as it is. ``doc_id``
     must be unique: rows that share one are cut alike.
     """
-    own, found, words, removed = (free_name(docs, name) for name in ("_id", "runs", "n_words", "n_removed"))
-    runs = recurring_runs(docs, Units(length, min(GRAM, length), words=True), locate_phrases(length)).select(F.col("doc_id").alias(own), F.col("runs").alias(found))
+    found, words, removed = (free_name(docs, name) for name in ("runs", "n_words", "n_removed"))
 
     def cut(given: Iterator[tuple]) -> Iterator[tuple]:
         for text, runs, *others in given:
@@ -86,5 +84,5 @@ def drop_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     others = [c for c in docs.columns if c != "text"]
     schema = ", ".join([f"text string, {words} bigint, {removed} bigint", *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(others).schema)])
-    joined = docs.join(runs, F.col("doc_id") == F.col(own), "left").select("text", found, *others)
+    joined = with_runs(docs, Units(length, min(GRAM, length), words=True), locate_phrases(length), found).select("text", found, *others)
     return map_rows(joined, cut, schema).select(*docs.columns, words, removed)

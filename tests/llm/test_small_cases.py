@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm import fingerprints, lm_scoring, main_text, merge_dropout, mixing, near_duplicates, passages, repeated_strings, repetition, token_counts
 from innsight.llm.bag_minhash import signatures
+from innsight.llm.common import split_by_id
 from innsight.llm.fingerprints import SAMPLES, fingerprint, fingerprint_columns
 from innsight.llm.recurring import Units, anchors
 from innsight.llm.suffix_order import suffix_order
@@ -121,6 +122,36 @@ def test_monotonous_text_has_few_stretches():
     assert len(found[0]) < 700 and found[4].sum() == 100_000 - 39
 
 
+def test_repeats_have_the_same_stretches_in_all_texts():
+    # Made-up texts: a short phrase over and over, each time a different number of times and between other words.
+    draw, units = random.Random(5), Units(400, 200, words=False)
+    texts = [f"{prose(draw, 100)} {'again. ' * draw.randint(300, 600)}{prose(draw, 100)}".encode() for _ in range(100)]
+    different = {}
+    for text in texts:
+        _, stretch, first, end, _ = anchors(units.codes(text), units)
+        assert first[0] == 0 and end[-1] == len(text) and (end[:-1] - first[1:] == 399).all()
+        different |= zip(stretch.tolist(), (end - first - 399).tolist())
+    assert sum(different.values()) < sum(map(len, texts)) / 2
+
+
+def test_repeats_between_many_contexts_match_plain_search(spark, monkeypatch):
+    # Made-up texts, as above; groups are small, so that anchors become as long as strings.
+    draw = random.Random(6)
+    texts = [f"{prose(draw, 9)} {'again. ' * draw.randint(0, 90)}{prose(draw, 9)}" for _ in range(60)]
+    gone = covered_by_recurring([t.encode() for t in texts], 40)
+    monkeypatch.setattr("innsight.llm.recurring.GROUP_UNITS", 500)
+    cut = repeated_strings.drop_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), length=40)
+    assert {r.doc_id: r.n_removed for r in cut.collect()} == {i: sum(g) for i, g in enumerate(gone)}
+
+
+def test_only_texts_that_are_looked_for_leave_their_place(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.concat(F.lit("d"), "id")).alias("doc_id"), F.lit("text").alias("part"))
+    wanted = {f"d{i}" for i in range(7, 20_000, 50)}
+    likely, others = split_by_id(docs, docs.filter(F.substring("doc_id", 2, 9).cast("int") % 50 == 7))
+    likely, others = [r.doc_id for r in likely.collect()], [r.doc_id for r in others.collect()]
+    assert wanted <= set(likely) and len(likely) < len(wanted) + 10 and len(likely) + len(others) == 20_000 and None in others
+
+
 def test_suffix_order():
     draw = random.Random(1)
     for _ in range(300):
