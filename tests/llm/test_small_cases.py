@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter
 from itertools import combinations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm import fingerprints, lm_scoring, main_text, merge_dropout, mixing, near_duplicates, passages, repeated_strings, repetition, token_counts
 from innsight.llm.bag_minhash import signatures
-from innsight.llm.common import split_by_id
+from innsight.llm.common import map_rows, split_by_id
 from innsight.llm.fingerprints import SAMPLES, fingerprint, fingerprint_columns
 from innsight.llm.recurring import Units, anchors
 from innsight.llm.suffix_order import suffix_order
@@ -415,3 +416,22 @@ def test_stages_keep_clashing_columns_and_odd_rows(docs, empty):
         for row in stage(own).select(own.columns).collect():
             assert all(row[name] == f"{name}{row.doc_id}" for name in names)
         assert stage(own.limit(0)).count() == 0
+
+
+def test_workers_return_memory_after_a_task(spark):
+    def megabytes():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    def fill(rows):
+        before, held = megabytes(), [bytes(1000) for _ in range(200_000)]
+        sys.last_of_test = held[-1]  # what is still in use behind freed memory keeps the C library from shrinking it
+        yield from ((os.getpid(), before) for _ in rows)
+
+    def look(rows):
+        yield from ((os.getpid(), megabytes()) for _ in rows)
+
+    schema = "pid long, mb long"
+    before = dict(map(tuple, map_rows(spark.range(0, 1, 1, 1), fill, schema).collect()))
+    after = dict(map(tuple, map_rows(spark.range(0, 64, 1, 64), look, schema).collect()))
+    assert before.keys() <= after.keys() and all(after[pid] < mb + 100 for pid, mb in before.items())
